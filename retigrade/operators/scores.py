@@ -108,6 +108,19 @@ def scored_latest(scores: DataFrame, models: DataFrame) -> DataFrame:
     return with_model_heads(latest_scores(scores), models)
 
 
+def graded_scores(
+    scores: DataFrame,
+    models: DataFrame,
+    manifest: DataFrame,
+    k: int = 5,
+    cutoff: float = 0.5,
+) -> DataFrame:
+    """Latest valid, decoded score of each key joined to its clean grade; logits and head kept."""
+    latest = valid_logits(scored_latest(scores, models))
+    decoded = decode_predictions(latest, k, cutoff).where(F.col("pred").isNotNull())
+    return decoded.join(manifest.select(*IMAGE_KEY, "grade"), IMAGE_KEY, "inner")
+
+
 def build_predictions(
     scores: DataFrame,
     models: DataFrame,
@@ -120,9 +133,7 @@ def build_predictions(
     Latest score per key, logits validated against the model's output count,
     decoded, and inner-joined to the clean manifest on the image key.
     """
-    latest = valid_logits(scored_latest(scores, models))
-    decoded = decode_predictions(latest, k, cutoff).where(F.col("pred").isNotNull())
-    joined = decoded.join(manifest.select(*IMAGE_KEY, "grade"), IMAGE_KEY, "inner")
+    joined = graded_scores(scores, models, manifest, k, cutoff)
     return joined.select(
         *SCORE_KEY,
         "grade",
