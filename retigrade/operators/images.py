@@ -426,6 +426,36 @@ def preprocess(
     return out.select("path", *[c for c in passthrough if c != "path"], "tensor")
 
 
+def descriptors(
+    images: DataFrame, preset: str = "baseline", grid: int = 4, size: int = 224, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Evaluation-form tensors of a preset pooled to a ``3 x grid x grid`` descriptor per image.
+
+    The pooling runs in the same Python pass as the stages, so full tensors
+    never leave the worker.
+    """
+    stages = PRESETS[preset]["eval"]
+    src = pixel_source(images, keep)
+
+    def run(img, row):
+        for stage in stages:
+            if stage == "crop":
+                img = P.crop_foreground(img)
+            elif stage == "pad":
+                img = P.square_pad(img)
+            elif stage == "clahe":
+                img = P.equalize_contrast(img)
+            elif stage == "resize":
+                img = P.resize(img, size, size)
+        t = P.normalize(img)
+        cell = size // grid
+        pooled = t[:, : cell * grid, : cell * grid].reshape(3, grid, cell, grid, cell).mean(axis=(2, 4))
+        return {"descriptor": pooled.ravel().astype(np.float32)}
+
+    out = map_pixels(src, run, [StructField("descriptor", ArrayType(FloatType()))], keep)
+    return out.select("path", *[c for c in keep if c != "path"], "descriptor")
+
+
 def tensor_summary(tensors: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Length and per-channel mean of channel-major tensors, for checking a preprocessing run."""
     n = F.size("tensor")

@@ -62,3 +62,93 @@ def domain_predictions(
         "domain", F.lit("target")
     )
     return src.unionByName(tgt)
+
+
+# --------------------------------------------------------------------------- #
+# Reference SQL (DuckDB) for the frames above, used to test the jobs
+# --------------------------------------------------------------------------- #
+
+# Leading/trailing Unicode white space (RE2 syntax).
+_WS = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
+
+# The clean manifest: stripped ids, grades that are exactly one digit 0-4, keys with one grade.
+MANIFEST_SQL = f"""
+labels_checked AS (
+  SELECT label_id, dataset, split, source_file, line_no,
+         regexp_replace(image_name, '^{_WS}+|{_WS}+$', '', 'g') AS id_code,
+         regexp_replace(grade, '^{_WS}+|{_WS}+$', '', 'g') AS grade_text
+  FROM grade_labels
+),
+labels_valid AS (
+  SELECT dataset, split, id_code, CAST(grade_text AS INTEGER) AS grade
+  FROM labels_checked
+  WHERE id_code IS NOT NULL AND id_code <> '' AND grade_text IN ('0', '1', '2', '3', '4')
+),
+manifest AS (
+  SELECT dataset, split, id_code, min(grade) AS grade
+  FROM labels_valid GROUP BY dataset, split, id_code HAVING min(grade) = max(grade)
+)"""
+
+# Latest valid score per model and image, decoded, joined to the manifest.
+PREDICTIONS_SQL = (
+    MANIFEST_SQL
+    + """,
+scores_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY model, dataset, split, id_code ORDER BY scored_at DESC, score_id DESC) AS rn
+  FROM model_scores
+),
+scores_latest AS (
+  SELECT s.model, s.dataset, s.split, s.id_code, s.score_id, s.logits, m.n_outputs, list_max(s.logits) AS zmax
+  FROM scores_ranked s JOIN models m ON s.model = m.model
+  WHERE s.rn = 1 AND s.logits IS NOT NULL AND len(s.logits) = m.n_outputs
+    AND len(list_filter(s.logits, lambda x: x IS NULL OR isnan(x))) = 0
+),
+scores_decoded AS (
+  SELECT model, dataset, split, id_code, logits, n_outputs,
+         CASE WHEN n_outputs = 4 THEN len(list_filter(logits, lambda x: x > 0))
+              WHEN n_outputs = 5 THEN list_position(logits, zmax) - 1 END AS pred,
+         CASE WHEN n_outputs = 5 THEN 1.0 / list_sum(list_transform(logits, lambda x: exp(x - zmax))) END AS confidence
+  FROM scores_latest
+),
+predictions AS (
+  SELECT d.model, d.dataset, d.split, d.id_code, mf.grade, CAST(d.pred AS INTEGER) AS pred, d.confidence,
+         d.pred = mf.grade AS correct, d.logits, d.n_outputs
+  FROM scores_decoded d JOIN manifest mf ON d.dataset = mf.dataset AND d.split = mf.split AND d.id_code = mf.id_code
+)"""
+)
+
+# Source rows with a '.png' file, split into folds by the seeded hash with exact class quotas.
+SPLIT_SQL = (
+    PREDICTIONS_SQL
+    + """,
+source_files AS (
+  SELECT mf.* FROM manifest mf
+  WHERE mf.dataset = 'screen_a' AND EXISTS (
+    SELECT 1 FROM image_files f
+    WHERE f.dataset = mf.dataset AND f.split = mf.split AND f.file_name = mf.id_code || '.png')
+),
+split_counts AS (
+  SELECT grade, count(*) AS n_c, sum(count(*)) OVER () AS n FROM source_files GROUP BY grade
+),
+split_base AS (
+  SELECT grade, n_c, n, CAST(ceil(CAST(n AS DOUBLE) / 5) AS BIGINT) AS v FROM split_counts
+),
+split_floor AS (
+  SELECT grade, v, (v * n_c) // n AS q0, (v * n_c) % n AS r FROM split_base
+),
+split_quota AS (
+  SELECT grade,
+         q0 + CASE WHEN row_number() OVER (ORDER BY r DESC, grade) <= v - sum(q0) OVER () THEN 1 ELSE 0 END AS quota
+  FROM split_floor
+),
+split_ranked AS (
+  SELECT s.*, row_number() OVER (
+           PARTITION BY s.grade
+           ORDER BY CAST(('0x' || substr(md5('78:split:' || s.id_code), 1, 13)) AS BIGINT), s.id_code) - 1 AS rk
+  FROM source_files s
+),
+source_split AS (
+  SELECT r.dataset, r.split, r.id_code, r.grade, CASE WHEN r.rk < q.quota THEN 'val' ELSE 'train' END AS fold
+  FROM split_ranked r JOIN split_quota q ON r.grade = q.grade
+)"""
+)

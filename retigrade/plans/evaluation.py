@@ -9,7 +9,7 @@ from retigrade.functions import SHORT_STAGE_NAMES
 from retigrade.operators import metrics as M
 from retigrade.operators.files import resolve_image_files, unresolved
 from retigrade.operators.scores import invalid_logits, prediction_errors as _prediction_errors, scored_latest
-from retigrade.plans.common import SOURCE, TARGET, TARGET_SPLIT, Project, domain_predictions
+from retigrade.plans.common import PREDICTIONS_SQL, SOURCE, SPLIT_SQL, TARGET, TARGET_SPLIT, Project, domain_predictions
 from retigrade.sources.sinks import write_csv_report, write_table
 from retigrade.session import new_run_dir
 
@@ -297,3 +297,300 @@ def cross_domain_report(
     qwk = qwk.withColumn("retention_pct", _retention_pct(F.col("source_qwk"), F.col("target_qwk")))
     write_csv_report(qwk, f"{out_dir}/overall_qwk_csv")
     return table
+
+
+# --------------------------------------------------------------------------- #
+# Reference SQL (DuckDB) of the reports above
+# --------------------------------------------------------------------------- #
+
+
+BUILD_PREDICTIONS_SQL = (
+    "WITH " + PREDICTIONS_SQL + "\nSELECT model, dataset, split, id_code, grade, pred, confidence, correct FROM predictions"
+)
+
+PREDICTION_ERRORS_SQL = (
+    "WITH " + PREDICTIONS_SQL + "\nSELECT model, dataset, split, id_code, grade, pred, correct, "
+    "CAST(abs(grade - pred) AS INTEGER) AS abs_error FROM predictions"
+)
+
+ACCURACY_SQL = (
+    "WITH " + PREDICTIONS_SQL + """
+SELECT model, dataset, split, count(*) AS n_rows, count_if(correct) AS n_correct,
+       count_if(correct) / count(*) AS accuracy
+FROM predictions GROUP BY model, dataset, split"""
+)
+
+# Groups crossed with the grade grid (a 25-cell grid per group; only used as a reference).
+_GRID_SQL = """,
+groups AS (SELECT DISTINCT model, dataset, split FROM predictions),
+grid AS (SELECT g.model, g.dataset, g.split, t.grade, p.pred
+         FROM groups g, range(5) t(grade), range(5) p(pred)),
+cells AS (SELECT model, dataset, split, grade, pred, count(*) AS n FROM predictions GROUP BY ALL),
+grid_cells AS (
+  SELECT grid.*, coalesce(cells.n, 0) AS n,
+         sum(coalesce(cells.n, 0)) OVER (PARTITION BY grid.model, grid.dataset, grid.split, grid.grade) AS row_total
+  FROM grid LEFT JOIN cells USING (model, dataset, split, grade, pred)
+)"""
+
+CONFUSION_MATRIX_SQL = "WITH " + PREDICTIONS_SQL + _GRID_SQL + "\nSELECT model, dataset, split, CAST(grade AS INTEGER) AS grade, CAST(pred AS INTEGER) AS pred, n FROM grid_cells"
+
+CONFUSION_NORMALIZED_SQL = (
+    "WITH " + PREDICTIONS_SQL + _GRID_SQL + """
+SELECT model, dataset, split, CAST(grade AS INTEGER) AS grade, CAST(pred AS INTEGER) AS pred, n,
+       CASE WHEN row_total > 0 THEN n / row_total END AS share
+FROM grid_cells"""
+)
+
+PER_CLASS_METRICS_SQL = (
+    "WITH " + PREDICTIONS_SQL + """,
+groups AS (SELECT DISTINCT model, dataset, split FROM predictions),
+grades AS (SELECT g.*, t.grade FROM groups g, range(5) t(grade)),
+per AS (
+  SELECT gr.model, gr.dataset, gr.split, gr.grade,
+         (SELECT count(*) FROM predictions p WHERE p.model = gr.model AND p.dataset = gr.dataset AND p.split = gr.split AND p.grade = gr.grade) AS support,
+         (SELECT count(*) FROM predictions p WHERE p.model = gr.model AND p.dataset = gr.dataset AND p.split = gr.split AND p.pred = gr.grade) AS predicted,
+         (SELECT count(*) FROM predictions p WHERE p.model = gr.model AND p.dataset = gr.dataset AND p.split = gr.split AND p.pred = gr.grade AND p.grade = gr.grade) AS n_correct
+  FROM grades gr
+)
+SELECT model, dataset, split, CAST(grade AS INTEGER) AS grade, support, predicted, n_correct,
+       CASE WHEN support > 0 THEN n_correct / support ELSE 0 END AS sensitivity,
+       CASE WHEN predicted > 0 THEN n_correct / predicted ELSE 0 END AS precision
+FROM per"""
+)
+
+# Per-label precision, recall and F1 over the labels seen in each group, plus QWK on label positions.
+_LABEL_SET_SQL = """,
+seen AS (
+  SELECT model, dataset, split, grade AS label FROM predictions
+  UNION SELECT model, dataset, split, pred AS label FROM predictions
+),
+label_pos AS (
+  SELECT *, dense_rank() OVER (PARTITION BY model, dataset, split ORDER BY label) - 1 AS pos FROM seen
+),
+label_metrics AS (
+  SELECT l.model, l.dataset, l.split, l.label,
+         count_if(p.grade = l.label) AS support,
+         count_if(p.pred = l.label) AS predicted,
+         count_if(p.grade = l.label AND p.pred = l.label) AS tp
+  FROM label_pos l JOIN predictions p USING (model, dataset, split)
+  GROUP BY ALL
+),
+label_prf AS (
+  SELECT *,
+         CASE WHEN predicted > 0 THEN tp / predicted ELSE 0 END AS prec,
+         CASE WHEN support > 0 THEN tp / support ELSE 0 END AS rec
+  FROM label_metrics
+),
+label_f1 AS (
+  SELECT *, CASE WHEN prec + rec > 0 THEN 2 * prec * rec / (prec + rec) ELSE 0 END AS f1 FROM label_prf
+),
+positioned AS (
+  SELECT p.model, p.dataset, p.split, CAST(t.pos AS DOUBLE) AS t, CAST(q.pos AS DOUBLE) AS q
+  FROM predictions p
+  JOIN label_pos t ON t.model = p.model AND t.dataset = p.dataset AND t.split = p.split AND t.label = p.grade
+  JOIN label_pos q ON q.model = p.model AND q.dataset = p.dataset AND q.split = p.split AND q.label = p.pred
+),
+kappa AS (
+  SELECT model, dataset, split, count(*) AS n_rows,
+         sum((t - q) * (t - q)) AS num,
+         sum(t * t) + sum(q * q) - 2 * sum(t) * sum(q) / count(*) AS den
+  FROM positioned GROUP BY ALL
+)"""
+
+MACRO_METRICS_SQL = (
+    "WITH " + PREDICTIONS_SQL + _LABEL_SET_SQL + """
+SELECT model, dataset, split, avg(prec) AS macro_precision, avg(rec) AS macro_recall, avg(f1) AS macro_f1
+FROM label_f1 GROUP BY model, dataset, split"""
+)
+
+QUADRATIC_KAPPA_SQL = (
+    "WITH " + PREDICTIONS_SQL + _LABEL_SET_SQL + """
+SELECT model, dataset, split, n_rows, CASE WHEN den <> 0 THEN 1 - num / den END AS qwk FROM kappa"""
+)
+
+CLASSIFICATION_REPORT_SQL = (
+    "WITH " + PREDICTIONS_SQL + _LABEL_SET_SQL + """,
+sizes AS (SELECT model, dataset, split, count(*) AS n, count_if(correct) AS ok FROM predictions GROUP BY ALL)
+SELECT model, dataset, split, CAST(label AS VARCHAR) AS row, prec AS precision, rec AS recall, f1, support FROM label_f1
+UNION ALL
+SELECT model, dataset, split, 'accuracy', NULL, NULL, ok / n, n FROM sizes
+UNION ALL
+SELECT f.model, f.dataset, f.split, 'macro avg', avg(prec), avg(rec), avg(f1), max(s.n)
+FROM label_f1 f JOIN sizes s USING (model, dataset, split) GROUP BY f.model, f.dataset, f.split
+UNION ALL
+SELECT f.model, f.dataset, f.split, 'weighted avg', sum(prec * support) / max(s.n), sum(rec * support) / max(s.n),
+       sum(f1 * support) / max(s.n), max(s.n)
+FROM label_f1 f JOIN sizes s USING (model, dataset, split) GROUP BY f.model, f.dataset, f.split"""
+)
+
+ERROR_DISTRIBUTION_SQL = (
+    "WITH " + PREDICTIONS_SQL + """,
+groups AS (SELECT model, dataset, split, count(*) AS total FROM predictions GROUP BY ALL),
+errs AS (SELECT model, dataset, split, abs(grade - pred) AS e, count(*) AS n FROM predictions GROUP BY ALL)
+SELECT g.model, g.dataset, g.split, CAST(r.e AS INTEGER) AS abs_error, coalesce(errs.n, 0) AS n,
+       100.0 * coalesce(errs.n, 0) / g.total AS pct
+FROM groups g CROSS JOIN range(5) r(e)
+LEFT JOIN errs ON errs.model = g.model AND errs.dataset = g.dataset AND errs.split = g.split AND errs.e = r.e"""
+)
+
+WITHIN_ONE_ACCURACY_SQL = (
+    "WITH " + PREDICTIONS_SQL + """
+SELECT model, dataset, split, count(*) AS n_rows, count_if(abs(grade - pred) <= 1) AS n_within,
+       100.0 * count_if(abs(grade - pred) <= 1) / count(*) AS within_pct
+FROM predictions GROUP BY ALL"""
+)
+
+CONFIDENCE_BANDS_SQL = (
+    "WITH " + PREDICTIONS_SQL + """,
+conf AS (
+  SELECT *, CASE WHEN confidence > 0.8 THEN 'high' WHEN confidence >= 0.5 THEN 'medium' ELSE 'low' END AS band
+  FROM predictions WHERE confidence IS NOT NULL
+),
+groups AS (SELECT model, dataset, split, count(*) AS n_total FROM conf GROUP BY ALL),
+bands AS (SELECT * FROM (VALUES ('high'), ('medium'), ('low')) b(band)),
+per AS (SELECT model, dataset, split, band, count(*) AS n, count_if(correct) AS ok FROM conf GROUP BY ALL)
+SELECT g.model, g.dataset, g.split, b.band, coalesce(per.n, 0) AS n, g.n_total,
+       CASE WHEN coalesce(per.n, 0) > 0 THEN per.ok / per.n END AS accuracy
+FROM groups g CROSS JOIN bands b
+LEFT JOIN per ON per.model = g.model AND per.dataset = g.dataset AND per.split = g.split AND per.band = b.band"""
+)
+
+CLASS_CONFIDENCE_SQL = (
+    "WITH " + PREDICTIONS_SQL + """,
+conf AS (SELECT * FROM predictions WHERE confidence IS NOT NULL),
+groups AS (SELECT DISTINCT model, dataset, split FROM conf),
+per AS (
+  SELECT model, dataset, split, grade, count(*) AS n, count_if(correct) AS n_correct,
+         avg(CASE WHEN correct THEN confidence END) AS cc, avg(CASE WHEN NOT correct THEN confidence END) AS cw
+  FROM conf GROUP BY ALL
+)
+SELECT g.model, g.dataset, g.split, CAST(r.grade AS INTEGER) AS grade, coalesce(per.n, 0) AS n,
+       coalesce(per.n_correct, 0) AS n_correct,
+       CASE WHEN coalesce(per.n, 0) > 0 THEN 100.0 * per.n_correct / per.n ELSE 0 END AS accuracy_pct,
+       coalesce(per.cc, 0) AS conf_correct, coalesce(per.cw, 0) AS conf_wrong
+FROM groups g CROSS JOIN range(5) r(grade)
+LEFT JOIN per ON per.model = g.model AND per.dataset = g.dataset AND per.split = g.split AND per.grade = r.grade"""
+)
+
+CONFIDENCE_HISTOGRAM_SQL = (
+    "WITH " + PREDICTIONS_SQL + """,
+vals AS (SELECT model, dataset, split, correct, confidence AS v FROM predictions WHERE confidence IS NOT NULL),
+stats AS (
+  SELECT model, dataset, split, correct, count(*) AS total,
+         CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+         CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi
+  FROM vals GROUP BY ALL
+),
+binned AS (
+  SELECT s.model, s.dataset, s.split, s.correct, least(CAST(floor((v - lo) / ((hi - lo) / 30)) AS INTEGER), 29) AS bin, count(*) AS n
+  FROM vals JOIN stats s USING (model, dataset, split, correct) GROUP BY ALL
+)
+SELECT s.model, s.dataset, s.split, s.correct, CAST(b.bin AS INTEGER) AS bin,
+       s.lo + b.bin * (s.hi - s.lo) / 30 AS bin_lo, s.lo + (b.bin + 1) * (s.hi - s.lo) / 30 AS bin_hi,
+       coalesce(binned.n, 0) AS n, coalesce(binned.n, 0) / (s.total * (s.hi - s.lo) / 30) AS density
+FROM stats s CROSS JOIN range(30) b(bin)
+LEFT JOIN binned ON binned.model = s.model AND binned.dataset = s.dataset AND binned.split = s.split
+  AND binned.correct = s.correct AND binned.bin = b.bin"""
+)
+
+PICK_EXAMPLES_SQL = (
+    "WITH " + PREDICTIONS_SQL + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY model, dataset, split, correct ORDER BY id_code) AS rank FROM predictions
+)
+SELECT model, dataset, split, id_code, grade, pred, correct, CAST(rank AS INTEGER) AS rank FROM ranked WHERE rank <= 3"""
+)
+
+# Source validation fold and target test split of the default datasets.
+DOMAIN_SQL = (
+    SPLIT_SQL
+    + """,
+domain_preds AS (
+  SELECT p.*, 'source' AS domain FROM predictions p
+  JOIN source_split s ON s.dataset = p.dataset AND s.split = p.split AND s.id_code = p.id_code AND s.fold = 'val'
+  UNION ALL
+  SELECT p.*, 'target' AS domain FROM predictions p WHERE p.dataset = 'clinic_b' AND p.split = 'test'
+),
+d_seen AS (
+  SELECT model, domain, grade AS label FROM domain_preds UNION SELECT model, domain, pred FROM domain_preds
+),
+d_pos AS (SELECT *, dense_rank() OVER (PARTITION BY model, domain ORDER BY label) - 1 AS pos FROM d_seen),
+d_labels AS (
+  SELECT l.model, l.domain, l.label, count_if(p.grade = l.label) AS support, count_if(p.pred = l.label) AS predicted,
+         count_if(p.grade = l.label AND p.pred = l.label) AS tp
+  FROM d_pos l JOIN domain_preds p USING (model, domain) GROUP BY ALL
+),
+d_prf AS (
+  SELECT *, CASE WHEN predicted > 0 THEN tp / predicted ELSE 0 END AS prec,
+            CASE WHEN support > 0 THEN tp / support ELSE 0 END AS rec FROM d_labels
+),
+d_macro AS (
+  SELECT model, domain, avg(prec) AS mp, avg(rec) AS mr,
+         avg(CASE WHEN prec + rec > 0 THEN 2 * prec * rec / (prec + rec) ELSE 0 END) AS mf
+  FROM d_prf GROUP BY ALL
+),
+d_positioned AS (
+  SELECT p.model, p.domain, p.grade, p.pred, CAST(t.pos AS DOUBLE) AS t, CAST(q.pos AS DOUBLE) AS q
+  FROM domain_preds p
+  JOIN d_pos t ON t.model = p.model AND t.domain = p.domain AND t.label = p.grade
+  JOIN d_pos q ON q.model = p.model AND q.domain = p.domain AND q.label = p.pred
+),
+d_kappa AS (
+  SELECT model, domain, count(*) AS n_rows, count_if(grade = pred) / count(*) AS accuracy,
+         100.0 * count_if(abs(grade - pred) <= 1) / count(*) AS within_one_pct,
+         CASE WHEN sum(t * t) + sum(q * q) - 2 * sum(t) * sum(q) / count(*) <> 0
+              THEN 1 - sum((t - q) * (t - q)) / (sum(t * t) + sum(q * q) - 2 * sum(t) * sum(q) / count(*)) END AS qwk
+  FROM d_positioned GROUP BY ALL
+),
+d_metrics AS (SELECT k.*, m.mp, m.mr, m.mf FROM d_kappa k JOIN d_macro m USING (model, domain)),
+d_retention AS (
+  SELECT model, max(CASE WHEN domain = 'source' THEN qwk END) AS sq, max(CASE WHEN domain = 'target' THEN qwk END) AS tq
+  FROM d_metrics GROUP BY model
+)"""
+)
+
+EVALUATE_DOMAINS_SQL = (
+    "WITH " + DOMAIN_SQL + """
+SELECT m.model, m.domain, m.n_rows, m.accuracy, m.mp AS macro_precision, m.mr AS macro_recall, m.mf AS macro_f1,
+       m.qwk, m.within_one_pct,
+       CASE WHEN r.sq IS NOT NULL AND r.tq IS NOT NULL AND r.sq <> 0 THEN 100.0 * r.tq / r.sq END AS qwk_retention_pct
+FROM d_metrics m JOIN d_retention r USING (model)"""
+)
+
+QWK_RETENTION_SQL = (
+    "WITH " + DOMAIN_SQL + """
+SELECT model, sq AS source_qwk, tq AS target_qwk,
+       CASE WHEN sq IS NOT NULL AND tq IS NOT NULL AND sq <> 0 THEN 100.0 * tq / sq END AS retention_pct
+FROM d_retention"""
+)
+
+_DOMAIN_GRADES_SQL = """,
+d_models AS (SELECT DISTINCT model FROM domain_preds),
+d_grades AS (SELECT m.model, CAST(g.grade AS INTEGER) AS grade FROM d_models m CROSS JOIN range(5) g(grade)),
+d_per AS (
+  SELECT dg.model, dg.grade,
+    coalesce((SELECT count_if(p.grade = dg.grade AND p.pred = dg.grade) / nullif(count_if(p.grade = dg.grade), 0)
+              FROM domain_preds p WHERE p.model = dg.model AND p.domain = 'source'), 0) AS source_sens,
+    coalesce((SELECT count_if(p.grade = dg.grade AND p.pred = dg.grade) / nullif(count_if(p.pred = dg.grade), 0)
+              FROM domain_preds p WHERE p.model = dg.model AND p.domain = 'source'), 0) AS source_prec,
+    coalesce((SELECT count_if(p.grade = dg.grade AND p.pred = dg.grade) / nullif(count_if(p.grade = dg.grade), 0)
+              FROM domain_preds p WHERE p.model = dg.model AND p.domain = 'target'), 0) AS target_sens,
+    coalesce((SELECT count_if(p.grade = dg.grade AND p.pred = dg.grade) / nullif(count_if(p.pred = dg.grade), 0)
+              FROM domain_preds p WHERE p.model = dg.model AND p.domain = 'target'), 0) AS target_prec
+  FROM d_grades dg
+)"""
+
+COMPARE_DOMAINS_SQL = (
+    "WITH " + DOMAIN_SQL + _DOMAIN_GRADES_SQL + """
+SELECT model, grade, source_sens, source_prec, target_sens, target_prec, 100.0 * (source_sens - target_sens) AS sens_drop_pp
+FROM d_per"""
+)
+
+CROSS_DOMAIN_REPORT_SQL = (
+    "WITH " + DOMAIN_SQL + _DOMAIN_GRADES_SQL + """,
+stages AS (SELECT * FROM (VALUES (0, '0 (Normal)'), (1, '1 (Mild)'), (2, '2 (Moderate)'), (3, '3 (Severe)'), (4, '4 (Prolif)')) s(grade, dr_stage))
+SELECT CAST(s.grade AS INTEGER) AS grade, s.dr_stage,
+       coalesce(d.source_sens, 0) AS source_acc, coalesce(d.source_sens, 0) AS source_sens, coalesce(d.source_prec, 0) AS source_prec,
+       coalesce(d.target_sens, 0) AS target_acc, coalesce(d.target_sens, 0) AS target_sens, coalesce(d.target_prec, 0) AS target_prec
+FROM stages s LEFT JOIN d_per d ON d.grade = s.grade AND d.model = 'rn50_ord_base'"""
+)
