@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from retigrade.operators import files as FL
 from retigrade.operators import manifest as MF
 from retigrade.operators.sampling import sample_rows as _sample_rows, take_rows as _take_rows
-from retigrade.plans.common import KEY, TARGET, TARGET_SPLIT, Project
+from retigrade.plans.common import KEY, MANIFEST_SQL, TARGET, TARGET_SPLIT, Project
 from retigrade.session import new_run_dir
 from retigrade.sources.sinks import write_table
 
@@ -108,3 +108,131 @@ def image_decode_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per image folder: files listed, decoded, undecodable, grey and with alpha."""
     project = Project(spark, root)
     return FL.image_decode_audit(project.table("image_files"), project.table("fundus_images"))
+
+
+# --------------------------------------------------------------------------- #
+# Reference SQL (DuckDB) of the jobs above
+# --------------------------------------------------------------------------- #
+
+CLEAN_MANIFEST_SQL = "WITH " + MANIFEST_SQL + "\nSELECT dataset, split, id_code, grade FROM manifest"
+
+LABEL_QUARANTINE_SQL = (
+    "WITH "
+    + MANIFEST_SQL
+    + """,
+reasons AS (
+  SELECT *, CASE WHEN id_code IS NULL OR id_code = '' THEN 'empty_id'
+                 WHEN grade_text IS NULL OR grade_text NOT IN ('0', '1', '2', '3', '4') THEN 'bad_grade' END AS reason
+  FROM labels_checked
+),
+conflicted AS (
+  SELECT dataset, split, id_code FROM labels_valid GROUP BY ALL HAVING min(grade) <> max(grade)
+)
+SELECT label_id, dataset, split, source_file, line_no, id_code, reason FROM reasons WHERE reason IS NOT NULL
+UNION ALL
+SELECT r.label_id, r.dataset, r.split, r.source_file, r.line_no, r.id_code, 'conflict'
+FROM reasons r JOIN conflicted c ON r.dataset = c.dataset AND r.split = c.split AND r.id_code = c.id_code
+WHERE r.reason IS NULL"""
+)
+
+NORMALIZE_MANIFEST_SQL = (
+    "WITH "
+    + MANIFEST_SQL
+    + """
+SELECT label_id, dataset, split, id_code,
+       CASE WHEN regexp_full_match(grade_text, '-?[0-9]+') THEN TRY_CAST(grade_text AS INTEGER) END AS grade
+FROM labels_checked"""
+)
+
+GRADE_NAMES_SQL = (
+    "WITH "
+    + MANIFEST_SQL
+    + """
+SELECT dataset, split, id_code, grade,
+       ['No DR', 'Mild', 'Moderate', 'Severe', 'Proliferative'][grade + 1] AS grade_name
+FROM manifest"""
+)
+
+ORDINAL_ENCODE_SQL = (
+    "WITH "
+    + MANIFEST_SQL
+    + """
+SELECT dataset, split, id_code, grade,
+       [CAST(grade >= 1 AS INTEGER), CAST(grade >= 2 AS INTEGER), CAST(grade >= 3 AS INTEGER), CAST(grade >= 4 AS INTEGER)] AS thresholds
+FROM manifest"""
+)
+
+CLASS_COUNTS_SQL = "WITH " + MANIFEST_SQL + "\nSELECT dataset, split, grade, count(*) AS n FROM manifest GROUP BY ALL"
+
+DATASET_SIZES_SQL = (
+    "WITH " + MANIFEST_SQL + "\nSELECT dataset, split, count(*) AS n FROM manifest GROUP BY ROLLUP (dataset, split)"
+)
+
+TAKE_ROWS_SQL = (
+    "WITH "
+    + MANIFEST_SQL
+    + """,
+ranked AS (SELECT *, row_number() OVER (PARTITION BY dataset ORDER BY split, id_code) - 1 AS position FROM manifest)
+SELECT dataset, CAST(position AS INTEGER) AS position, split, id_code, grade FROM ranked WHERE position < 8"""
+)
+
+LIST_IMAGE_FILES_SQL = """
+SELECT path, dataset, split, file_name, length / 1048576.0 AS size_mib, modified_at
+FROM image_files WHERE suffix(file_name, '.png')"""
+
+FILTER_EXISTING_IMAGES_SQL = (
+    "WITH "
+    + MANIFEST_SQL
+    + """
+SELECT mf.dataset, mf.split, mf.id_code, mf.grade FROM manifest mf
+WHERE EXISTS (SELECT 1 FROM image_files f
+              WHERE f.dataset = mf.dataset AND f.split = mf.split AND f.file_name = mf.id_code || '.png')"""
+)
+
+MISSING_IMAGES_SQL = (
+    "WITH "
+    + MANIFEST_SQL
+    + """,
+missing AS (
+  SELECT mf.* FROM manifest mf
+  WHERE NOT EXISTS (SELECT 1 FROM image_files f
+                    WHERE f.dataset = mf.dataset AND f.split = mf.split AND f.file_name = mf.id_code || '.png')
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY dataset, split ORDER BY id_code) AS rn FROM missing),
+groups AS (SELECT DISTINCT dataset, split FROM manifest)
+SELECT g.dataset, g.split,
+       (SELECT count(*) FROM missing m WHERE m.dataset = g.dataset AND m.split = g.split) AS n_missing,
+       coalesce((SELECT list(id_code ORDER BY id_code) FROM ranked r
+                 WHERE r.dataset = g.dataset AND r.split = g.split AND r.rn <= 10), []) AS first_missing
+FROM groups g"""
+)
+
+RESOLVE_IMAGE_FILES_SQL = (
+    "WITH "
+    + MANIFEST_SQL
+    + """,
+candidates AS (
+  SELECT mf.dataset, mf.split, mf.id_code, c.priority, c.name
+  FROM manifest mf, (VALUES (0, '.png'), (1, '.jpg'), (2, '')) c0(priority, ext),
+       LATERAL (SELECT c0.priority, mf.id_code || c0.ext AS name) c
+),
+found AS (
+  SELECT c.dataset, c.split, c.id_code, arg_min(f.path, c.priority * 1 ) AS path
+  FROM candidates c JOIN image_files f ON f.dataset = c.dataset AND f.split = c.split AND f.file_name = c.name
+  GROUP BY ALL
+)
+SELECT mf.dataset, mf.split, mf.id_code, mf.grade, found.path
+FROM manifest mf LEFT JOIN found USING (dataset, split, id_code)"""
+)
+
+IMAGE_DECODE_AUDIT_SQL = """
+WITH img AS (
+  SELECT path, image.nChannels AS c,
+         coalesce(image.height > 0 AND image.width > 0 AND image.nChannels IN (1, 3, 4)
+                  AND octet_length(image.data) = image.height * image.width * image.nChannels, false) AS valid
+  FROM fundus_images
+)
+SELECT f.dataset, f.split, count(*) AS n_files, count_if(img.valid) AS n_decoded,
+       count_if(img.path IS NOT NULL AND NOT img.valid) AS n_invalid,
+       count_if(img.valid AND img.c = 1) AS n_grey, count_if(img.valid AND img.c = 4) AS n_alpha
+FROM image_files f LEFT JOIN img ON img.path = f.path GROUP BY ALL"""

@@ -131,3 +131,27 @@ def explain_samples(
     return chosen.join(overlays.select(*KEY, "path", "overlay"), KEY, "left").select(
         "model", *KEY, "grade", "n_channels", "heatmap", "path", "overlay"
     )
+
+
+# --------------------------------------------------------------------------- #
+# Reference SQL (DuckDB) of the heatmap job
+# --------------------------------------------------------------------------- #
+
+CAM_HEATMAPS_SQL = """
+WITH channels AS (
+  SELECT DISTINCT ON (cam_id) * FROM cam_inputs
+  WHERE activation IS NOT NULL AND gradient IS NOT NULL AND len(activation) = 49 AND len(gradient) = 49
+  ORDER BY cam_id
+),
+cells AS (
+  SELECT c.model, c.dataset, c.split, c.id_code, p.i, c.activation[p.i] * list_avg(c.gradient) AS v
+  FROM channels c, range(1, 50) p(i)
+),
+sums AS (SELECT model, dataset, split, id_code, i, greatest(sum(v), 0) AS raw FROM cells GROUP BY ALL),
+grids AS (
+  SELECT model, dataset, split, id_code, list(raw ORDER BY i) AS raw, min(raw) AS lo, max(raw) AS hi FROM sums GROUP BY ALL
+),
+counts AS (SELECT model, dataset, split, id_code, CAST(count(*) AS INTEGER) AS n_channels FROM channels GROUP BY ALL)
+SELECT g.model, g.dataset, g.split, g.id_code, c.n_channels, g.raw,
+       list_transform(g.raw, lambda x: (x - g.lo) / (g.hi - g.lo + 1e-8)) AS heatmap
+FROM grids g JOIN counts c USING (model, dataset, split, id_code)"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retigrade.plans.common import KEY, Project
+from retigrade.plans.common import KEY, MANIFEST_SQL, PREDICTIONS_SQL, Project
 from retigrade.session import new_run_dir
 from retigrade.sources.versioned import read_current
 from retigrade.sources.sinks import write_table
@@ -58,3 +58,23 @@ def latest_scores_merge(spark: SparkSession, root: str, out_dir: str | None = No
     for name in names + names[:1]:
         SS.merge_latest_scores(spark, target, scores.where(F.col("dataset") == name))
     return read_current(spark, target).select(*SS.LATEST_COLUMNS)
+
+
+# --------------------------------------------------------------------------- #
+# Reference SQL (DuckDB): what the maintained tables hold once every row has arrived
+# --------------------------------------------------------------------------- #
+
+STREAM_LABEL_INGEST_SQL = "WITH " + MANIFEST_SQL + "\nSELECT dataset, split, id_code, grade FROM manifest"
+
+STREAM_SCORE_MONITOR_SQL = (
+    "WITH "
+    + PREDICTIONS_SQL
+    + """
+SELECT model, dataset, count(*) AS n_rows, count_if(correct) AS n_correct, count_if(correct) / count(*) AS accuracy
+FROM predictions GROUP BY model, dataset"""
+)
+
+LATEST_SCORES_MERGE_SQL = """
+SELECT model, dataset, split, id_code, score_id, logits, scored_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY model, dataset, split, id_code ORDER BY scored_at DESC, score_id DESC) AS rn
+  FROM model_scores) WHERE rn = 1"""

@@ -9,7 +9,7 @@ from retigrade.functions import threshold_labels
 from retigrade.operators import history as H
 from retigrade.operators import sampling as S
 from retigrade.operators.manifest import class_counts, label_quarantine
-from retigrade.plans.common import KEY, SOURCE, Project
+from retigrade.plans.common import KEY, SOURCE, SPLIT_SQL, Project
 from retigrade.session import new_run_dir
 from retigrade.sources.sinks import write_table
 
@@ -108,3 +108,79 @@ def resume_training_state(spark: SparkSession, root: str, out_dir: str | None =
     metrics = H.epoch_metrics(Project(spark, root).table("train_batches"))
     write_table(metrics, f"{out_dir}/history", partition_by=["run_id"])
     return H.resume_state(spark.read.parquet(f"{out_dir}/history"))
+
+
+# --------------------------------------------------------------------------- #
+# Reference SQL (DuckDB) of the jobs above
+# --------------------------------------------------------------------------- #
+
+STRATIFIED_SPLIT_SQL = "WITH " + SPLIT_SQL + "\nSELECT dataset, split, id_code, grade, fold FROM source_split"
+
+_TRAIN_COUNTS_SQL = """,
+train_fold AS (SELECT * FROM source_split WHERE fold = 'train'),
+train_counts AS (SELECT grade, count(*) AS n FROM train_fold GROUP BY grade),
+train_weights AS (SELECT grade, n, 1.0 / n AS weight, (1.0 / n) / sum(1.0 / n) OVER () AS norm_weight FROM train_counts)"""
+
+CLASS_WEIGHTS_SQL = "WITH " + SPLIT_SQL + _TRAIN_COUNTS_SQL + "\nSELECT grade, n, weight, norm_weight FROM train_weights"
+
+SAMPLE_WEIGHTS_SQL = (
+    "WITH "
+    + SPLIT_SQL
+    + _TRAIN_COUNTS_SQL
+    + """
+SELECT t.dataset, t.split, t.id_code, t.grade, 1.0 / c.n AS sample_weight
+FROM train_fold t JOIN train_counts c USING (grade)"""
+)
+
+THRESHOLD_WEIGHTS_SQL = (
+    "WITH "
+    + SPLIT_SQL
+    + _TRAIN_COUNTS_SQL
+    + """
+SELECT CAST(k.t AS INTEGER) AS threshold, coalesce(sum(w.norm_weight), 0.0) AS pos_weight
+FROM range(1, 5) k(t) LEFT JOIN train_weights w ON w.grade >= k.t GROUP BY k.t"""
+)
+
+PREPARE_TRAINING_SET_SQL = (
+    "WITH "
+    + SPLIT_SQL
+    + _TRAIN_COUNTS_SQL
+    + """
+SELECT s.dataset, s.split, s.id_code, s.grade, s.fold,
+       [CAST(s.grade >= 1 AS INTEGER), CAST(s.grade >= 2 AS INTEGER), CAST(s.grade >= 3 AS INTEGER), CAST(s.grade >= 4 AS INTEGER)] AS thresholds,
+       CASE WHEN s.fold = 'train' THEN 1.0 / c.n END AS sample_weight
+FROM source_split s LEFT JOIN train_counts c USING (grade)"""
+)
+
+_EPOCHS_SQL = """
+WITH batches AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, epoch, phase, batch_no ORDER BY logged_at DESC, log_id DESC) AS rn
+    FROM train_batches) WHERE rn = 1
+),
+epochs AS (
+  SELECT run_id, max(model) AS model, epoch, phase, count(*) AS n_batches, sum(n) AS n_samples,
+         sum(n_correct) / sum(n) AS accuracy,
+         sum(CASE WHEN loss IS NOT NULL THEN loss * n END) / sum(CASE WHEN loss IS NOT NULL THEN n END) AS loss
+  FROM batches GROUP BY run_id, epoch, phase
+)"""
+
+EPOCH_METRICS_SQL = (
+    _EPOCHS_SQL + "\nSELECT run_id, model, epoch, phase, n_batches, CAST(n_samples AS BIGINT) AS n_samples, accuracy, loss FROM epochs"
+)
+
+BEST_EPOCHS_SQL = (
+    _EPOCHS_SQL
+    + """,
+val AS (SELECT run_id, epoch, loss AS val_loss FROM epochs WHERE phase = 'val'),
+flags AS (
+  SELECT *, min(val_loss) OVER (PARTITION BY run_id ORDER BY epoch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev,
+         min(val_loss) OVER (PARTITION BY run_id) AS best
+  FROM val
+),
+firsts AS (SELECT run_id, min(epoch) FILTER (WHERE val_loss = best) AS best_epoch FROM flags GROUP BY run_id)
+SELECT f.run_id, f.epoch, f.val_loss,
+       coalesce(f.val_loss IS NOT NULL AND (f.prev IS NULL OR f.val_loss < f.prev), false) AS improved,
+       coalesce(f.epoch = b.best_epoch, false) AS is_best
+FROM flags f JOIN firsts b USING (run_id)"""
+)

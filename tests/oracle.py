@@ -20,11 +20,17 @@ def duck(folder: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
+def _naive_utc(t: pd.Timestamp) -> pd.Timestamp:
+    return t.tz_convert("UTC").tz_localize(None) if t.tzinfo is not None else t
+
+
 def _same(a, b, tol: float) -> bool:
     a_missing = a is None or (isinstance(a, float) and math.isnan(a)) or a is pd.NA or a is pd.NaT
     b_missing = b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NA or b is pd.NaT
     if a_missing or b_missing:
         return a_missing and b_missing
+    if isinstance(a, pd.Timestamp) and isinstance(b, pd.Timestamp):
+        return _naive_utc(a) == _naive_utc(b)
     if isinstance(a, (list, tuple, np.ndarray)) or isinstance(b, (list, tuple, np.ndarray)):
         a, b = list(a), list(b)
         return len(a) == len(b) and all(_same(x, y, tol) for x, y in zip(a, b))
