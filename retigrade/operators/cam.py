@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StructField
 
 from retigrade.operators import pixels as P
+from retigrade.operators.common import spread
 from retigrade.operators.images import map_pixels, pixel_source
 
 CAM_KEY = ["model", "dataset", "split", "id_code"]
@@ -68,7 +69,7 @@ def resize_heatmaps(heatmaps: DataFrame, size: int = 224, grid: int = 7, key: Se
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
 
-    src = heatmaps.select(*key, "raw")
+    src = spread(heatmaps.select(*key, "raw"), key[-1])
     schema = StructType([f for f in src.schema.fields if f.name in schema_keep] + fields)
     arrow_schema = to_arrow_schema(schema)
     return src.mapInArrow(run, schema)

@@ -14,3 +14,16 @@ def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-spread ``df`` over the cluster's cores when it has fewer partitions than cores.
+
+    Python stages (pixels, per-batch mixing) run one task per partition; a small
+    table stored as a single file would otherwise run on one core. Large inputs
+    already have enough partitions and are left as they are, so no shuffle is added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df

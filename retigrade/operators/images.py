@@ -36,6 +36,7 @@ from pyspark.sql.types import (
 from retigrade.functions import keyed_uniform
 from retigrade.functions.images import image_valid
 from retigrade.operators import pixels as P
+from retigrade.operators.common import spread
 
 # Orders in which colour jitter applies brightness (0), contrast (1) and saturation (2).
 JITTER_ORDERS = ((0, 1, 2), (0, 2, 1), (1, 0, 2), (1, 2, 0), (2, 0, 1), (2, 1, 0))
@@ -48,7 +49,7 @@ def pixel_source(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     keep = [c for c in keep if c != "path"]
     if "image" in df.columns:
         img = F.col("image")
-        return df.where(image_valid(img)).select(
+        return spread(df.where(image_valid(img)), "path").select(
             "path",
             *keep,
             img["height"].alias("_h"),
@@ -57,7 +58,7 @@ def pixel_source(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
             img["data"].alias("_data"),
             F.lit(True).alias("_bgr"),
         )
-    return df.select(
+    return spread(df, "path").select(
         "path",
         *keep,
         F.col("height").alias("_h"),
@@ -331,24 +332,30 @@ def normalize_images(images: DataFrame) -> DataFrame:
 
 
 def denormalize_images(tensors: DataFrame) -> DataFrame:
-    """Undo normalisation: pixel-major values in ``[0, 1]`` (``path, height, width, pixels``).
+    """Undo normalisation: pixel-major values in ``[0, 1]`` (``path, height, width, pixels``)."""
+    src = spread(tensors.select("path", "height", "width", "tensor"), "path")
+    schema = StructType(
+        [
+            StructField("path", src.schema["path"].dataType),
+            StructField("height", IntegerType()),
+            StructField("width", IntegerType()),
+            StructField("pixels", ArrayType(FloatType())),
+        ]
+    )
+    arrow_schema = to_arrow_schema(schema)
 
-    Works on the tensor column with array expressions only, no Python pass: each
-    output position ``(p, c)`` reads tensor entry ``c * H * W + p``.
-    """
-    hw = F.col("height") * F.col("width")
-    mean = F.array(*[F.lit(float(m)) for m in P.MEAN])
-    std = F.array(*[F.lit(float(s)) for s in P.STD])
-
-    def value(i):
-        c = (i % 3).cast("int")
-        p = F.floor(i / 3).cast("int")
-        t = F.element_at(F.col("tensor"), c * hw + p + 1).cast("double")
-        x = t * F.element_at(std, c + 1) + F.element_at(mean, c + 1)
-        return F.least(F.greatest(x, F.lit(0.0)), F.lit(1.0)).cast("float")
-
-    pixels = F.transform(F.sequence(F.lit(0), F.lit(3) * hw - 1), value)
-    return tensors.select("path", "height", "width", pixels.alias("pixels"))
+    def run(batches):
+        for batch in batches:
+            cols = batch.to_pydict()
+            pixels = [
+                P.denormalize(np.asarray(t, dtype=np.float32), h, w).ravel()
+                for t, h, w in zip(cols["tensor"], cols["height"], cols["width"])
+            ]
+            yield pa.RecordBatch.from_pydict(
+                {"path": cols["path"], "height": cols["height"], "width": cols["width"], "pixels": pixels}, schema=arrow_schema
+            )
+
+    return src.mapInArrow(run, schema)
 
 
 # --------------------------------------------------------------------------- #
