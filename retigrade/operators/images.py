@@ -388,8 +388,13 @@ def preprocess(
     size: int = 224,
     key: Sequence[str] = ("path",),
     keep: Sequence[str] = (),
+    summary: bool = False,
 ) -> DataFrame:
-    """Run a preset's stages in one Python pass and return ``path, <keep>, tensor`` (3 x size x size)."""
+    """Run a preset's stages in one Python pass and return ``path, <keep>, tensor`` (3 x size x size).
+
+    With ``summary`` the pass also emits ``tensor_len`` and the per-channel means
+    ``mean_0..2``, so a written tensor table can be checked without reading the tensors.
+    """
     if preset not in PRESETS:
         raise ValueError(f"unknown preset {preset!r}; expected one of {sorted(PRESETS)}")
     stages = PRESETS[preset]["train" if train else "eval"]
@@ -426,11 +431,20 @@ def preprocess(
             elif stage == "blur":
                 img = P.gaussian_blur(img, row["sigma"])
             elif stage == "normalize":
-                return {"tensor": P.normalize(img)}
-        return {"tensor": P.normalize(img)}
-
-    out = map_pixels(src, run, [StructField("tensor", ArrayType(FloatType()))], [*passthrough, *params])
-    return out.select("path", *[c for c in passthrough if c != "path"], "tensor")
+                break
+        t = P.normalize(img)
+        out = {"tensor": t}
+        if summary:
+            out.update({"tensor_len": int(t.size), **{f"mean_{c}": float(t[c].mean(dtype=np.float64)) for c in range(3)}})
+        return out
+
+    fields = [StructField("tensor", ArrayType(FloatType()))]
+    extra = []
+    if summary:
+        extra = ["tensor_len", "mean_0", "mean_1", "mean_2"]
+        fields += [StructField("tensor_len", IntegerType())] + [StructField(f"mean_{c}", DoubleType()) for c in range(3)]
+    out = map_pixels(src, run, fields, [*passthrough, *params])
+    return out.select("path", *[c for c in passthrough if c != "path"], "tensor", *extra)
 
 
 def descriptors(

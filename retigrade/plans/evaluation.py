@@ -274,7 +274,9 @@ def cross_domain_report(
     out_dir = out_dir or new_run_dir(spark, "cross_domain_report")
     project = Project(spark, root)
     preds = domain_predictions(project, source, target, target_split).where(F.col("model") == model)
-    cells = M.prepared_cells(preds, ["model", "domain"], K)
+    # The per-domain confusion cells (two rows) are written once; both outputs derive from them.
+    write_table(M.prepared_cells(preds, ["model", "domain"], K), f"{out_dir}/cells")
+    cells = spark.read.parquet(f"{out_dir}/cells")
     grid = M.Grid(K)
     stages = F.array(*[F.lit(s) for s in SHORT_STAGE_NAMES])
     grid_rows = spark.range(K).select(F.col("id").cast("int").alias("grade"), F.lit(model).alias("model"))

@@ -72,7 +72,7 @@ def dataset_profile(spark: SparkSession, root: str, source: str = SOURCE) -> Dat
         F.count(F.lit(1)).alias("n_images"), F.avg("value").alias("mean"), F.stddev_pop("value").alias("std")
     )
     src = agg.where(F.col("dataset") == source).select("stat", F.col("mean").alias("_src"))
-    out = agg.join(F.broadcast(src), "stat", "left")
+    out = agg.join(F.broadcast(src), "stat", "left")  # one row per statistic
     gap = F.when(F.col("_src").isNotNull() & (F.col("_src") != 0), F.lit(100.0) * (F.col("mean") - F.col("_src")) / F.col("_src"))
     return out.select("dataset", "stat", "n_images", "mean", "std", gap.alias("gap_pct"))
 
@@ -167,7 +167,7 @@ def preprocess_images(
     out_dir = out_dir or new_run_dir(spark, "preprocess_images")
     resolved = resolve_image_files(project.manifest(), project.table("image_files")).where(F.col("path").isNotNull())
     labelled = _raw(project).join(resolved, "path", "inner")
-    tensors = I.preprocess(labelled, preset, train, seed, epoch, keep=[*KEY, "grade"])
+    tensors = I.preprocess(labelled, preset, train, seed, epoch, keep=[*KEY, "grade"], summary=True)
     write_table(tensors, f"{out_dir}/tensors")
     written = spark.read.parquet(f"{out_dir}/tensors")
-    return I.tensor_summary(written, [*KEY, "grade"])
+    return written.select("path", *KEY, "grade", "tensor_len", "mean_0", "mean_1", "mean_2")

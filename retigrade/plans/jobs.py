@@ -305,7 +305,7 @@ def domain_shift_study(spark: SparkSession, root: str, source: str = SOURCE, out
         (F.lit(100.0) * grid.within(1) / n).alias("within_one_pct"),
     )
     src = summary.where(F.col("dataset") == source).select("model", F.col("qwk").alias("_src"))
-    out = summary.join(F.broadcast(src), "model", "left").withColumn(
+    out = summary.join(src, "model", "left").withColumn(
         "qwk_retention_pct",
         F.when(F.col("_src").isNotNull() & (F.col("_src") != 0) & F.col("qwk").isNotNull(), F.lit(100.0) * F.col("qwk") / F.col("_src")),
     ).drop("_src")

@@ -184,3 +184,35 @@ SELECT f.run_id, f.epoch, f.val_loss,
        coalesce(f.epoch = b.best_epoch, false) AS is_best
 FROM flags f JOIN firsts b USING (run_id)"""
 )
+
+RESUME_TRAINING_STATE_SQL = (
+    _EPOCHS_SQL
+    + """,
+per_epoch AS (
+  SELECT run_id, epoch, max(model) AS model,
+         max(CASE WHEN phase = 'train' THEN loss END) AS train_loss,
+         max(CASE WHEN phase = 'val' THEN loss END) AS val_loss,
+         max(CASE WHEN phase = 'val' THEN 1 ELSE 0 END) AS complete
+  FROM epochs GROUP BY run_id, epoch
+),
+runs AS (SELECT run_id, max(model) AS model, max(CASE WHEN complete = 1 THEN epoch END) AS e FROM per_epoch GROUP BY run_id),
+done AS (
+  SELECT r.run_id, r.model, r.e, s.i AS epoch, p.train_loss, p.val_loss
+  FROM runs r, range(0, coalesce(r.e, -1) + 1) s(i)
+  LEFT JOIN per_epoch p ON p.run_id = r.run_id AND p.epoch = s.i
+),
+hist AS (
+  SELECT run_id, list(train_loss ORDER BY epoch) AS train_losses, list(val_loss ORDER BY epoch) AS val_losses,
+         min(val_loss) AS best_val_loss, min(epoch) FILTER (WHERE val_loss IS NOT NULL) AS first_epoch
+  FROM done GROUP BY run_id
+),
+best AS (
+  SELECT d.run_id, min(d.epoch) AS best_epoch FROM done d JOIN hist h USING (run_id)
+  WHERE d.val_loss = h.best_val_loss GROUP BY d.run_id
+)
+SELECT r.run_id, r.model, CAST(coalesce(r.e + 1, 0) AS INTEGER) AS next_epoch,
+       coalesce(h.train_losses, []) AS train_losses, coalesce(h.val_losses, []) AS val_losses,
+       l.train_loss AS last_train_loss, l.val_loss AS last_val_loss, h.best_val_loss, CAST(b.best_epoch AS INTEGER) AS best_epoch
+FROM runs r LEFT JOIN hist h USING (run_id) LEFT JOIN best b USING (run_id)
+LEFT JOIN per_epoch l ON l.run_id = r.run_id AND l.epoch = r.e"""
+)

@@ -24,6 +24,7 @@ CASES = [
     ("prepare_training_set", TR.prepare_training_set, TR.PREPARE_TRAINING_SET_SQL, KEY),
     ("epoch_metrics", TR.epoch_metrics, TR.EPOCH_METRICS_SQL, ["run_id", "epoch", "phase"]),
     ("best_epochs", TR.best_epochs, TR.BEST_EPOCHS_SQL, ["run_id", "epoch"]),
+    ("resume_training_state", TR.resume_training_state, TR.RESUME_TRAINING_STATE_SQL, ["run_id"]),
     ("stream_label_ingest", ST.stream_label_ingest, ST.STREAM_LABEL_INGEST_SQL, KEY),
     ("stream_score_monitor", ST.stream_score_monitor, ST.STREAM_SCORE_MONITOR_SQL, ["model", "dataset"]),
     ("latest_scores_merge", ST.latest_scores_merge, ST.LATEST_SCORES_MERGE_SQL, [*BY, "id_code"]),
