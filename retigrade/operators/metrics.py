@@ -47,10 +47,12 @@ def confusion_cells(
 class Grid:
     """Column expressions over confusion cells, staged to keep every expression small.
 
-    :meth:`prepare` adds the marginal arrays ``_sup`` (rows per grade), ``_prd``
-    (rows per prediction), ``_dia`` (right rows per grade), ``_n`` and ``_prs``
-    (grade in the observed label set) as separate projections; the metric
-    expressions then refer to those columns instead of re-expanding sums.
+    :meth:`prepare` adds scalar marginal columns (``_sup<i>`` rows per grade,
+    ``_prd<i>`` rows per prediction, ``_dia<i>`` right rows, ``_n``, ``_prs<i>``
+    grade in the observed label set, ``_P<i>``, ``_R<i>``, ``_F<i>`` and label
+    positions ``_pos<i>``) in successive projections. Scalar columns referenced
+    several times are not inlined by the optimizer, so every metric stays a
+    small expression over named columns.
     """
 
     def __init__(self, k: int = 5, col: str = CELLS):
@@ -62,32 +64,38 @@ class Grid:
         k, c = self.k, self.c
         out = df.withColumns(
             {
-                "_sup": F.array(*[sum(c[i * k + j] for j in range(k)) for i in range(k)]),
-                "_prd": F.array(*[sum(c[i * k + j] for i in range(k)) for j in range(k)]),
-                "_dia": F.array(*[c[i * k + i] for i in range(k)]),
+                **{f"_sup{i}": sum(c[i * k + j] for j in range(k)) for i in range(k)},
+                **{f"_prd{j}": sum(c[i * k + j] for i in range(k)) for j in range(k)},
+                **{f"_dia{i}": c[i * k + i] for i in range(k)},
             }
         )
-        sup, prd = F.col("_sup"), F.col("_prd")
+        sup = [F.col(f"_sup{i}") for i in range(k)]
+        prd = [F.col(f"_prd{i}") for i in range(k)]
+        dia = [F.col(f"_dia{i}") for i in range(k)]
         out = out.withColumns(
             {
-                "_n": sum(sup[i] for i in range(k)),
-                "_prs": F.array(*[((sup[i] + prd[i]) > 0).cast("int") for i in range(k)]),
-                "_P": F.array(*[_ratio_or_zero(F.col("_dia")[i], prd[i]) for i in range(k)]),
-                "_R": F.array(*[_ratio_or_zero(F.col("_dia")[i], sup[i]) for i in range(k)]),
+                "_n": sum(sup),
+                **{f"_prs{i}": ((sup[i] + prd[i]) > 0).cast("int") for i in range(k)},
+                **{f"_P{i}": _ratio_or_zero(dia[i], prd[i]) for i in range(k)},
+                **{f"_R{i}": _ratio_or_zero(dia[i], sup[i]) for i in range(k)},
             }
         )
-        p, r = F.col("_P"), F.col("_R")
-        f1 = [F.when(p[i] + r[i] > 0, F.lit(2.0) * p[i] * r[i] / (p[i] + r[i])).otherwise(F.lit(0.0)) for i in range(k)]
-        prs = F.col("_prs")
+        p = [F.col(f"_P{i}") for i in range(k)]
+        r = [F.col(f"_R{i}") for i in range(k)]
+        prs = [F.col(f"_prs{i}") for i in range(k)]
         return out.withColumns(
             {
-                "_F": F.array(*f1),
-                "_pos": F.array(*[sum((prs[c2] for c2 in range(i)), F.lit(0)) for i in range(k)]),
+                **{
+                    f"_F{i}": F.when(p[i] + r[i] > 0, F.lit(2.0) * p[i] * r[i] / (p[i] + r[i])).otherwise(F.lit(0.0))
+                    for i in range(k)
+                },
+                **{f"_pos{i}": sum(prs[:i], F.lit(0)) for i in range(k)},
             }
         )
 
     def finish(self, df: DataFrame) -> DataFrame:
-        return df.drop("_sup", "_prd", "_dia", "_n", "_prs", "_P", "_R", "_F", "_pos")
+        names = ["_n"] + [f"_{p}{i}" for p in ("sup", "prd", "dia", "prs", "P", "R", "F", "pos") for i in range(self.k)]
+        return df.drop(*names)
 
     # -- expressions valid after prepare() --------------------------------- #
     def cell(self, i: int, j: int) -> Column:
@@ -97,33 +105,33 @@ class Grid:
         return F.col("_n")
 
     def support(self, i: int) -> Column:
-        return F.col("_sup")[i]
+        return F.col(f"_sup{i}")
 
     def predicted(self, j: int) -> Column:
-        return F.col("_prd")[j]
+        return F.col(f"_prd{j}")
 
     def correct(self, i: int) -> Column:
-        return F.col("_dia")[i]
+        return F.col(f"_dia{i}")
 
     def trace(self) -> Column:
         return sum(self.correct(i) for i in range(self.k))
 
     def present(self, i: int) -> Column:
-        return F.col("_prs")[i]
+        return F.col(f"_prs{i}")
 
     def precision(self, i: int) -> Column:
-        return F.col("_P")[i]
+        return F.col(f"_P{i}")
 
     def recall(self, i: int) -> Column:
-        return F.col("_R")[i]
+        return F.col(f"_R{i}")
 
     def f1(self, i: int) -> Column:
-        return F.col("_F")[i]
+        return F.col(f"_F{i}")
 
     def positions(self, labels: Sequence[int] | None) -> list[Column | None]:
         """Position of each grade in the label set; ``None`` for grades outside a fixed set."""
         if labels is None:
-            return [F.col("_pos")[i] for i in range(self.k)]
+            return [F.col(f"_pos{i}") for i in range(self.k)]
         fixed = sorted(set(labels))
         return [F.lit(fixed.index(i)) if i in fixed else None for i in range(self.k)]
 
@@ -215,7 +223,7 @@ def confusion_matrix(preds: DataFrame, by: Sequence[str] = DEFAULT_BY, k: int =
 def confusion_normalized(preds: DataFrame, by: Sequence[str] = DEFAULT_BY, k: int = 5) -> DataFrame:
     """Confusion cells as shares of their true grade's rows; null when the grade has no rows."""
     cells = prepared_cells(preds, by, k)
-    rows = cells.select(*by, F.col("_sup").alias("support"), CELLS)
+    rows = cells.select(*by, F.array(*[F.col(f"_sup{i}") for i in range(k)]).alias("support"), CELLS)
     exploded = rows.select(*by, "support", F.posexplode(CELLS).alias("pos", "n"))
     grade = F.floor(F.col("pos") / k).cast("int")
     support = F.col("support")[grade]

@@ -115,8 +115,15 @@ def graded_scores(
     k: int = 5,
     cutoff: float = 0.5,
 ) -> DataFrame:
-    """Latest valid, decoded score of each key joined to its clean grade; logits and head kept."""
-    latest = valid_logits(scored_latest(scores, models))
+    """Latest valid, decoded score of each key joined to its clean grade; logits and head kept.
+
+    Scores are hash-partitioned by the image key once: that partitioning serves
+    both the latest-score aggregate (whose key adds the model) and the join with
+    the manifest (already partitioned by the image key by its own aggregate), so
+    score rows cross the network once instead of twice. Rescored and repeated
+    rows are few, so little is lost by not combining them before the shuffle.
+    """
+    latest = valid_logits(scored_latest(scores.repartition(*IMAGE_KEY), models))
     decoded = decode_predictions(latest, k, cutoff).where(F.col("pred").isNotNull())
     return decoded.join(manifest.select(*IMAGE_KEY, "grade"), IMAGE_KEY, "inner")
 

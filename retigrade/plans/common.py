@@ -54,14 +54,22 @@ def domain_predictions(
     target: str = TARGET,
     target_split: str = TARGET_SPLIT,
 ) -> DataFrame:
-    """Predictions tagged ``domain``: the source's validation fold and the target's chosen split."""
+    """Predictions tagged ``domain``: the source's validation fold and the target's chosen split.
+
+    Both domains come from one pass over the predictions: rows of either domain
+    are kept, and a left join with the (small) validation keys tells source
+    rows of the validation fold apart.
+    """
     preds = project.predictions()
     val_keys = project.source_split(source).where(F.col("fold") == "val").select(*KEY)
-    src = preds.where(F.col("dataset") == source).join(val_keys, KEY, "left_semi").withColumn("domain", F.lit("source"))
-    tgt = preds.where((F.col("dataset") == target) & (F.col("split") == target_split)).withColumn(
-        "domain", F.lit("target")
-    )
-    return src.unionByName(tgt)
+    is_source = F.col("dataset") == source
+    is_target = (F.col("dataset") == target) & (F.col("split") == target_split)
+    if source == target:
+        src = preds.where(is_source).join(val_keys, KEY, "left_semi").withColumn("domain", F.lit("source"))
+        return src.unionByName(preds.where(is_target).withColumn("domain", F.lit("target")))
+    tagged = preds.where(is_source | is_target).join(val_keys.withColumn("_val", F.lit(True)), KEY, "left")
+    domain = F.when(is_source & F.col("_val").isNotNull(), F.lit("source")).when(is_target, F.lit("target"))
+    return tagged.withColumn("domain", domain).where(F.col("domain").isNotNull()).drop("_val")
 
 
 # --------------------------------------------------------------------------- #
