@@ -389,11 +389,14 @@ def preprocess(
     key: Sequence[str] = ("path",),
     keep: Sequence[str] = (),
     summary: bool = False,
+    pool: int | None = None,
 ) -> DataFrame:
     """Run a preset's stages in one Python pass and return ``path, <keep>, tensor`` (3 x size x size).
 
     With ``summary`` the pass also emits ``tensor_len`` and the per-channel means
     ``mean_0..2``, so a written tensor table can be checked without reading the tensors.
+    With ``pool`` the tensor is average-pooled to ``3 x pool x pool`` values and
+    returned as ``descriptor`` instead, so full tensors never leave the worker.
     """
     if preset not in PRESETS:
         raise ValueError(f"unknown preset {preset!r}; expected one of {sorted(PRESETS)}")
@@ -433,11 +436,16 @@ def preprocess(
             elif stage == "normalize":
                 break
         t = P.normalize(img)
+        if pool:
+            return {"descriptor": P.pooled(t, pool)}
         out = {"tensor": t}
         if summary:
             out.update({"tensor_len": int(t.size), **{f"mean_{c}": float(t[c].mean(dtype=np.float64)) for c in range(3)}})
         return out
 
+    if pool:
+        out = map_pixels(src, run, [StructField("descriptor", ArrayType(FloatType()))], [*passthrough, *params])
+        return out.select("path", *[c for c in passthrough if c != "path"], "descriptor")
     fields = [StructField("tensor", ArrayType(FloatType()))]
     extra = []
     if summary:
@@ -450,41 +458,5 @@ def preprocess(
 def descriptors(
     images: DataFrame, preset: str = "baseline", grid: int = 4, size: int = 224, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Evaluation-form tensors of a preset pooled to a ``3 x grid x grid`` descriptor per image.
-
-    The pooling runs in the same Python pass as the stages, so full tensors
-    never leave the worker.
-    """
-    stages = PRESETS[preset]["eval"]
-    src = pixel_source(images, keep)
-
-    def run(img, row):
-        for stage in stages:
-            if stage == "crop":
-                img = P.crop_foreground(img)
-            elif stage == "pad":
-                img = P.square_pad(img)
-            elif stage == "clahe":
-                img = P.equalize_contrast(img)
-            elif stage == "resize":
-                img = P.resize(img, size, size)
-        t = P.normalize(img)
-        cell = size // grid
-        pooled = t[:, : cell * grid, : cell * grid].reshape(3, grid, cell, grid, cell).mean(axis=(2, 4))
-        return {"descriptor": pooled.ravel().astype(np.float32)}
-
-    out = map_pixels(src, run, [StructField("descriptor", ArrayType(FloatType()))], keep)
-    return out.select("path", *[c for c in keep if c != "path"], "descriptor")
-
-
-def tensor_summary(tensors: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Length and per-channel mean of channel-major tensors, for checking a preprocessing run."""
-    n = F.size("tensor")
-    per = F.floor(n / 3)
-
-    def channel_mean(c):
-        part = F.slice("tensor", F.lit(c) * per + 1, per)
-        return F.aggregate(part, F.lit(0.0), lambda acc, x: acc + x.cast("double")) / per
-
-    return tensors.select("path", *keep, n.alias("tensor_len"), *[channel_mean(c).alias(f"mean_{c}") for c in range(3)])
-
+    """Evaluation-form tensors of a preset pooled to a ``3 x grid x grid`` descriptor per image."""
+    return preprocess(images, preset, False, size=size, keep=keep, pool=grid)

@@ -257,6 +257,14 @@ def normalize(rgb: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(t.transpose(2, 0, 1)).astype(np.float32)
 
 
+def pooled(tensor: np.ndarray, grid: int) -> np.ndarray:
+    """Average-pool a channel-major ``3 x S x S`` tensor to ``3 x grid x grid`` values (float32)."""
+    c, h, w = tensor.shape
+    ch, cw = h // grid, w // grid
+    cells = tensor[:, : ch * grid, : cw * grid].reshape(c, grid, ch, grid, cw)
+    return cells.mean(axis=(2, 4), dtype=np.float64).astype(np.float32).ravel()
+
+
 def denormalize(tensor: np.ndarray, height: int, width: int) -> np.ndarray:
     """Channel-major tensor back to pixel-major values in ``[0, 1]``."""
     t = tensor.astype(np.float64).reshape(3, height, width)

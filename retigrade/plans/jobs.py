@@ -22,6 +22,7 @@ from retigrade.operators.mixup import mixup as _mixup
 from retigrade.plans.common import KEY, SOURCE, Project
 from retigrade.plans.images import dataset_profile
 from retigrade.plans.models import training_rows
+from retigrade.plans.training import training_manifest
 from retigrade.session import new_run_dir
 from retigrade.sources.sinks import write_table
 from retigrade.sources.versioned import versions
@@ -61,61 +62,83 @@ def train_grader(
     head: str = "ordinal",
     epochs: int = 2,
     seed: int = SEED,
-    augment_preset: str | None = "cropped",
+    preset: str = "cropped",
+    grid: int = 4,
     run_dir: str | None = None,
     stop_after: int | None = None,
+    max_iter: int = 100,
+    tol: float = 1e-4,
+    l2: float = 1e-3,
 ) -> DataFrame:
-    """Train a linear grader epoch by epoch: resample, augment, fit, validate, checkpoint.
-
-    Each epoch draws a class-balanced sample of the training fold, writes that
-    epoch's augmented input tensors (``augment_preset``), fits the head on the
-    drawn rows' features, and evaluates it on the validation fold. The head and
-    the epoch's history rows are written under ``run_dir`` before the next
-    epoch starts, so a stopped run resumes from its history. The best epoch
-    (lowest validation loss for ordinal heads, highest validation accuracy for
-    softmax heads) is copied to ``run_dir/best``. Returns the history with the
-    improvement and best-epoch flags.
+    """Train a grader on augmented images epoch by epoch: resample, augment, fit, validate, checkpoint.
+
+    The grader is a linear head over pooled image descriptors (the preset's
+    tensor average-pooled to ``3 x grid x grid`` values). Each epoch draws a
+    class-balanced sample of the training fold, augments every drawn image with
+    the preset's training stages (random parameters keyed by seed, epoch and
+    draw), pools it in the same pass, and fits the head on the drawn rows; the
+    validation fold is pooled once in evaluation form. The head and the epoch's
+    history rows are written under ``run_dir`` before the next epoch starts, so
+    a stopped run resumes from its history. The best epoch (lowest validation
+    loss for ordinal heads, highest validation accuracy for softmax heads) is
+    copied to ``run_dir/best``. Each epoch's fit stops at MLlib's usual tolerance
+    (``max_iter``, ``tol``) with feature standardisation on and an L2 penalty
+    ``l2`` strong enough to keep resampled (duplicated) draws from being
+    separable; the epochs, not one fit, carry the training. Returns
+    the history with improvement and best flags.
     """
     if head not in ("ordinal", "softmax"):
         raise ValueError("head must be 'ordinal' or 'softmax'")
+    from retigrade.sources.versioned import write_version
+
     project = Project(spark, root)
     run_dir = run_dir or new_run_dir(spark, f"train_{head}_model")
     run_id = run_dir.rstrip("/").rsplit("/", 1)[-1]
-    model_name = f"feat32_{'ord' if head == 'ordinal' else 'sm'}_{run_id}"
-    if not versions(spark, f"{run_dir}/data"):
-        from retigrade.sources.versioned import write_version
-
-        write_version(training_rows(project), f"{run_dir}/data", 0)
-    data = spark.read.parquet(f"{run_dir}/data/v=0")
-    train, val = data.where(F.col("fold") == "train"), data.where(F.col("fold") == "val")
+    model_name = f"desc{3 * grid * grid}_{'ord' if head == 'ordinal' else 'sm'}_{preset}_{run_id}"
+    if not versions(spark, f"{run_dir}/manifest"):
+        write_version(training_manifest(project.source_split()), f"{run_dir}/manifest", 0)
+    manifest = spark.read.parquet(f"{run_dir}/manifest/v=0")
+    images = _labelled_images(project).join(manifest.select(*KEY), KEY, "left_semi")
+    train = manifest.where(F.col("fold") == "train")
+    if not versions(spark, f"{run_dir}/val_descriptors"):
+        val_imgs = images.join(manifest.where(F.col("fold") == "val").select(*KEY), KEY, "left_semi")
+        write_version(I.descriptors(val_imgs, preset, grid, keep=KEY), f"{run_dir}/val_descriptors", 0)
+    val = (
+        spark.read.parquet(f"{run_dir}/val_descriptors/v=0")
+        .join(manifest.select(*KEY, "grade", "thresholds"), KEY, "inner")
+        .withColumnRenamed("descriptor", "features")
+    )
     pw = [r["pos_weight"] for r in S.threshold_weights(train).orderBy("threshold").collect()]
     start = 0
     if versions(spark, f"{run_dir}/history_marks"):
         state = H.resume_state(spark.read.parquet(f"{run_dir}/history")).first()
         start = state["next_epoch"] if state else 0
-    images = _labelled_images(project) if augment_preset else None
     for epoch in range(start, epochs):
         draws = _epoch_draws(train.select(*KEY, "grade"), epoch, seed)
-        if images is not None:
-            drawn = images.join(draws.select(*KEY, "epoch", "draw_id", "batch_id"), KEY, "inner")
-            tensors = I.preprocess(drawn, augment_preset, True, seed, epoch, key=("draw_id",), keep=["epoch", "batch_id", *KEY])
-            write_table(tensors, f"{run_dir}/epochs/epoch={epoch}/tensors")
-        rows = draws.join(train.select(*KEY, "features", "thresholds"), KEY, "inner").withColumn("sample_weight", F.lit(1.0))
+        drawn = images.join(draws.select(*KEY, "epoch", "draw_id", "batch_id"), KEY, "inner")
+        augmented = I.preprocess(drawn, preset, True, seed, epoch, key=("draw_id",), keep=["epoch", "batch_id", *KEY], pool=grid)
+        write_table(augmented, f"{run_dir}/epochs/epoch={epoch}/descriptors")
+        rows = (
+            spark.read.parquet(f"{run_dir}/epochs/epoch={epoch}/descriptors")
+            .join(train.select(*KEY, "grade", "thresholds"), KEY, "inner")
+            .withColumnRenamed("descriptor", "features")
+            .withColumn("sample_weight", F.lit(1.0))
+        )
         if head == "ordinal":
-            heads, _, _ = HD.fit_ordinal_head(rows, pw)
+            heads, _, _ = HD.fit_ordinal_head(rows, pw, l2=l2, max_iter=max_iter, tol=tol, standardize=True)
             logits = _head_logits(heads)
             loss = ordinal_bce(logits, F.col("thresholds"), pw)
             pred = ordinal_count(logits, K - 1)
         else:
-            heads, _, _ = HD.fit_softmax_head(rows, K)
+            heads, _, _ = HD.fit_softmax_head(rows, K, l2=l2, max_iter=max_iter, tol=tol, standardize=True)
             logits = _head_logits(heads)
             m = F.array_max(logits)
             lse = m + F.log(sum(F.exp(logits[j] - m) for j in range(len(heads))))
             loss = lse - F.element_at(logits, F.col("grade") + 1)
             pred = argmax_first(logits)
         write_table(HD.heads_frame(spark, heads, "output"), f"{run_dir}/checkpoints/epoch={epoch}")
-        phases = rows.withColumn("phase", F.lit("train")).unionByName(
-            val.select(*KEY, "grade", "features", "thresholds").withColumn("phase", F.lit("val")), allowMissingColumns=True
+        phases = rows.select("grade", "features", "thresholds", F.lit("train").alias("phase")).unionByName(
+            val.select("grade", "features", "thresholds", F.lit("val").alias("phase"))
         )
         hist = phases.groupBy("phase").agg(
             F.count(F.lit(1)).alias("n_samples"),
@@ -133,8 +156,6 @@ def train_grader(
             "loss",
         )
         hist.write.mode("overwrite").parquet(f"{run_dir}/history/epoch_part={epoch}")
-        from retigrade.sources.versioned import write_version
-
         write_version(spark.createDataFrame([(epoch,)], "epoch int"), f"{run_dir}/history_marks", epoch)
         if stop_after is not None and epoch + 1 >= stop_after:
             break
@@ -151,15 +172,15 @@ def train_grader(
 
 
 def train_ordinal_model(spark: SparkSession, root: str) -> DataFrame:
-    """Ordinal grader trained for two epochs, stopped after the first and resumed from its checkpoint."""
+    """Ordinal grader trained on augmented images for two epochs, stopped after the first and resumed."""
     run_dir = new_run_dir(spark, "train_ordinal_model")
-    train_grader(spark, root, "ordinal", epochs=2, augment_preset="cropped", run_dir=run_dir, stop_after=1)
-    return train_grader(spark, root, "ordinal", epochs=2, augment_preset="cropped", run_dir=run_dir)
+    train_grader(spark, root, "ordinal", epochs=2, preset="cropped", run_dir=run_dir, stop_after=1)
+    return train_grader(spark, root, "ordinal", epochs=2, preset="cropped", run_dir=run_dir)
 
 
 def train_softmax_model(spark: SparkSession, root: str) -> DataFrame:
-    """Five-class grader trained for two epochs on contrast-equalised inputs; the most accurate epoch is kept."""
-    return train_grader(spark, root, "softmax", epochs=2, augment_preset="clahe")
+    """Five-class grader trained on contrast-equalised, augmented images; the most accurate epoch is kept."""
+    return train_grader(spark, root, "softmax", epochs=2, preset="clahe")
 
 
 # --------------------------------------------------------------------------- #
@@ -180,8 +201,7 @@ def mixup(spark: SparkSession, root: str, epoch: int = 0, seed: int = SEED, pres
     tensors = I.preprocess(drawn, preset, True, seed, epoch, key=("draw_id",), keep=["epoch", "batch_id", "grade"])
     tensors = tensors.withColumn("thresholds", threshold_labels("grade", K))
     mixed = _mixup(tensors, seed)
-    mean = F.aggregate("tensor", F.lit(0.0), lambda acc, x: acc + x.cast("double")) / F.size("tensor")
-    return mixed.select("epoch", "batch_id", "draw_id", "mixed", "lam", "partner", "labels", mean.alias("tensor_mean"))
+    return mixed.select("epoch", "batch_id", "draw_id", "mixed", "lam", "partner", "labels", "tensor_mean")
 
 
 # --------------------------------------------------------------------------- #
