@@ -11,9 +11,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StructField
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StructField, StructType
 
 from retigrade.operators import pixels as P
 from retigrade.operators.common import spread
@@ -54,8 +56,6 @@ def resize_heatmaps(heatmaps: DataFrame, size: int = 224, grid: int = 7, key: Se
     schema_keep = list(key)
 
     def run(batches):
-        import pyarrow as pa
-
         for batch in batches:
             cols = batch.to_pydict()
             out = {c: cols[c] for c in schema_keep}
@@ -66,9 +66,6 @@ def resize_heatmaps(heatmaps: DataFrame, size: int = 224, grid: int = 7, key: Se
             out["heatmap"] = maps
             yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
 
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import StructType
-
     src = spread(heatmaps.select(*key, "raw"), key[-1])
     schema = StructType([f for f in src.schema.fields if f.name in schema_keep] + fields)
     arrow_schema = to_arrow_schema(schema)

@@ -25,7 +25,7 @@ from retigrade.plans.models import training_rows
 from retigrade.plans.training import training_manifest
 from retigrade.session import new_run_dir
 from retigrade.sources.sinks import write_table
-from retigrade.sources.versioned import versions
+from retigrade.sources.versioned import versions, write_version
 
 SEED = 78
 K = 5
@@ -37,7 +37,7 @@ K = 5
 
 
 def _head_logits(heads: list[tuple[int, list[float], float]]) -> F.Column:
-    return F.array(*[HD._dot(F.col("features"), w) + F.lit(float(b)) for _, w, b in heads])
+    return F.array(*[HD.linear_logit(F.col("features"), w) + F.lit(float(b)) for _, w, b in heads])
 
 
 def _labelled_images(project: Project) -> DataFrame:
@@ -89,8 +89,6 @@ def train_grader(
     """
     if head not in ("ordinal", "softmax"):
         raise ValueError("head must be 'ordinal' or 'softmax'")
-    from retigrade.sources.versioned import write_version
-
     project = Project(spark, root)
     run_dir = run_dir or new_run_dir(spark, f"train_{head}_model")
     run_id = run_dir.rstrip("/").rsplit("/", 1)[-1]
