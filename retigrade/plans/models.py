@@ -155,3 +155,33 @@ counts AS (SELECT model, dataset, split, id_code, CAST(count(*) AS INTEGER) AS n
 SELECT g.model, g.dataset, g.split, g.id_code, c.n_channels, g.raw,
        list_transform(g.raw, lambda x: (x - g.lo) / (g.hi - g.lo + 1e-8)) AS heatmap
 FROM grids g JOIN counts c USING (model, dataset, split, id_code)"""
+
+SCORE_LINEAR_HEAD_SQL = """
+WITH feats AS (
+  SELECT dataset, split, id_code, features FROM (
+    SELECT *, row_number() OVER (PARTITION BY dataset, split, id_code ORDER BY extracted_at DESC, feature_id DESC) AS rn
+    FROM image_features) t
+  WHERE rn = 1 AND features IS NOT NULL AND len(features) = 32
+    AND len(list_filter(features, lambda x: x IS NULL OR isnan(x))) = 0
+),
+hw AS (SELECT DISTINCT ON (model, output) * FROM head_weights ORDER BY model, output),
+heads AS (SELECT hw.*, m.head, m.n_outputs FROM hw JOIN models m USING (model)),
+valid AS (
+  SELECT model FROM heads GROUP BY model
+  HAVING count(*) = max(n_outputs) AND min(output) = 0 AND max(output) = max(n_outputs) - 1
+     AND bool_and(weights IS NOT NULL AND len(weights) = 32 AND bias IS NOT NULL
+                  AND len(list_filter(weights, lambda x: x IS NULL)) = 0)
+),
+logits AS (
+  SELECT h.model, h.head, f.dataset, f.split, f.id_code, h.output,
+         h.bias + list_sum(list_transform(list_zip(h.weights, f.features), lambda p: p[1] * CAST(p[2] AS DOUBLE))) AS z
+  FROM heads h JOIN valid USING (model) CROSS JOIN feats f
+),
+scored AS (
+  SELECT model, max(head) AS head, dataset, split, id_code, list(z ORDER BY output) AS logits
+  FROM logits GROUP BY model, dataset, split, id_code
+)
+SELECT model, dataset, split, id_code, logits,
+       CAST(CASE WHEN head = 'ordinal' THEN len(list_filter(logits, lambda x: x > 0))
+                 ELSE list_position(logits, list_max(logits)) - 1 END AS INTEGER) AS pred
+FROM scored"""

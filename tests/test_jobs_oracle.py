@@ -29,6 +29,7 @@ CASES = [
     ("stream_score_monitor", ST.stream_score_monitor, ST.STREAM_SCORE_MONITOR_SQL, ["model", "dataset"]),
     ("latest_scores_merge", ST.latest_scores_merge, ST.LATEST_SCORES_MERGE_SQL, [*BY, "id_code"]),
     ("cam_heatmaps", MD.cam_heatmaps, MD.CAM_HEATMAPS_SQL, [*BY, "id_code"]),
+    ("score_linear_head", MD.score_linear_head, MD.SCORE_LINEAR_HEAD_SQL, ["model", *KEY]),
 ]
 
 
