@@ -19,7 +19,8 @@ LABEL_SCHEMA = "label_id bigint, dataset string, split string, image_name string
 
 
 def test_clean_manifest_and_quarantine_account_for_every_row(spark):
-    nbsp = " "
+    nbsp = "\u00a0"
+    # Label rows made up for the test: padded ids, repeats, a conflict and bad grades.
     rows = [
         (1, "a", "train", f" id1{nbsp}", " 3", None, "f", 2),
         (2, "a", "train", "id1\t", "3 ", None, "f", 3),  # repeat with the same grade
