@@ -114,12 +114,14 @@ def unresolved(resolved: DataFrame) -> DataFrame:
 
 
 def require_resolved(resolved: DataFrame) -> DataFrame:
-    """Strict mode: fail the job when any manifest row has no file."""
-    check = F.when(
-        F.col("path").isNull(),
-        F.raise_error(F.concat(F.lit("no image file for "), F.concat_ws("/", *[F.col(c) for c in KEY]))),
-    )
-    return resolved.withColumn("_check", check).drop("_check")
+    """Strict mode: fail the job when any manifest row has no file.
+
+    The check is a filter that keeps every row and raises on a missing path; as
+    a filter it is always evaluated (an unused column would be pruned away).
+    """
+    message = F.concat(F.lit("no image file for "), F.concat_ws("/", *[F.col(c) for c in KEY]))
+    guard = F.when(F.col("path").isNull(), F.raise_error(message).cast("boolean")).otherwise(F.lit(True))
+    return resolved.where(guard)
 
 
 def attach_images(resolved: DataFrame, rgb_images: DataFrame) -> DataFrame:

@@ -163,3 +163,34 @@ def test_epoch_metrics_restart_supersedes(spark):
     assert (r["n_batches"], r["n_samples"]) == (3, 72)
     assert r["accuracy"] == approx(34 / 72) and r["loss"] == approx((0.5 * 32 + 2.0 * 32) / 64)
     assert H.epoch_metrics(log, "batch").first()["loss"] == approx(1.25)
+
+
+def test_resolve_priority_case_and_strict_mode(spark):
+    from pyspark.errors import PySparkException
+
+    from retigrade.operators import files as FL
+
+    # File listing made up for the test: both extensions, a bare name, an upper-case extension.
+    files = spark.createDataFrame(
+        [
+            ("/r/a.png", "d", "s", "a.png"),
+            ("/r/a.jpg", "d", "s", "a.jpg"),
+            ("/r/b.jpg", "d", "s", "b.jpg"),
+            ("/r/c", "d", "s", "c"),
+            ("/r/e.PNG", "d", "s", "e.PNG"),
+            ("/r/x.png", "other", "s", "x.png"),
+        ],
+        "path string, dataset string, split string, file_name string",
+    )
+    manifest = spark.createDataFrame(
+        [("d", "s", i, 1) for i in ("a", "b", "c", "e", "x")], "dataset string, split string, id_code string, grade int"
+    )
+    got = {r["id_code"]: r["path"] for r in FL.resolve_image_files(manifest, files).collect()}
+    assert got == {"a": "/r/a.png", "b": "/r/b.jpg", "c": "/r/c", "e": None, "x": None}
+    kept = {r["id_code"] for r in FL.filter_existing(manifest, files, ".png").collect()}
+    assert kept == {"a"}
+    miss = FL.missing_images(manifest, files, ".png").first()
+    assert miss["n_missing"] == 4 and miss["first_missing"] == ["b", "c", "e", "x"]
+    with pytest.raises(PySparkException):
+        FL.require_resolved(FL.resolve_image_files(manifest, files)).collect()
+    FL.require_resolved(FL.resolve_image_files(manifest.where("id_code = 'a'"), files)).collect()
