@@ -41,8 +41,6 @@ from retigrade.operators.common import spread
 # Orders in which colour jitter applies brightness (0), contrast (1) and saturation (2).
 JITTER_ORDERS = ((0, 1, 2), (0, 2, 1), (1, 0, 2), (1, 2, 0), (2, 0, 1), (2, 1, 0))
 
-_SRC = ["_h", "_w", "_c", "_data", "_bgr"]
-
 
 def pixel_source(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Valid images as ``path, <keep>, _h, _w, _c, _data, _bgr`` from a raw or an RGB image table."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -168,21 +170,16 @@ def evaluate_domains(
     project = Project(spark, root)
     out_dir = out_dir or new_run_dir(spark, "evaluate_domains")
     target_manifest = project.manifest().where((F.col("dataset") == target) & (F.col("split") == target_split))
-    write_table(unresolved(resolve_image_files(target_manifest, project.table("image_files"))), f"{out_dir}/target_missing_files")
-    per = _retention(_domain_metrics(_domain_cells(project, source, target, target_split)))
-    result = per.select(
-        "model",
-        "domain",
-        "n_rows",
-        "accuracy",
-        "macro_precision",
-        "macro_recall",
-        "macro_f1",
-        "qwk",
-        "within_one_pct",
-        _retention_pct(F.col("_src"), F.col("_tgt")).alias("qwk_retention_pct"),
-    )
-    write_table(result, f"{out_dir}/metrics")
+    missing = unresolved(resolve_image_files(target_manifest, project.table("image_files")))
+    result = evaluate_domains_frame(spark, root, source, target, target_split)
+    # The two outputs are independent: they are written as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        done = [
+            pool.submit(write_table, missing, f"{out_dir}/target_missing_files"),
+            pool.submit(write_table, result, f"{out_dir}/metrics"),
+        ]
+        for job in done:
+            job.result()
     return spark.read.parquet(f"{out_dir}/metrics")
 
 
