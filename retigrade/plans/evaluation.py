@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from retigrade.operators.files import resolve_image_files, unresolved
 from retigrade.operators.sampling import pick_examples as _pick
 from retigrade.operators.scores import invalid_logits, prediction_errors as _prediction_errors, scored_latest
 from retigrade.plans.common import PREDICTIONS_SQL, SOURCE, SPLIT_SQL, TARGET, TARGET_SPLIT, Project, domain_predictions
-from retigrade.sources.sinks import write_csv_report, write_table
+from retigrade.sources.sinks import write_all, write_csv_report, write_table
 from retigrade.session import new_run_dir
 
 K = 5
@@ -35,8 +33,10 @@ def build_predictions(spark: SparkSession, root: str, out_dir: str | None = None
     out_dir = out_dir or new_run_dir(spark, "build_predictions")
     latest = scored_latest(project.table("model_scores"), project.table("models"))
     rejected = invalid_logits(latest).groupBy("model").agg(F.count(F.lit(1)).alias("n_invalid"))
-    write_table(rejected, f"{out_dir}/invalid_logits")
-    write_table(project.predictions(), f"{out_dir}/predictions", partition_by=["model", "dataset"])
+    write_all(
+        (write_table, rejected, f"{out_dir}/invalid_logits"),
+        (write_table, project.predictions(), f"{out_dir}/predictions", ["model", "dataset"]),
+    )
     return spark.read.parquet(f"{out_dir}/predictions").select(
         "model", "dataset", "split", "id_code", "grade", "pred", "confidence", "correct"
     )
@@ -173,13 +173,7 @@ def evaluate_domains(
     missing = unresolved(resolve_image_files(target_manifest, project.table("image_files")))
     result = evaluate_domains_frame(spark, root, source, target, target_split)
     # The two outputs are independent: they are written as concurrent Spark jobs.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        done = [
-            pool.submit(write_table, missing, f"{out_dir}/target_missing_files"),
-            pool.submit(write_table, result, f"{out_dir}/metrics"),
-        ]
-        for job in done:
-            job.result()
+    write_all((write_table, missing, f"{out_dir}/target_missing_files"), (write_table, result, f"{out_dir}/metrics"))
     return spark.read.parquet(f"{out_dir}/metrics")
 
 
@@ -287,13 +281,15 @@ def cross_domain_report(
         F.coalesce("target_sens", F.lit(0.0)).alias("target_sens"),
         F.coalesce("target_prec", F.lit(0.0)).alias("target_prec"),
     )
-    write_csv_report(table.orderBy("grade"), f"{out_dir}/comparison_csv")
     qwk = cells.select("domain", grid.qwk().alias("qwk")).groupBy().agg(
         F.max(F.when(F.col("domain") == "source", F.col("qwk"))).alias("source_qwk"),
         F.max(F.when(F.col("domain") == "target", F.col("qwk"))).alias("target_qwk"),
     )
     qwk = qwk.withColumn("retention_pct", _retention_pct(F.col("source_qwk"), F.col("target_qwk")))
-    write_csv_report(qwk, f"{out_dir}/overall_qwk_csv")
+    write_all(
+        (write_csv_report, table.orderBy("grade"), f"{out_dir}/comparison_csv"),
+        (write_csv_report, qwk, f"{out_dir}/overall_qwk_csv"),
+    )
     return table
 
 

@@ -10,7 +10,7 @@ from retigrade.operators.files import attach_images as _attach, resolve_image_fi
 from retigrade.operators.metrics import density_histogram as _density
 from retigrade.plans.common import KEY, SOURCE, Project
 from retigrade.session import new_run_dir
-from retigrade.sources.sinks import write_table
+from retigrade.sources.sinks import write_all, write_table
 
 SEED = 78
 
@@ -30,8 +30,10 @@ def ingest_fundus_images(spark: SparkSession, root: str, out_dir: str | None = N
     project = Project(spark, root)
     out_dir = out_dir or new_run_dir(spark, "ingest_fundus_images")
     raw = _raw(project)
-    write_table(I.invalid_images(raw), f"{out_dir}/undecodable")
-    write_table(I.rgb_images(raw), f"{out_dir}/rgb_images")
+    write_all(
+        (write_table, I.invalid_images(raw), f"{out_dir}/undecodable"),
+        (write_table, I.rgb_images(raw), f"{out_dir}/rgb_images"),
+    )
     return spark.read.parquet(f"{out_dir}/rgb_images").select("path", "height", "width", "rgb")
 
 

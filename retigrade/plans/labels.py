@@ -10,7 +10,7 @@ from retigrade.operators import manifest as MF
 from retigrade.operators.sampling import sample_rows as _sample_rows, take_rows as _take_rows
 from retigrade.plans.common import KEY, MANIFEST_SQL, TARGET, TARGET_SPLIT, Project
 from retigrade.session import new_run_dir
-from retigrade.sources.sinks import write_table
+from retigrade.sources.sinks import write_all, write_table
 
 
 def clean_manifest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -22,8 +22,10 @@ def clean_manifest(spark: SparkSession, root: str, out_dir: str | None = None) -
     project = Project(spark, root)
     out_dir = out_dir or new_run_dir(spark, "clean_manifest")
     labels = project.table("grade_labels")
-    write_table(MF.label_quarantine(labels), f"{out_dir}/quarantine")
-    write_table(MF.clean_manifest(labels), f"{out_dir}/manifest", partition_by=["dataset", "split"])
+    write_all(
+        (write_table, MF.label_quarantine(labels), f"{out_dir}/quarantine"),
+        (write_table, MF.clean_manifest(labels), f"{out_dir}/manifest", ["dataset", "split"]),
+    )
     return spark.read.parquet(f"{out_dir}/manifest").select(*KEY, "grade")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 
@@ -23,3 +24,14 @@ def write_csv_report(df: DataFrame, path: str) -> str:
     """
     df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
     return path
+
+
+def write_all(*writes: tuple) -> list[str]:
+    """Run independent writes as concurrent Spark jobs.
+
+    Each item is ``(writer, df, path, *args)`` with ``writer`` one of the functions
+    above; the outputs must not depend on each other.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
+        jobs = [pool.submit(w[0], *w[1:]) for w in writes]
+        return [j.result() for j in jobs]
