@@ -238,3 +238,13 @@ SELECT f.dataset, f.split, count(*) AS n_files, count_if(img.valid) AS n_decoded
        count_if(img.path IS NOT NULL AND NOT img.valid) AS n_invalid,
        count_if(img.valid AND img.c = 1) AS n_grey, count_if(img.valid AND img.c = 4) AS n_alpha
 FROM image_files f LEFT JOIN img ON img.path = f.path GROUP BY ALL"""
+
+SAMPLE_ROWS_SQL = (
+    "WITH "
+    + MANIFEST_SQL
+    + """
+SELECT dataset, split, id_code, grade FROM manifest
+WHERE dataset = 'clinic_b' AND split = 'test'
+ORDER BY CAST(('0x' || substr(md5('78:sample:' || id_code), 1, 13)) AS BIGINT), id_code
+LIMIT 3"""
+)

@@ -216,3 +216,60 @@ SELECT r.run_id, r.model, CAST(coalesce(r.e + 1, 0) AS INTEGER) AS next_epoch,
 FROM runs r LEFT JOIN hist h USING (run_id) LEFT JOIN best b USING (run_id)
 LEFT JOIN per_epoch l ON l.run_id = r.run_id AND l.epoch = r.e"""
 )
+
+# Keyed uniform draw u = (h + 0.5) / 2^52 of the text '<seed>:<tag>:<key>' (see retigrade.functions.hashing).
+_U = "((CAST(('0x' || substr(md5({text}), 1, 13)) AS BIGINT) + 0.5) / 4503599627370496.0)"
+_H = "CAST(('0x' || substr(md5({text}), 1, 13)) AS BIGINT)"
+
+_DRAWS_SQL = (
+    SPLIT_SQL
+    + """,
+train_rows AS (SELECT * FROM source_split WHERE fold = 'train'),
+classes AS (
+  SELECT grade, count(*) AS n_c, row_number() OVER (ORDER BY grade) - 1 AS idx, count(*) OVER () AS g
+  FROM train_rows GROUP BY grade
+),
+ranked_rows AS (
+  SELECT t.*, row_number() OVER (PARTITION BY grade ORDER BY """
+    + _H.format(text="'78:order:' || id_code")
+    + """, id_code) - 1 AS rk
+  FROM train_rows t
+),
+draw_ids AS (SELECT range AS draw_id FROM range(0, (SELECT count(*) FROM train_rows))),
+draw_u AS (
+  SELECT draw_id, """
+    + _U.format(text="'78:class:0:' || CAST(draw_id AS VARCHAR)")
+    + """ AS u1, """
+    + _U.format(text="'78:row:0:' || CAST(draw_id AS VARCHAR)")
+    + """ AS u2
+  FROM draw_ids
+),
+picked AS (
+  SELECT d.draw_id, c.grade, CAST(floor(d.u2 * c.n_c) AS BIGINT) AS rk
+  FROM draw_u d JOIN classes c ON c.idx = CAST(floor(d.u1 * c.g) AS BIGINT)
+),
+draws AS (
+  SELECT 0 AS epoch, p.draw_id, r.dataset, r.split, r.id_code, r.grade
+  FROM picked p JOIN ranked_rows r ON r.grade = p.grade AND r.rk = p.rk
+)"""
+)
+
+BALANCED_RESAMPLE_SQL = (
+    "WITH " + _DRAWS_SQL + "\nSELECT CAST(epoch AS INTEGER) AS epoch, draw_id, dataset, split, id_code, grade FROM draws"
+)
+
+ASSIGN_BATCHES_SQL = (
+    "WITH "
+    + _DRAWS_SQL
+    + "\nSELECT CAST(epoch AS INTEGER) AS epoch, draw_id, draw_id // 32 AS batch_id, id_code, grade FROM draws"
+)
+
+BATCH_BALANCE_SQL = (
+    "WITH "
+    + _DRAWS_SQL
+    + """,
+per AS (SELECT epoch, draw_id // 32 AS batch_id, grade, count(*) AS n FROM draws GROUP BY ALL)
+SELECT CAST(epoch AS INTEGER) AS epoch, batch_id, grade, n,
+       CAST(count(*) OVER (PARTITION BY epoch, batch_id) AS INTEGER) AS n_grades
+FROM per"""
+)

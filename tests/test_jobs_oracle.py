@@ -22,6 +22,9 @@ CASES = [
     ("sample_weights", TR.sample_weights, TR.SAMPLE_WEIGHTS_SQL, KEY),
     ("threshold_weights", TR.threshold_weights, TR.THRESHOLD_WEIGHTS_SQL, ["threshold"]),
     ("prepare_training_set", TR.prepare_training_set, TR.PREPARE_TRAINING_SET_SQL, KEY),
+    ("balanced_resample", TR.balanced_resample, TR.BALANCED_RESAMPLE_SQL, ["epoch", "draw_id"]),
+    ("assign_batches", TR.assign_batches, TR.ASSIGN_BATCHES_SQL, ["epoch", "draw_id"]),
+    ("batch_balance", TR.batch_balance, TR.BATCH_BALANCE_SQL, ["epoch", "batch_id", "grade"]),
     ("epoch_metrics", TR.epoch_metrics, TR.EPOCH_METRICS_SQL, ["run_id", "epoch", "phase"]),
     ("best_epochs", TR.best_epochs, TR.BEST_EPOCHS_SQL, ["run_id", "epoch"]),
     ("resume_training_state", TR.resume_training_state, TR.RESUME_TRAINING_STATE_SQL, ["run_id"]),

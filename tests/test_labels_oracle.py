@@ -16,6 +16,7 @@ CASES = [
     ("class_counts", L.class_counts, L.CLASS_COUNTS_SQL, ["dataset", "split", "grade"]),
     ("dataset_sizes", L.dataset_sizes, L.DATASET_SIZES_SQL, ["dataset", "split"]),
     ("take_rows", L.take_rows, L.TAKE_ROWS_SQL, ["dataset", "position"]),
+    ("sample_rows", L.sample_rows, L.SAMPLE_ROWS_SQL, KEY),
     ("list_image_files", L.list_image_files, L.LIST_IMAGE_FILES_SQL, ["path"]),
     ("filter_existing_images", L.filter_existing_images, L.FILTER_EXISTING_IMAGES_SQL, KEY),
     ("missing_images", L.missing_images, L.MISSING_IMAGES_SQL, ["dataset", "split"]),
