@@ -56,3 +56,33 @@ def test_latest_score_merge_is_order_free_and_idempotent(spark, sf001):
         merged = SS.merge_latest_scores(spark, target, part)
     want = latest_scores(scores).select(*SS.LATEST_COLUMNS)
     assert sorted(merged.collect()) == sorted(want.collect())
+
+
+def test_score_monitor_counts_latest_scores_when_old_rows_arrive_late(spark, sf001):
+    from retigrade.operators.manifest import clean_manifest
+    from retigrade.operators.scores import build_predictions
+
+    scores = spark.read.parquet(os.path.join(sf001, "model_scores.parquet"))
+    models = spark.read.parquet(os.path.join(sf001, "models.parquet"))
+    manifest = clean_manifest(spark.read.parquet(os.path.join(sf001, "grade_labels.parquet")))
+    cut = scores.selectExpr("percentile_approx(unix_micros(scored_at), 0.5) AS m").first()["m"]
+    newer = scores.where(F.unix_micros("scored_at") > cut)
+    older = scores.where(F.unix_micros("scored_at") <= cut)
+    inbox = tempfile.mkdtemp(prefix="retigrade-scores-in-")
+    out = tempfile.mkdtemp(prefix="retigrade-scores-out-")
+    ckpt = os.path.join(out, "_checkpoints")
+    newer.write.parquet(os.path.join(inbox, "a-newer"))
+    q = SS.start_score_monitor(spark, os.path.join(inbox, "*"), scores.schema, models, manifest, out, ckpt)
+    q.awaitTermination()
+    older.write.parquet(os.path.join(inbox, "b-older"))
+    older.write.parquet(os.path.join(inbox, "c-older-again"))  # the late rows arrive twice
+    q = SS.start_score_monitor(spark, os.path.join(inbox, "*"), scores.schema, models, manifest, out, ckpt)
+    q.awaitTermination()
+    got = sorted(SS.current_monitor(spark, out).select("model", "dataset", "n_rows", "n_correct").collect())
+    preds = build_predictions(scores, models, manifest)
+    want = sorted(
+        preds.groupBy("model", "dataset")
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if("correct").alias("n_correct"))
+        .collect()
+    )
+    assert got == want
