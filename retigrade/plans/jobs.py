@@ -24,7 +24,7 @@ from retigrade.plans.images import dataset_profile
 from retigrade.plans.models import training_rows
 from retigrade.plans.training import training_manifest
 from retigrade.session import new_run_dir
-from retigrade.sources.sinks import write_table
+from retigrade.sources.sinks import write_all, write_table
 from retigrade.sources.versioned import versions, write_version
 
 SEED = 78
@@ -306,11 +306,13 @@ def domain_shift_study(spark: SparkSession, root: str, source: str = SOURCE, out
     write_table(preds.drop("logits"), f"{out_dir}/predictions", partition_by=["model", "dataset"])
     preds = spark.read.parquet(f"{out_dir}/predictions")
     by = ["model", "dataset", "split"]
-    write_table(dataset_profile(spark, root, source), f"{out_dir}/image_profile")
-    write_table(M.confidence_bands(preds, by), f"{out_dir}/confidence_bands")
-    write_table(M.class_confidence(preds, by, K), f"{out_dir}/class_confidence")
-    write_table(M.error_distribution(preds, by, K), f"{out_dir}/error_distribution")
-    write_table(M.confusion_normalized(preds, by, K), f"{out_dir}/confusion_normalized")
+    write_all(
+        (write_table, dataset_profile(spark, root, source), f"{out_dir}/image_profile"),
+        (write_table, M.confidence_bands(preds, by), f"{out_dir}/confidence_bands"),
+        (write_table, M.class_confidence(preds, by, K), f"{out_dir}/class_confidence"),
+        (write_table, M.error_distribution(preds, by, K), f"{out_dir}/error_distribution"),
+        (write_table, M.confusion_normalized(preds, by, K), f"{out_dir}/confusion_normalized"),
+    )
     cells = M.prepared_cells(preds, by, K)
     grid = M.Grid(K)
     n = grid.total()

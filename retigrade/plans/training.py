@@ -11,7 +11,7 @@ from retigrade.operators import sampling as S
 from retigrade.operators.manifest import class_counts, label_quarantine
 from retigrade.plans.common import KEY, SOURCE, SPLIT_SQL, Project
 from retigrade.session import new_run_dir
-from retigrade.sources.sinks import write_table
+from retigrade.sources.sinks import write_all, write_table
 
 SEED = 78
 
@@ -56,16 +56,20 @@ def prepare_training_set(spark: SparkSession, root: str, source: str = SOURCE, o
     project = Project(spark, root)
     out_dir = out_dir or new_run_dir(spark, "prepare_training_set")
     labels = project.table("grade_labels").where(F.col("dataset") == source)
-    write_table(label_quarantine(labels), f"{out_dir}/quarantine")
     manifest = project.manifest().where(F.col("dataset") == source)
     with_files = project.source_with_files(source)
-    write_table(manifest.join(with_files.select(*KEY), KEY, "left_anti"), f"{out_dir}/dropped_without_file")
     split = S.stratified_split(with_files, seed=SEED)
-    write_table(training_manifest(split), f"{out_dir}/training_manifest")
+    write_all(
+        (write_table, label_quarantine(labels), f"{out_dir}/quarantine"),
+        (write_table, manifest.join(with_files.select(*KEY), KEY, "left_anti"), f"{out_dir}/dropped_without_file"),
+        (write_table, training_manifest(split), f"{out_dir}/training_manifest"),
+    )
     written = spark.read.parquet(f"{out_dir}/training_manifest")
-    write_table(class_counts(written, ["fold"]), f"{out_dir}/fold_class_counts")
     train = written.where(F.col("fold") == "train")
-    write_table(S.threshold_weights(train), f"{out_dir}/threshold_weights")
+    write_all(
+        (write_table, class_counts(written, ["fold"]), f"{out_dir}/fold_class_counts"),
+        (write_table, S.threshold_weights(train), f"{out_dir}/threshold_weights"),
+    )
     return written
 
 
