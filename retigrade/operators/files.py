@@ -29,6 +29,19 @@ def list_image_files(files: DataFrame, ext: str = ".png") -> DataFrame:
     )
 
 
+def image_paths(
+    manifest: DataFrame, root: str | F.Column, ext: str = ".png", folder_col: str | None = None, out_col: str = "path"
+) -> DataFrame:
+    """Add the conventional file path ``root[/<folder_col>]/<id_code><ext>`` of each manifest row.
+
+    For folders addressed by convention rather than listed; ``folder_col`` names a
+    column (for example a split's folder) placed between the root and the file name.
+    """
+    base = root if isinstance(root, F.Column) else F.lit(root.rstrip("/"))
+    parts = [base] + ([F.col(folder_col)] if folder_col else []) + [F.concat(F.col("id_code"), F.lit(ext))]
+    return manifest.withColumn(out_col, F.concat_ws("/", *parts))
+
+
 def _files_by_id(files: DataFrame, ext: str) -> DataFrame:
     """Image keys served by files named ``<id><ext>``.
 

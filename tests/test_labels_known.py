@@ -194,3 +194,14 @@ def test_resolve_priority_case_and_strict_mode(spark):
     with pytest.raises(PySparkException):
         FL.require_resolved(FL.resolve_image_files(manifest, files)).collect()
     FL.require_resolved(FL.resolve_image_files(manifest.where("id_code = 'a'"), files)).collect()
+
+
+def test_image_paths_and_union_splits(spark):
+    from retigrade.operators.files import image_paths
+
+    train = spark.createDataFrame([("d", "a b", 1)], "dataset string, id_code string, grade int")
+    test = spark.createDataFrame([("d", "c", 2), ("d", "c", 2)], "dataset string, id_code string, grade int")
+    both = MF.union_splits({"train": train, "test": test})
+    assert sorted((r["split"], r["id_code"]) for r in both.collect()) == [("test", "c"), ("test", "c"), ("train", "a b")]
+    paths = {r["id_code"]: r["path"] for r in image_paths(both, "/data/imgs/", ".jpg", folder_col="split").collect()}
+    assert paths == {"a b": "/data/imgs/train/a b.jpg", "c": "/data/imgs/test/c.jpg"}
