@@ -170,11 +170,11 @@ def _search(size: np.ndarray, bins: np.ndarray, part: np.ndarray, every: bool) -
 
 
 def candidate_links(members: DataFrame, every: bool = False) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` of nodes to verify, from rows of ``list``, ``n``, ``node``, ``size``, ``bins`` and ``part``."""
+    """Distinct pairs ``a`` < ``b`` of nodes to verify, from rows of ``list``, ``n``, ``node``, ``size``, ``bins``, ``part`` and ``lists`` (how many the node is on)."""
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     spread = members.withColumn("blocks", blocks).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    spread = spread.select("list", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "node", "size", "bins", "part")
+    spread = spread.select("list", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "node", "size", "bins", "part", "lists")
 
     def compare(batch: pa.Table) -> list[tuple[int, int]]:
         node = batch.column("node").to_numpy()
@@ -201,7 +201,9 @@ def candidate_links(members: DataFrame, every: bool = False) -> DataFrame:
         if rest is not None and len(rest):
             yield _pairs(compare(rest))
 
-    ordered = spread.repartition("list", "x", "y").sortWithinPartitions("list", "x", "y", "node")
+    # The search starts from the member on most lists: an original is on more than its altered copies, as
+    # their altered shingles are on none, and is closer to each copy than they are to each other.
+    ordered = spread.repartition("list", "x", "y").sortWithinPartitions("list", "x", "y", F.col("lists").desc(), "node")
     return ordered.mapInArrow(run, "a long, b long").distinct()
 
 
@@ -259,7 +261,7 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", keep: list[str]
     sets = equal.withColumn("node", F.monotonically_increasing_id()).checkpoint()
     details = sets.select("node", F.col("n_shingles").alias("size"), "bins")
     members = list_members(sets, light_boundary(sets)).checkpoint()
-    full = members.join(details, "node")
+    full = members.join(members.groupBy("node").agg(F.count("*").alias("lists")), "node").join(details, "node")
 
     pairs = candidate_links(full.withColumn("part", F.col("node"))).checkpoint()
     whole = whole_sets(docs, sets, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), key)
