@@ -17,13 +17,13 @@ def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-spread ``df`` over the cluster's cores when it has fewer partitions than cores.
+    """Hash-spread ``df`` over the cluster's cores when it comes from fewer files than cores.
 
     Python stages (pixels, per-batch mixing) run one task per partition; a small
-    table stored as a single file would otherwise run on one core. Large inputs
-    already have enough partitions and are left as they are, so no shuffle is added.
+    table stored as a single file would otherwise run on one core. Inputs of many
+    files are left as they are. The files are counted from the plan, so nothing runs here.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if len(df.inputFiles()) < cores:
         return df.repartition(cores, key)
     return df

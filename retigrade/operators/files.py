@@ -137,13 +137,6 @@ def require_resolved(resolved: DataFrame) -> DataFrame:
     return resolved.where(guard)
 
 
-def attach_images(resolved: DataFrame, rgb_images: DataFrame) -> DataFrame:
-    """Pair each resolved manifest row with its decoded RGB image (inner join on path)."""
-    return resolved.where(F.col("path").isNotNull()).join(rgb_images, "path", "inner").select(
-        *KEY, "grade", "path", "height", "width", "rgb"
-    )
-
-
 def image_decode_audit(files: DataFrame, images: DataFrame) -> DataFrame:
     """Per image folder: files listed, decoded, undecodable, grey and with alpha."""
     img = images.select(

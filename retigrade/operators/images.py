@@ -15,6 +15,7 @@ get different augmentations.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import Any
 
 import numpy as np
@@ -310,6 +311,23 @@ def gaussian_blur(
 # --------------------------------------------------------------------------- #
 
 
+# A stage turns one RGB image (height x width x 3 bytes) into another of any size.
+Stage = Callable[[np.ndarray], np.ndarray]
+
+STAGES: dict[str, Stage] = {
+    "crop_foreground": P.crop_foreground,
+    "square_pad": P.square_pad,
+    "equalize_contrast": P.equalize_contrast,
+    "resize": P.resize,
+}
+
+
+def run_stages(images: DataFrame, stages: Sequence[str | Stage]) -> DataFrame:
+    """Each valid image after ``stages``, run in order in one pass; a stage is a name in :data:`STAGES` or a function."""
+    steps = [STAGES[s] if isinstance(s, str) else s for s in stages]
+    return map_pixels(pixel_source(images), lambda img, row: _as_rgb(reduce(lambda x, step: step(x), steps, img)), _rgb_fields())
+
+
 def equalize_contrast(images: DataFrame, clip: float = 2.0, grid: int = 8) -> DataFrame:
     """CLAHE on the lightness channel (clip limit ``clip``, ``grid x grid`` tiles), returned as RGB."""
     return map_pixels(

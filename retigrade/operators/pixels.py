@@ -54,51 +54,60 @@ def luma(rgb: np.ndarray) -> np.ndarray:
     return (19595 * x[..., 0] + 38470 * x[..., 1] + 7471 * x[..., 2] + 32768) >> 16
 
 
-def _runs(mask: np.ndarray) -> list[tuple[int, int, int]]:
-    out = []
-    for y in range(mask.shape[0]):
-        d = np.diff(np.concatenate(([0], mask[y].astype(np.int8), [0])))
-        for s, e in zip(np.flatnonzero(d == 1), np.flatnonzero(d == -1)):
-            out.append((y, int(s), int(e)))
-    return out
+def _runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, start and end of every horizontal run of true pixels."""
+    edges = np.diff(np.pad(mask.astype(np.int8), ((0, 0), (1, 1))), axis=1)
+    row, start = np.nonzero(edges == 1)
+    return row, start, np.nonzero(edges == -1)[1]
+
+
+def _regions(row: np.ndarray, start: np.ndarray, end: np.ndarray, width: int, diagonal: bool) -> np.ndarray:
+    """Region number of each run: runs of neighbouring rows belong together where they touch.
+
+    Runs are in reading order, so those that a run touches in the row above are neighbours in the list.
+    """
+    reach, line = int(diagonal), width + 2
+    above = (row - 1) * line
+    first = np.searchsorted(row * line + end, above + start - reach, "right")
+    last = np.searchsorted(row * line + start, above + end + reach, "left")
+    n = np.maximum(last - first, 0)
+    lower = np.repeat(np.arange(len(row)), n)
+    upper = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - first, n)
+    region = np.arange(len(row))
+    while True:
+        a, b = region[lower], region[upper]
+        if (a == b).all():
+            return region
+        np.minimum.at(region, np.maximum(a, b), np.minimum(a, b))
+        while (region[region] != region).any():
+            region = region[region]
+
+
+def fill_holes(mask: np.ndarray) -> np.ndarray:
+    """``mask`` with every dark area that it encloses set to true."""
+    dark = np.pad(~mask, 1, constant_values=True)
+    row, start, end = _runs(dark)
+    region = _regions(row, start, end, dark.shape[1], diagonal=False)
+    # The padding joins all dark areas that reach the border; its first run is region 0.
+    inner = region != 0
+    change = np.zeros((dark.shape[0], dark.shape[1] + 1), np.int8)
+    change[row[inner], start[inner]] = 1
+    change[row[inner], end[inner]] -= 1
+    return mask | (np.cumsum(change, axis=1)[1:-1, 1:-2] > 0)
 
 
 def largest_blob_box(mask: np.ndarray) -> tuple[int, int, int, int] | None:
-    """Bounding box ``(top, left, height, width)`` of the largest 8-connected region of ``mask``.
+    """Bounding box ``(top, left, height, width)`` of the 8-connected region of ``mask`` that encloses the largest area.
 
-    Regions are built from horizontal runs joined with a union-find, so the cost
-    grows with the number of runs, not with the number of pixels.
+    Holes count as part of the region around them, so a thin ring outweighs a smaller solid block.
     """
-    runs = _runs(mask)
-    if not runs:
+    row, start, end = _runs(fill_holes(mask))
+    if not len(row):
         return None
-    parent = list(range(len(runs)))
-
-    def find(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = parent[parent[i]]
-            i = parent[i]
-        return i
-
-    by_row: dict[int, list[int]] = {}
-    for i, (y, _, _) in enumerate(runs):
-        by_row.setdefault(y, []).append(i)
-    for i, (y, s, e) in enumerate(runs):
-        for j in by_row.get(y - 1, []):
-            _, s2, e2 = runs[j]
-            if s2 <= e and s <= e2:
-                ri, rj = find(i), find(j)
-                if ri != rj:
-                    parent[ri] = rj
-    stats: dict[int, list[int]] = {}
-    for i, (y, s, e) in enumerate(runs):
-        r = find(i)
-        st = stats.setdefault(r, [0, y, y, s, e])
-        st[0] += e - s
-        st[1], st[2] = min(st[1], y), max(st[2], y)
-        st[3], st[4] = min(st[3], s), max(st[4], e)
-    area, top, bottom, left, right = max(stats.values(), key=lambda v: v[0])
-    return top, left, bottom - top + 1, right - left
+    region = _regions(row, start, end, mask.shape[1], diagonal=True)
+    own = region == np.bincount(region, end - start).argmax()
+    top, left = int(row[own].min()), int(start[own].min())
+    return top, left, int(row[own].max()) - top + 1, int(end[own].max()) - left
 
 
 def crop_box(rgb: np.ndarray, threshold: int = 10, min_fraction: float | None = 0.5) -> tuple[int, int, int, int]:

@@ -53,7 +53,9 @@ def _ranked(rows: DataFrame, class_col: str, tiebreak: str, offsets: list, extra
     spark = rows.sparkSession
     schema = f"{class_col} int, _bucket int, _offset bigint, _extra bigint"
     table = spark.createDataFrame([(g, b, o, (extra or {}).get(g, 0)) for g, b, o in offsets], schema)
-    local = Window.partitionBy(class_col, "_bucket").orderBy("_h", tiebreak)
+    # An id can sit in several splits, whose rows share its hash.
+    rest = [c for c in ("dataset", "split") if c in rows.columns and c != tiebreak]
+    local = Window.partitionBy(class_col, "_bucket").orderBy("_h", tiebreak, *rest)
     ranked = rows.withColumn("_local", F.row_number().over(local) - 1)
     ranked = ranked.join(F.broadcast(table), [class_col, "_bucket"], "inner")
     return ranked.withColumn(out_col, (F.col("_offset") + F.col("_local")).cast("bigint")).drop(

@@ -5,18 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retigrade.functions import SHORT_STAGE_NAMES
+from retigrade.functions import SHORT_STAGE_NAMES, grade_name
 from retigrade.operators import metrics as M
 from retigrade.operators.files import resolve_image_files, unresolved
 from retigrade.operators.sampling import pick_examples as _pick
 from retigrade.operators.scores import invalid_logits, prediction_errors as _prediction_errors, scored_latest
 from retigrade.plans.common import PREDICTIONS_SQL, SOURCE, SPLIT_SQL, TARGET, TARGET_SPLIT, Project, domain_predictions
-from retigrade.sources.sinks import write_all, write_csv_report, write_table
+from retigrade.sources.sinks import read_written, write_all, write_csv_report, write_table
 from retigrade.session import new_run_dir
 
 K = 5
 BY = ["model", "dataset", "split"]
 
+# Columns of the confusion report, in order of the predicted grade.
+SHARE_COLUMNS = ("no_dr", "mild", "moderate", "severe", "proliferative")
+
 
 # --------------------------------------------------------------------------- #
 # Predictions and per-group metrics
@@ -33,11 +36,12 @@ def build_predictions(spark: SparkSession, root: str, out_dir: str | None = None
     out_dir = out_dir or new_run_dir(spark, "build_predictions")
     latest = scored_latest(project.table("model_scores"), project.table("models"))
     rejected = invalid_logits(latest).groupBy("model").agg(F.count(F.lit(1)).alias("n_invalid"))
+    predictions = project.predictions()
     write_all(
         (write_table, rejected, f"{out_dir}/invalid_logits"),
-        (write_table, project.predictions(), f"{out_dir}/predictions", ["model", "dataset"]),
+        (write_table, predictions, f"{out_dir}/predictions", ["model", "dataset"]),
     )
-    return spark.read.parquet(f"{out_dir}/predictions").select(
+    return read_written(predictions, f"{out_dir}/predictions").select(
         "model", "dataset", "split", "id_code", "grade", "pred", "confidence", "correct"
     )
 
@@ -52,6 +56,15 @@ def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
     return M.confusion_matrix(Project(spark, root).predictions(), BY, K)
 
 
+def per_model_confusion_shares_report(spark: SparkSession, root: str, target: str = TARGET) -> DataFrame:
+    """Row-normalised confusion matrix of every model on the whole target dataset, one line per true grade."""
+    preds = Project(spark, root).predictions().where((F.col("dataset") == target) & F.col("split").isin("train", "test"))
+    cells = M.confusion_matrix(preds, ["model"], K)
+    shares = [F.sum(F.when(F.col("pred") == p, F.col("n"))) / F.nullif(F.sum("n"), F.lit(0)) for p in range(K)]
+    lines = cells.groupBy("model", "grade").agg(F.sum("n").alias("n"), *[s.alias(c) for s, c in zip(shares, SHARE_COLUMNS)])
+    return lines.select("model", "grade", grade_name("grade").alias("actual"), "n", *SHARE_COLUMNS)
+
+
 def confusion_normalized(spark: SparkSession, root: str) -> DataFrame:
     """Confusion counts as shares of each true grade."""
     return M.confusion_normalized(Project(spark, root).predictions(), BY, K)
@@ -588,3 +601,21 @@ SELECT CAST(s.grade AS INTEGER) AS grade, s.dr_stage,
        coalesce(d.target_sens, 0) AS target_acc, coalesce(d.target_sens, 0) AS target_sens, coalesce(d.target_prec, 0) AS target_prec
 FROM stages s LEFT JOIN d_per d ON d.grade = s.grade AND d.model = 'rn50_ord_base'"""
 )
+
+
+# Shares of each true grade's rows by predicted grade, per model over the whole target.
+PER_MODEL_CONFUSION_SHARES_SQL = f"""
+WITH {PREDICTIONS_SQL},
+target AS (SELECT * FROM predictions WHERE dataset = 'clinic_b' AND split IN ('train', 'test')),
+grades AS (
+  SELECT * FROM (VALUES (0, 'No DR'), (1, 'Mild'), (2, 'Moderate'), (3, 'Severe'), (4, 'Proliferative')) g(grade, actual)
+),
+lines AS (SELECT m.model, g.grade, g.actual FROM (SELECT DISTINCT model FROM target) m CROSS JOIN grades g)
+SELECT l.model, CAST(l.grade AS INTEGER) AS grade, l.actual, count(t.pred) AS n,
+       avg(CASE WHEN t.pred = 0 THEN 1.0 WHEN t.pred IS NOT NULL THEN 0.0 END) AS no_dr,
+       avg(CASE WHEN t.pred = 1 THEN 1.0 WHEN t.pred IS NOT NULL THEN 0.0 END) AS mild,
+       avg(CASE WHEN t.pred = 2 THEN 1.0 WHEN t.pred IS NOT NULL THEN 0.0 END) AS moderate,
+       avg(CASE WHEN t.pred = 3 THEN 1.0 WHEN t.pred IS NOT NULL THEN 0.0 END) AS severe,
+       avg(CASE WHEN t.pred = 4 THEN 1.0 WHEN t.pred IS NOT NULL THEN 0.0 END) AS proliferative
+FROM lines l LEFT JOIN target t ON t.model = l.model AND t.grade = l.grade
+GROUP BY l.model, l.grade, l.actual"""

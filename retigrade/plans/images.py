@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retigrade.operators import images as I
-from retigrade.operators.files import attach_images as _attach, resolve_image_files
+from retigrade.operators.files import resolve_image_files
 from retigrade.operators.metrics import density_histogram as _density
 from retigrade.plans.common import KEY, SOURCE, Project
 from retigrade.session import new_run_dir
@@ -40,13 +43,13 @@ def ingest_fundus_images(spark: SparkSession, root: str, out_dir: str | None = N
 def attach_images(spark: SparkSession, root: str) -> DataFrame:
     """Each labelled image with its decoded RGB pixels (rows without a valid file are left out).
 
-    The manifest is matched to files first; only paths that a label needs are
-    decoded.
+    The manifest is matched to files first. One join then picks the images that a label needs and
+    brings its columns along, so pixels are not moved again after decoding.
     """
     project = Project(spark, root)
-    resolved = resolve_image_files(project.manifest(), project.table("image_files"))
-    needed = _raw(project).join(resolved.select("path").where(F.col("path").isNotNull()), "path", "left_semi")
-    return _attach(resolved, I.rgb_images(needed))
+    resolved = resolve_image_files(project.manifest(), project.table("image_files")).where(F.col("path").isNotNull())
+    labelled = _raw(project).join(resolved.select("path", *KEY, "grade"), "path")
+    return I.rgb_images(labelled, [*KEY, "grade"]).select(*KEY, "grade", "path", "height", "width", "rgb")
 
 
 def image_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -73,16 +76,21 @@ def dataset_profile(spark: SparkSession, root: str, source: str = SOURCE) -> Dat
     agg = long.groupBy("dataset", "stat").agg(
         F.count(F.lit(1)).alias("n_images"), F.avg("value").alias("mean"), F.stddev_pop("value").alias("std")
     )
-    src = agg.where(F.col("dataset") == source).select("stat", F.col("mean").alias("_src"))
-    out = agg.join(F.broadcast(src), "stat", "left")  # one row per statistic
+    # A window over one row per dataset and statistic, so that pixels are read once.
+    of_source = F.max(F.when(F.col("dataset") == source, F.col("mean"))).over(Window.partitionBy("stat"))
+    out = agg.withColumn("_src", of_source)
     gap = F.when(F.col("_src").isNotNull() & (F.col("_src") != 0), F.lit(100.0) * (F.col("mean") - F.col("_src")) / F.col("_src"))
     return out.select("dataset", "stat", "n_images", "mean", "std", gap.alias("gap_pct"))
 
 
 def density_histogram(spark: SparkSession, root: str, bins: int = 30) -> DataFrame:
-    """Equal-width density histograms of each image statistic per dataset."""
-    long = _stats_by_dataset(Project(spark, root))
-    return _density(long, "value", ["dataset", "stat"], bins)
+    """Equal-width density histograms of each image statistic per dataset.
+
+    The statistics are written first: the ranges and the counts both need them, but pixels are read once.
+    """
+    path = f"{new_run_dir(spark, 'density_histogram')}/image_stats"
+    write_table(_stats_by_dataset(Project(spark, root)), path)
+    return _density(spark.read.parquet(path), "value", ["dataset", "stat"], bins)
 
 
 def approx_image_stat_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
@@ -116,6 +124,16 @@ def resize_images(spark: SparkSession, root: str, size: int = 224) -> DataFrame:
     return I.resize_images(_raw(Project(spark, root)), size, size)
 
 
+def invert_green(rgb: np.ndarray) -> np.ndarray:
+    """Red-free view: the inverted green channel in all three channels, on which vessels stand out."""
+    return np.repeat(255 - rgb[:, :, 1:2], 3, axis=2)
+
+
+def custom_image_stage(spark: SparkSession, root: str, stages: Sequence[str | I.Stage] = ("square_pad", invert_green)) -> DataFrame:
+    """Every image after the given stages: names of built-in ones and functions of the caller, in any order."""
+    return I.run_stages(_raw(Project(spark, root)), stages)
+
+
 def random_flip(spark: SparkSession, root: str, seed: int = SEED, epoch: int = 0) -> DataFrame:
     """Random horizontal and vertical flips, reproducible per seed and epoch."""
     return I.random_flip(_raw(Project(spark, root)), seed, epoch)

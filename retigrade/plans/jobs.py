@@ -24,7 +24,7 @@ from retigrade.plans.images import dataset_profile
 from retigrade.plans.models import training_rows
 from retigrade.plans.training import training_manifest
 from retigrade.session import new_run_dir
-from retigrade.sources.sinks import write_all, write_table
+from retigrade.sources.sinks import read_written, write_all, write_table
 from retigrade.sources.versioned import versions, write_version
 
 SEED = 78
@@ -262,7 +262,7 @@ def score_images_with_network(
         F.current_timestamp().alias("scored_at"),
     )
     write_table(out, f"{out_dir}/scores", partition_by=["dataset"])
-    return spark.read.parquet(f"{out_dir}/scores").select("score_id", "model", *KEY, "logits", "scored_at")
+    return read_written(out, f"{out_dir}/scores").select("score_id", "model", *KEY, "logits", "scored_at")
 
 
 # --------------------------------------------------------------------------- #
@@ -285,7 +285,7 @@ def domain_shift_study(spark: SparkSession, root: str, source: str = SOURCE, out
     write_table(rows, f"{out_dir}/training_rows")
     rows = spark.read.parquet(f"{out_dir}/training_rows")
     train = rows.where(F.col("fold") == "train")
-    pw = [r["pos_weight"] for r in S.threshold_weights(train).orderBy("threshold").collect()]
+    pw = [r["pos_weight"] for r in S.threshold_weights(project.training_fold()).orderBy("threshold").collect()]
     ordinal, _, _ = HD.fit_ordinal_head(train, pw)
     softmax, _, _ = HD.fit_softmax_head(train, K)
     graders = [
@@ -303,8 +303,9 @@ def domain_shift_study(spark: SparkSession, root: str, source: str = SOURCE, out
     is_val = F.col("dataset") == source
     preds = in_train.join(val_keys.withColumn("_val", F.lit(True)), KEY, "left").where(~is_val | F.col("_val").isNotNull()).drop("_val")
     preds = preds.withColumn("correct", F.col("pred") == F.col("grade"))
-    write_table(preds.drop("logits"), f"{out_dir}/predictions", partition_by=["model", "dataset"])
-    preds = spark.read.parquet(f"{out_dir}/predictions")
+    preds = preds.drop("logits")
+    write_table(preds, f"{out_dir}/predictions", partition_by=["model", "dataset"])
+    preds = read_written(preds, f"{out_dir}/predictions")
     by = ["model", "dataset", "split"]
     write_all(
         (write_table, dataset_profile(spark, root, source), f"{out_dir}/image_profile"),
@@ -324,7 +325,8 @@ def domain_shift_study(spark: SparkSession, root: str, source: str = SOURCE, out
         grid.qwk().alias("qwk"),
         (F.lit(100.0) * grid.within(1) / n).alias("within_one_pct"),
     )
-    src = summary.where(F.col("dataset") == source).select("model", F.col("qwk").alias("_src"))
+    # One source row per model, also where the source has several splits.
+    src = summary.where(F.col("dataset") == source).groupBy("model").agg(F.min_by("qwk", "split").alias("_src"))
     out = summary.join(src, "model", "left").withColumn(
         "qwk_retention_pct",
         F.when(F.col("_src").isNotNull() & (F.col("_src") != 0) & F.col("qwk").isNotNull(), F.lit(100.0) * F.col("qwk") / F.col("_src")),

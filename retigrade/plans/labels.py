@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retigrade.operators import files as FL
 from retigrade.operators import manifest as MF
 from retigrade.operators.sampling import sample_rows as _sample_rows, take_rows as _take_rows
-from retigrade.plans.common import KEY, MANIFEST_SQL, TARGET, TARGET_SPLIT, Project
+from retigrade.plans.common import KEY, MANIFEST_SQL, SOURCE, TARGET, TARGET_SPLIT, Project
 from retigrade.session import new_run_dir
-from retigrade.sources.sinks import write_all, write_table
+from retigrade.sources.sinks import read_written, write_all, write_table
 
 
 def clean_manifest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -22,11 +24,12 @@ def clean_manifest(spark: SparkSession, root: str, out_dir: str | None = None) -
     project = Project(spark, root)
     out_dir = out_dir or new_run_dir(spark, "clean_manifest")
     labels = project.table("grade_labels")
+    manifest = MF.clean_manifest(labels)
     write_all(
         (write_table, MF.label_quarantine(labels), f"{out_dir}/quarantine"),
-        (write_table, MF.clean_manifest(labels), f"{out_dir}/manifest", ["dataset", "split"]),
+        (write_table, manifest, f"{out_dir}/manifest", ["dataset", "split"]),
     )
-    return spark.read.parquet(f"{out_dir}/manifest").select(*KEY, "grade")
+    return read_written(manifest, f"{out_dir}/manifest").select(*KEY, "grade")
 
 
 def label_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -54,6 +57,22 @@ def class_counts(spark: SparkSession, root: str) -> DataFrame:
     return MF.class_counts(Project(spark, root).manifest())
 
 
+def image_paths(spark: SparkSession, root: str, folder: str = "/mnt/fundus share", ext: Mapping[str, str] | None = None) -> DataFrame:
+    """The file path that each dataset's naming rule gives every labelled image; ``ext`` maps datasets to extensions."""
+    ext = {SOURCE: ".png"} if ext is None else ext
+    chosen = F.lit(".jpg")
+    for name, own in ext.items():
+        chosen = F.when(F.col("dataset") == name, F.lit(own)).otherwise(chosen)
+    place = F.concat_ws("/", F.lit(folder), "dataset", F.concat("split", F.lit(" images")), F.concat("id_code", chosen))
+    return Project(spark, root).manifest().select("dataset", "split", "id_code", "grade", place.alias("path"))
+
+
+def combined_target_manifest(spark: SparkSession, root: str, target: str = TARGET) -> DataFrame:
+    """The target's train and test manifests in one table; an image in both splits keeps both rows."""
+    rows = Project(spark, root).manifest().where((F.col("dataset") == target) & F.col("split").isin("train", "test"))
+    return rows.select("dataset", "split", "id_code", "grade")
+
+
 def dataset_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Labelled images per split, per dataset and in total."""
     return MF.dataset_sizes(Project(spark, root).manifest())
@@ -248,3 +267,17 @@ WHERE dataset = 'clinic_b' AND split = 'test'
 ORDER BY CAST(('0x' || substr(md5('78:sample:' || id_code), 1, 13)) AS BIGINT), id_code
 LIMIT 3"""
 )
+
+
+# Paths by naming rule: root, dataset, folder of the split, id and extension.
+IMAGE_PATHS_SQL = f"""
+WITH {MANIFEST_SQL}
+SELECT dataset, split, id_code, grade,
+       '/mnt/fundus share/' || dataset || '/' || split || ' images/' || id_code
+         || CASE WHEN dataset = 'screen_a' THEN '.png' ELSE '.jpg' END AS path
+FROM manifest"""
+
+# The target's rows of both splits.
+COMBINED_TARGET_MANIFEST_SQL = f"""
+WITH {MANIFEST_SQL}
+SELECT dataset, split, id_code, grade FROM manifest WHERE dataset = 'clinic_b' AND split IN ('train', 'test')"""

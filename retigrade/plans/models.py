@@ -13,7 +13,7 @@ from retigrade.operators.sampling import sample_rows, threshold_weights as _thre
 from retigrade.plans.common import KEY, TARGET, TARGET_SPLIT, Project
 from retigrade.plans.training import SEED, training_manifest
 from retigrade.session import new_run_dir
-from retigrade.sources.sinks import write_table
+from retigrade.sources.sinks import read_written, write_table
 
 
 def training_rows(project: Project) -> DataFrame:
@@ -34,7 +34,8 @@ def fit_ordinal_head(spark: SparkSession, root: str, out_dir: str | None = None)
     out_dir = out_dir or new_run_dir(spark, "fit_ordinal_head")
     rows = training_rows(project)
     train = rows.where(F.col("fold") == "train")
-    pw = [r["pos_weight"] for r in _threshold_weights(train).orderBy("threshold").collect()]
+    # Weights come from the whole training fold, also from images without features.
+    pw = [r["pos_weight"] for r in _threshold_weights(project.training_fold()).orderBy("threshold").collect()]
     heads, log, models = HD.fit_ordinal_head(train, pw)
     for t, model in enumerate(models, start=1):
         model.write().overwrite().save(f"{out_dir}/model/threshold={t}")
@@ -75,8 +76,9 @@ def score_linear_head(spark: SparkSession, root: str, out_dir: str | None = None
     out_dir = out_dir or new_run_dir(spark, "score_linear_head")
     heads = HD.valid_heads(project.table("head_weights"), project.table("models"))
     feats = HD.latest_features(project.table("image_features"))
-    write_table(HD.score_linear_heads(feats, heads), f"{out_dir}/scores", partition_by=["model"])
-    return spark.read.parquet(f"{out_dir}/scores").select("model", *KEY, "logits", "pred")
+    scores = HD.score_linear_heads(feats, heads)
+    write_table(scores, f"{out_dir}/scores", partition_by=["model"])
+    return read_written(scores, f"{out_dir}/scores").select("model", *KEY, "logits", "pred")
 
 
 def cam_heatmaps(spark: SparkSession, root: str) -> DataFrame:

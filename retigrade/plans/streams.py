@@ -14,7 +14,8 @@ from retigrade.streaming import scores as SS
 
 
 def _source_glob(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}*.parquet"
+    """A pattern that matches exactly the named table; streams accept a single file only as a pattern."""
+    return f"{root.rstrip('/')}/{name}[.]parquet"
 
 
 def stream_label_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from retigrade.operators import sampling as S
 from retigrade.operators.manifest import class_counts, label_quarantine
 from retigrade.plans.common import KEY, SOURCE, SPLIT_SQL, Project
 from retigrade.session import new_run_dir
-from retigrade.sources.sinks import write_all, write_table
+from retigrade.sources.sinks import read_written, write_all, write_table
 
 SEED = 78
 
@@ -111,7 +111,7 @@ def resume_training_state(spark: SparkSession, root: str, out_dir: str | None =
     out_dir = out_dir or new_run_dir(spark, "resume_training_state")
     metrics = H.epoch_metrics(Project(spark, root).table("train_batches"))
     write_table(metrics, f"{out_dir}/history", partition_by=["run_id"])
-    return H.resume_state(spark.read.parquet(f"{out_dir}/history"))
+    return H.resume_state(read_written(metrics, f"{out_dir}/history"))
 
 
 # --------------------------------------------------------------------------- #

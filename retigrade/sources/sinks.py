@@ -17,6 +17,14 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     return path
 
 
+def read_written(df: DataFrame, path: str) -> DataFrame:
+    """Read the table that ``df`` was written to, with its types.
+
+    Partition values are stored as folder names, so without the schema an id like '007' would come back as 7.
+    """
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_csv_report(df: DataFrame, path: str) -> str:
     """Write a small report as one CSV file with a header and no index column.
 

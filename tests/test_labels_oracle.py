@@ -9,6 +9,8 @@ KEY = ["dataset", "split", "id_code"]
 
 CASES = [
     ("clean_manifest", L.clean_manifest, L.CLEAN_MANIFEST_SQL, KEY),
+    ("image_paths", L.image_paths, L.IMAGE_PATHS_SQL, KEY),
+    ("combined_target_manifest", L.combined_target_manifest, L.COMBINED_TARGET_MANIFEST_SQL, KEY),
     ("label_quarantine", L.label_quarantine, L.LABEL_QUARANTINE_SQL, ["label_id"]),
     ("normalize_manifest", L.normalize_manifest, L.NORMALIZE_MANIFEST_SQL, ["label_id"]),
     ("grade_names", L.grade_names, L.GRADE_NAMES_SQL, KEY),
