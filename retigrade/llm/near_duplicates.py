@@ -9,8 +9,8 @@ prefix of each set is joined:
 
 The size that parts them is where the estimated cost of both ways is least. Members of a list are
 compared by counts of their shingles over 256 bins, which bound the overlap from above; a breadth-first
-search over the pairs that pass gives few links per list, however many copies it holds. Links are
-verified on the whole sets. Where one fails, all remaining pairs between the parts it would have
+search over the pairs that pass gives few links per list, however many copies it holds. In a long list
+only members unlike its most central one are searched further. Links are verified on the whole texts. Where one fails, all remaining pairs between the parts it would have
 joined are verified, so no link between groups is lost.
 """
 
@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StructField, StructType
 
 from retigrade.llm.batches import annotate, gather
 from retigrade.llm.components import connected_components
@@ -40,9 +40,16 @@ FREQUENT = 1 << 16
 # Largest size that may be light: a prefix's pairs grow with its square.
 MOST_LIGHT = 64
 
-# Members of one list compared in one task; longer lists are cut into blocks compared pair by pair.
+# Members of one list compared in one task; longer lists are cut into blocks.
 BLOCK = 4096
 
+# Lists (two numbers each) and documents to verify that are broadcast at most; more are joined by a shuffle.
+BROADCAST_LISTS = 4_000_000
+BROADCAST_PAIRS = 1_000_000
+
+# Pairs of one document verified in one task.
+PAIRS_TOGETHER = 64
+
 # Sets above this size are always verified, as their bins could overflow.
 OVERFLOW = 1 << 15
 
@@ -130,17 +137,23 @@ def list_members(sets: DataFrame, boundary: int) -> DataFrame:
     pair = lambda a, i: F.transform(F.slice("prefix", i + 2, F.size("prefix")), lambda b: F.xxhash64(a, b))
     none = F.expr("cast(array() as array<bigint>)")
     lists = F.concat(F.when(single, shorter).otherwise(none), F.when(light, F.flatten(F.transform("prefix", pair))).otherwise(none))
-    posted = sets.where("n_shingles > 1").select("node", F.explode(lists).alias("list")).repartition("list")
+    posted = sets.where("n_shingles > 1").select("node", F.explode(lists).alias("list"))
     met = posted.groupBy("list").agg(F.count("*").alias("n"), F.sum(F.xxhash64("node") % (1 << 40)).alias("members")).where("n > 1")
-    chosen = met.groupBy("n", "members").agg(F.min("list").alias("list"))
-    return posted.join(chosen.select("list", "n"), "list")
+    chosen = met.groupBy("n", "members").agg(F.min("list").alias("list")).select("list", "n").checkpoint()
+    return posted.join(checked_broadcast(chosen, BROADCAST_LISTS), "list")
+
+
+def _may_be_similar(a: np.ndarray, bins_a: np.ndarray, b: np.ndarray, bins_b: np.ndarray) -> np.ndarray:
+    """Whether sets of sizes ``a`` and ``b`` may be similar, by sizes and the most that their bins can share."""
+    fits = (5 * a >= 4 * b) & (5 * b >= 4 * a)
+    return fits & ((9 * np.minimum(bins_a, bins_b).sum(axis=1, dtype=np.int64) >= 4 * (a + b)) | (np.maximum(a, b) > OVERFLOW))
 
 
 def _passes(size: np.ndarray, bins: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
-    """Which ``others`` may be similar to ``one``, by sizes and the most that their bins can share."""
+    """Which ``others`` may be similar to ``one``."""
     a, b = size[one], size[others]
     fits = (5 * a >= 4 * b) & (5 * b >= 4 * a)
-    fits[fits] = (9 * np.minimum(bins[one], bins[others[fits]]).sum(axis=1, dtype=np.int64) >= 4 * (a + b[fits])) | (np.maximum(a, b[fits]) > OVERFLOW)
+    fits[fits] = _may_be_similar(a, bins[one], b[fits], bins[others[fits]])
     return fits
 
 
@@ -169,12 +182,47 @@ def _search(size: np.ndarray, bins: np.ndarray, part: np.ndarray, every: bool) -
     return found
 
 
+def _cut_long_lists(members: DataFrame, every: bool) -> tuple[DataFrame, DataFrame]:
+    """Members of lists longer than a block, dealt to cells (``x``, ``y``), and pairs found on the way.
+
+    The member on most lists is the pivot. Members that pass with it (or, with ``every``, are of its part) need no
+    comparison with each other. Every other member meets all members of the list in some cell.
+    """
+    pivot = F.max_by(F.struct("node", "size", "bins", "part"), F.struct("lists", "node")).alias("pivot")
+    pivots = checked_broadcast(members.groupBy("list").agg(pivot), 100_000)
+    rows = members.join(pivots, "list").select(*members.columns, *[F.col(f"pivot.{c}").alias(f"pivot_{c}") for c in ("node", "size", "bins", "part")])
+    if every:
+        marked = rows.withColumn("apart", F.col("part") != F.col("pivot_part"))
+    else:
+
+        def run(batches):
+            for batch in batches:
+                a, b = (batch.column(c).to_numpy() for c in ("pivot_size", "size"))
+                one, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BINS) for c in ("pivot_bins", "bins"))
+                yield batch.append_column("apart", pa.array(~_may_be_similar(a, one, b, other)))
+
+        marked = rows.mapInArrow(run, rows.withColumn("apart", F.lit(True)).schema)
+    marked = marked.drop("pivot_size", "pivot_bins", "pivot_part").checkpoint()
+    found = marked.where("not apart and node <> pivot_node").select(F.least("node", "pivot_node").alias("a"), F.greatest("node", "pivot_node").alias("b"))
+    rest = checked_broadcast(marked.where("apart").groupBy("list").agg(F.count("*").alias("n_apart")), 100_000)
+
+    blocks = lambda c: F.ceil(F.col(c) / BLOCK).cast("int")
+    own = lambda c, salt: F.pmod(F.xxhash64("node", F.lit(salt)), blocks(c)).cast("int")
+    cell = lambda x, y: F.struct(x.alias("x"), y.alias("y"))
+    row = F.transform(F.sequence(F.lit(0), blocks("n_apart") - 1), lambda y: cell(own("n", 0), y))
+    column = F.transform(F.sequence(F.lit(0), blocks("n") - 1), lambda x: cell(x, own("n_apart", 1)))
+    cells = F.when(F.col("apart"), F.array_union(row, column)).otherwise(row)
+    dealt = marked.join(rest, "list").withColumn("cell", F.explode(cells))
+    return dealt.select(*members.columns, "cell.x", "cell.y"), found if not every else found.limit(0)
+
+
 def candidate_links(members: DataFrame, every: bool = False) -> DataFrame:
     """Distinct pairs ``a`` < ``b`` of nodes to verify, from rows of ``list``, ``n``, ``node``, ``size``, ``bins``, ``part`` and ``lists`` (how many the node is on)."""
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    spread = members.withColumn("blocks", blocks).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    spread = spread.select("list", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "node", "size", "bins", "part", "lists")
+    spread = members.where(F.col("n") <= BLOCK).withColumn("x", F.lit(0)).withColumn("y", F.lit(0))
+    found = None
+    if not members.where(F.col("n") > BLOCK).isEmpty():
+        dealt, found = _cut_long_lists(members.where(F.col("n") > BLOCK), every)
+        spread = spread.unionByName(dealt)
 
     def compare(batch: pa.Table) -> list[tuple[int, int]]:
         node = batch.column("node").to_numpy()
@@ -204,7 +252,8 @@ def candidate_links(members: DataFrame, every: bool = False) -> DataFrame:
     # The search starts from the member on most lists: an original is on more than its altered copies, as
     # their altered shingles are on none, and is closer to each copy than they are to each other.
     ordered = spread.repartition("list", "x", "y").sortWithinPartitions("list", "x", "y", F.col("lists").desc(), "node")
-    return ordered.mapInArrow(run, "a long, b long").distinct()
+    pairs = ordered.mapInArrow(run, "a long, b long")
+    return (pairs.union(found) if found else pairs).distinct()
 
 
 def _changes(table: pa.Table, names: tuple[str, ...]) -> np.ndarray:
@@ -221,29 +270,31 @@ def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
 
-def whole_sets(docs: DataFrame, sets: DataFrame, nodes: DataFrame, key: str) -> DataFrame:
-    """``node`` and its sorted ``shingles``, read again from one document of each of the ``nodes``."""
-    wanted = sets.join(nodes, "node").select("node", F.col("id").alias("_id"), "key_a", "key_b")
-    ids = checked_broadcast(wanted.select("_id").distinct(), 1_000_000)
-    texts = docs.select(F.col(key).alias("_id"), "text").join(ids, "_id", "left_semi")
-    fields = StructType([StructField("key_a", LongType()), StructField("key_b", LongType()), StructField("shingles", ArrayType(LongType()))])
-
-    def run(part):
-        row, hashes = shingles(split_words(part), WORDS)
-        first = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(part)))])
-        sums = [np.concatenate([[np.uint64(0)], np.cumsum(h, dtype=np.uint64)]) for h in (hashes, mix(hashes))]
-        return [*[as_signed(s[first[1:]] - s[first[:-1]]) for s in sums], pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(as_signed(hashes)))]
+def verify(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``pairs`` with ``linked``: whether the shingles of both whole texts overlap enough.
 
-    read = annotate(texts, "text", run, fields, ["_id"])
-    return read.join(wanted, ["_id", "key_a", "key_b"]).dropDuplicates(["node"]).select("node", "shingles")
-
-
-def verify(pairs: DataFrame, whole: DataFrame) -> DataFrame:
-    """``pairs`` with ``linked``: whether the overlap of the whole sets is large enough."""
-    one = whole.select(F.col("node").alias("a"), F.col("shingles").alias("_one"))
-    two = whole.select(F.col("node").alias("b"), F.col("shingles").alias("_two"))
-    overlap = F.size(F.array_intersect("_one", "_two"))
-    return pairs.join(one, "a").join(two, "b").select("a", "b", (9 * overlap >= 4 * (F.size("_one") + F.size("_two"))).alias("linked"))
+    Each text is sent once for each of its pairs, but the text in most pairs once for many of them.
+    """
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
+    ends = ends.join(sets.select("node", ROW), "node").checkpoint()
+    side = lambda end: ends.select(F.col("node").alias(end), F.struct("degree", "node", ROW).alias(f"_{end}"))
+    known = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", F.greatest("_a", "_b").alias("hub"), F.least("_a", "_b").alias("leaf"))
+    group = F.pmod(F.xxhash64("leaf.node"), F.ceil(F.col("hub.degree") / PAIRS_TOGETHER)).alias("group")
+    known = known.select("a", "b", F.col("hub.node").alias("hub"), group, F.col(f"hub.{ROW}").alias("hub_row"), F.col(f"leaf.{ROW}").alias("leaf_row")).checkpoint()
+    texts = docs.select(ROW, F.col("text"))
+    hubs = known.select("hub", "group", F.col("hub_row").alias(ROW)).distinct()
+    hubs = texts.join(checked_broadcast(hubs, BROADCAST_PAIRS), ROW).select("hub", "group", F.col("text").alias("_one"))
+    leaves = known.select("a", "b", "hub", "group", F.col("leaf_row").alias(ROW))
+    leaves = texts.join(checked_broadcast(leaves, BROADCAST_PAIRS), ROW).select("a", "b", "hub", "group", F.col("text").alias("_two"))
+
+    def run(one, two):
+        (row_a, a), (row_b, b) = (shingles(split_words(t), WORDS) for t in (one, two))
+        same = np.intersect1d(mix(a + mix(row_a.astype(np.uint64))), mix(b + mix(row_b.astype(np.uint64))), assume_unique=True, return_indices=True)[1]
+        n = lambda row: np.bincount(row, minlength=len(one))
+        return [9 * n(row_a[same]) >= 4 * (n(row_a) + n(row_b))]
+
+    both = leaves.join(hubs.hint("merge"), ["hub", "group"])
+    return annotate(both, "_one", run, StructType([StructField("linked", BooleanType())]), ["a", "b"], ["_two"])
 
 
 def group_near_duplicates(docs: DataFrame, key: str = "doc_id", keep: list[str] | None = None) -> DataFrame:
@@ -254,28 +305,27 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", keep: list[str]
     """
     ensure_checkpoint_dir(docs.sparkSession)
     keep = keep or [key]
-    rows = summarise_sets(docs, keep).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    docs = docs if key == ROW else number_rows(docs)
+    rows = summarise_sets(docs, [*keep, ROW]).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
     equal = rows.where("n_shingles > 0").groupBy("key_a", "key_b").agg(
-        F.min(key).alias("id"), *[F.first(c).alias(c) for c in ("n_shingles", "scan", "prefix", "bins")]
+        F.min(key).alias("id"), F.min(ROW).alias(ROW), *[F.first(c).alias(c) for c in ("n_shingles", "scan", "prefix", "bins")]
     )
     sets = equal.withColumn("node", F.monotonically_increasing_id()).checkpoint()
     details = sets.select("node", F.col("n_shingles").alias("size"), "bins")
     members = list_members(sets, light_boundary(sets)).checkpoint()
-    full = members.join(members.groupBy("node").agg(F.count("*").alias("lists")), "node").join(details, "node")
+    details = details.join(members.groupBy("node").agg(F.count("*").alias("lists")), "node")
 
-    pairs = candidate_links(full.withColumn("part", F.col("node"))).checkpoint()
-    whole = whole_sets(docs, sets, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), key)
-    tried = verify(pairs, whole).checkpoint()
+    pairs = candidate_links(members.join(details, "node").withColumn("part", F.col("node"))).checkpoint()
+    tried = verify(docs, sets, pairs).checkpoint()
     links = tried.where("linked").select("a", "b")
     parts = connected_components(links)
     failed = tried.where("not linked").select("a", "b")
     if not failed.isEmpty():
         # Only lists that hold both ends of a failed link can hide another link between its parts.
-        marked = full.join(parts, "node", "left").withColumn("part", F.coalesce("root", "node")).drop("root")
         ends = members.join(failed.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi").select("list").distinct()
-        more = candidate_links(marked.join(ends, "list", "left_semi"), every=True).join(tried, ["a", "b"], "left_anti").checkpoint()
-        whole = whole_sets(docs, sets, more.select(F.explode(F.array("a", "b")).alias("node")).distinct(), key)
-        links = links.union(verify(more, whole).where("linked").select("a", "b")).checkpoint()
+        again = members.join(ends, "list", "left_semi").join(parts, "node", "left").withColumn("part", F.coalesce("root", "node")).drop("root")
+        more = candidate_links(again.join(details, "node"), every=True).join(tried, ["a", "b"], "left_anti").checkpoint()
+        links = links.union(verify(docs, sets, more).where("linked").select("a", "b")).checkpoint()
         parts = connected_components(links)
     placed = sets.select("node", "id", "key_a", "key_b").join(parts, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = placed.groupBy("root").agg(F.min("id").alias("component_id"))
