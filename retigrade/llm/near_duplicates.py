@@ -129,18 +129,25 @@ def light_boundary(sets: DataFrame) -> int:
 
 
 def list_members(sets: DataFrame, boundary: int) -> DataFrame:
-    """``list`` and ``node`` for the lists on which two sets or more meet; of lists with the same members one stays."""
+    """``list`` and ``node`` for the lists that can bring two similar sets together; of lists with the same members one stays.
+
+    Of two similar sets, the smaller shares at least eight ninths of its shingles. So it holds their first common
+    one nearer its front than the larger set must, and a list counts only if some member has it that near.
+    """
     light = F.col("n_shingles") <= boundary
     # A light set close to the boundary can be similar to a heavy one, so it is on single lists too.
     single = F.col("n_shingles") * 5 > boundary * 4
-    shorter = F.slice("prefix", 1, F.greatest(F.size("prefix") - 1, F.lit(1)))
-    pair = lambda a, i: F.transform(F.slice("prefix", i + 2, F.size("prefix")), lambda b: F.xxhash64(a, b))
-    none = F.expr("cast(array() as array<bigint>)")
+    near = F.expr("n_shingles - (8 * n_shingles + 8) div 9 + 1")
+    entry = lambda value, place: F.struct(value.alias("list"), (place < near).alias("near"))
+    shorter = F.transform(F.slice("prefix", 1, F.greatest(F.size("prefix") - 1, F.lit(1))), entry)
+    # The second common shingle may lie one place further back.
+    pair = lambda a, i: F.transform(F.slice("prefix", i + 2, F.size("prefix")), lambda b, j: entry(F.xxhash64(a, b), i + j))
+    none = F.expr("cast(array() as array<struct<list: bigint, near: boolean>>)")
     lists = F.concat(F.when(single, shorter).otherwise(none), F.when(light, F.flatten(F.transform("prefix", pair))).otherwise(none))
-    posted = sets.where("n_shingles > 1").select("node", F.explode(lists).alias("list"))
-    met = posted.groupBy("list").agg(F.count("*").alias("n"), F.sum(F.xxhash64("node") % (1 << 40)).alias("members")).where("n > 1")
-    chosen = met.groupBy("n", "members").agg(F.min("list").alias("list")).select("list", "n").checkpoint()
-    return posted.join(checked_broadcast(chosen, BROADCAST_LISTS), "list")
+    posted = sets.where("n_shingles > 1").select("node", F.explode(lists).alias("entry")).select("node", "entry.*")
+    met = posted.groupBy("list").agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(node))").alias("members"), F.max("near").alias("near"))
+    chosen = met.where("n > 1 and near").groupBy("n", "members").agg(F.min("list").alias("list")).select("list", "n").checkpoint()
+    return posted.drop("near").join(checked_broadcast(chosen, BROADCAST_LISTS), "list")
 
 
 def _may_be_similar(a: np.ndarray, bins_a: np.ndarray, b: np.ndarray, bins_b: np.ndarray) -> np.ndarray:
