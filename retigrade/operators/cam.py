@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -19,7 +18,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StructField, St
 
 from retigrade.operators import pixels as P
 from retigrade.operators.common import spread
-from retigrade.operators.images import map_pixels, pixel_source
+from retigrade.operators.images import PRESETS, apply_stages, map_pixels, pixel_source, read_rows, record_batches
 
 CAM_KEY = ["model", "dataset", "split", "id_code"]
 
@@ -52,41 +51,35 @@ def cam_heatmaps(cam_inputs: DataFrame, cells: int = 49, key: Sequence[str] = CA
 
 def resize_heatmaps(heatmaps: DataFrame, size: int = 224, grid: int = 7, key: Sequence[str] = CAM_KEY) -> DataFrame:
     """Bilinear resize of each raw grid to ``size x size``, then scaled to [0, 1]."""
-    fields = [StructField("heatmap", ArrayType(DoubleType()))]
-    schema_keep = list(key)
-
-    def run(batches):
-        for batch in batches:
-            cols = batch.to_pydict()
-            out = {c: cols[c] for c in schema_keep}
-            maps = []
-            for raw in cols["raw"]:
-                grid_vals = np.asarray(raw, dtype=np.float64).reshape(grid, grid)
-                maps.append(P.scale01(P.resize_float(grid_vals, size, size)).ravel())
-            out["heatmap"] = maps
-            yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
-
     src = spread(heatmaps.select(*key, "raw"), key[-1])
-    schema = StructType([f for f in src.schema.fields if f.name in schema_keep] + fields)
+    schema = StructType([f for f in src.schema.fields if f.name in key] + [StructField("heatmap", ArrayType(DoubleType()))])
     arrow_schema = to_arrow_schema(schema)
-    return src.mapInArrow(run, schema)
+
+    def results(batches):
+        for row in read_rows(batches):
+            yield {**{c: row[c] for c in key}, "heatmap": _resized(row["raw"], grid, size)}
+
+    return src.mapInArrow(lambda batches: record_batches(results(batches), arrow_schema), schema)
+
+
+def _resized(raw: Sequence[float], grid: int, size: int) -> np.ndarray:
+    return P.scale01(P.resize_float(np.asarray(raw, dtype=np.float64).reshape(grid, grid), size, size))
 
 
 def overlay_heatmaps(
     images_with_maps: DataFrame, alpha: float = 0.5, size: int = 224, grid: int = 7, key: Sequence[str] = CAM_KEY
 ) -> DataFrame:
-    """Blend the jet-coloured heatmap onto the evaluation-form image (padded, resized, in [0, 1]).
+    """Blend the jet-coloured heatmap onto the image as its model saw it, in [0, 1].
 
-    ``images_with_maps`` holds a raw or RGB image per row plus the ``raw`` grid of
-    :func:`cam_heatmaps` and the key columns.
+    ``images_with_maps`` holds a raw or RGB image per row plus the ``raw`` grid of :func:`cam_heatmaps`, the
+    key columns and ``preset``, the preset whose evaluation form the model reads.
     """
-    keep = [*key, "raw"]
+    keep = [*key, "raw", "preset"]
     src = pixel_source(images_with_maps, keep)
 
     def blend(img, row):
-        shown = P.resize(P.square_pad(img), size, size).astype(np.float64) / 255.0
-        heat = P.scale01(P.resize_float(np.asarray(row["raw"], dtype=np.float64).reshape(grid, grid), size, size))
-        return {"overlay": P.overlay(shown, heat, alpha)}
+        shown = apply_stages(img, PRESETS[row["preset"]]["eval"], size).astype(np.float64) / 255.0
+        return {"overlay": P.overlay(shown, _resized(row["raw"], grid, size), alpha)}
 
     out = map_pixels(src, blend, [StructField("overlay", BinaryType())], keep)
     return out.select(*key, "path", "overlay")

@@ -14,7 +14,7 @@ get different augmentations.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from typing import Any
 
@@ -39,6 +39,9 @@ from retigrade.functions.images import image_valid
 from retigrade.operators import pixels as P
 from retigrade.operators.common import spread
 
+# Bytes of results that a task holds before it sends them on.
+OUT_BYTES = 32 << 20
+
 # Orders in which colour jitter applies brightness (0), contrast (1) and saturation (2).
 JITTER_ORDERS = ((0, 1, 2), (0, 2, 1), (1, 0, 2), (1, 2, 0), (2, 0, 1), (2, 1, 0))
 
@@ -86,6 +89,35 @@ def _decode(row: dict[str, Any]) -> np.ndarray:
     return np.frombuffer(row["_data"], dtype=np.uint8).reshape(row["_h"], row["_w"], 3)
 
 
+def read_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
+    """The rows of Arrow batches, turned into Python values one at a time."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield {name: column[i].as_py() for name, column in zip(batch.schema.names, batch.columns)}
+
+
+def record_batches(rows: Iterable[dict[str, Any]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """``rows`` in Arrow batches of about :data:`OUT_BYTES`, however many rows a task reads at once.
+
+    NumPy arrays are stored as bytes if they hold bytes, and as lists otherwise.
+    """
+    held: list[dict[str, Any]] = []
+    size = 0
+    for row in rows:
+        row = {c: v if not isinstance(v, np.ndarray) else v.tobytes() if v.dtype == np.uint8 else v.ravel() for c, v in row.items()}
+        held.append(row)
+        size += sum(v.nbytes if isinstance(v, np.ndarray) else len(v) if isinstance(v, bytes) else 8 for v in row.values())
+        if size >= OUT_BYTES:
+            yield _columns(held, schema)
+            held, size = [], 0
+    if held:
+        yield _columns(held, schema)
+
+
+def _columns(rows: list[dict[str, Any]], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({name: [row[name] for row in rows] for name in schema.names}, schema=schema)
+
+
 def map_pixels(
     src: DataFrame,
     fn: Callable[[np.ndarray, dict[str, Any]], dict[str, Any]],
@@ -103,24 +135,12 @@ def map_pixels(
     arrow_schema = to_arrow_schema(schema)
     out_names = [f.name for f in out_fields]
 
-    def run(batches):
-        for batch in batches:
-            cols = batch.to_pydict()
-            n = batch.num_rows
-            out: dict[str, list] = {c: cols[c] for c in keep}
-            for name in out_names:
-                out[name] = [None] * n
-            for i in range(n):
-                row = {c: cols[c][i] for c in cols}
-                res = fn(_decode(row), row)
-                for name in out_names:
-                    v = res.get(name)
-                    if isinstance(v, np.ndarray):
-                        v = v.tobytes() if v.dtype == np.uint8 else v.ravel()
-                    out[name][i] = v
-            yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
-
-    return src.mapInArrow(run, schema)
+    def results(batches):
+        for row in read_rows(batches):
+            found = fn(_decode(row), row)
+            yield {**{c: row[c] for c in keep}, **{name: found.get(name) for name in out_names}}
+
+    return src.mapInArrow(lambda batches: record_batches(results(batches), arrow_schema), schema)
 
 
 def _rgb_fields() -> list[StructField]:
@@ -360,18 +380,16 @@ def denormalize_images(tensors: DataFrame) -> DataFrame:
     )
     arrow_schema = to_arrow_schema(schema)
 
-    def run(batches):
+    def results(batches):
         for batch in batches:
-            cols = batch.to_pydict()
-            pixels = [
-                P.denormalize(np.asarray(t, dtype=np.float32), h, w).ravel()
-                for t, h, w in zip(cols["tensor"], cols["height"], cols["width"])
-            ]
-            yield pa.RecordBatch.from_pydict(
-                {"path": cols["path"], "height": cols["height"], "width": cols["width"], "pixels": pixels}, schema=arrow_schema
-            )
+            path, height, width, tensor = (batch.column(c) for c in ("path", "height", "width", "tensor"))
+            for i in range(batch.num_rows):
+                h, w = height[i].as_py(), width[i].as_py()
+                # The values are read from the Arrow buffer, not turned into Python objects.
+                values = tensor[i].values.to_numpy(zero_copy_only=False)
+                yield {"path": path[i].as_py(), "height": h, "width": w, "pixels": P.denormalize(values, h, w)}
 
-    return src.mapInArrow(run, schema)
+    return src.mapInArrow(lambda batches: record_batches(results(batches), arrow_schema), schema)
 
 
 # --------------------------------------------------------------------------- #
@@ -395,6 +413,38 @@ PRESETS = {
 }
 
 
+def apply_stages(img: np.ndarray, stages: Sequence[str], size: int = 224, row: dict[str, Any] | None = None) -> np.ndarray:
+    """One RGB image after a preset's stages, short of normalising; random stages read their parameters from ``row``."""
+    for stage in stages:
+        if stage == "crop":
+            img = P.crop_foreground(img)
+        elif stage == "pad":
+            img = P.square_pad(img)
+        elif stage == "clahe":
+            img = P.equalize_contrast(img)
+        elif stage == "resize":
+            img = P.resize(img, size, size)
+        elif stage == "flip":
+            img = P.flip(img, row["hflip"], row["vflip"])
+        elif stage.startswith("rotate"):
+            img = P.rotate(img, row["angle"] * float(stage[len("rotate") :]))
+        elif stage == "jitter":
+            order = JITTER_ORDERS[row["jitter_order"]]
+            img = P.color_jitter(img, row["brightness"], row["contrast"], row["saturation"], order)
+        elif stage == "blur":
+            img = P.gaussian_blur(img, row["sigma"])
+    return img
+
+
+def prepare_images(images: DataFrame, preset: str = "baseline", size: int = 224, keep: Sequence[str] = ()) -> DataFrame:
+    """RGB images after the stages of a preset that draw nothing at random.
+
+    Training reads these in every epoch, so that the costly stages run once per image.
+    """
+    stages = PRESETS[preset]["eval"]
+    return map_pixels(pixel_source(images, keep), lambda img, row: _as_rgb(apply_stages(img, stages, size)), _rgb_fields(), keep)
+
+
 def preprocess(
     images: DataFrame,
     preset: str = "baseline",
@@ -406,6 +456,7 @@ def preprocess(
     keep: Sequence[str] = (),
     summary: bool = False,
     pool: int | None = None,
+    prepared: bool = False,
 ) -> DataFrame:
     """Run a preset's stages in one Python pass and return ``path, <keep>, tensor`` (3 x size x size).
 
@@ -413,10 +464,13 @@ def preprocess(
     ``mean_0..2``, so a written tensor table can be checked without reading the tensors.
     With ``pool`` the tensor is average-pooled to ``3 x pool x pool`` values and
     returned as ``descriptor`` instead, so full tensors never leave the worker.
+    Images that are ``prepared`` come from :func:`prepare_images` with the same preset and size.
     """
     if preset not in PRESETS:
         raise ValueError(f"unknown preset {preset!r}; expected one of {sorted(PRESETS)}")
     stages = PRESETS[preset]["train" if train else "eval"]
+    if prepared:
+        stages = stages[stages.index("resize") + 1 :]
     passthrough = list(dict.fromkeys([*key, *keep]))
     src = pixel_source(images, passthrough)
     params: dict[str, F.Column] = {}
@@ -431,26 +485,7 @@ def preprocess(
         src = src.withColumns(params)
 
     def run(img, row):
-        for stage in stages:
-            if stage == "crop":
-                img = P.crop_foreground(img)
-            elif stage == "pad":
-                img = P.square_pad(img)
-            elif stage == "clahe":
-                img = P.equalize_contrast(img)
-            elif stage == "resize":
-                img = P.resize(img, size, size)
-            elif stage == "flip":
-                img = P.flip(img, row["hflip"], row["vflip"])
-            elif stage.startswith("rotate"):
-                img = P.rotate(img, row["angle"] * float(stage[len("rotate") :]))
-            elif stage == "jitter":
-                order = JITTER_ORDERS[row["jitter_order"]]
-                img = P.color_jitter(img, row["brightness"], row["contrast"], row["saturation"], order)
-            elif stage == "blur":
-                img = P.gaussian_blur(img, row["sigma"])
-            elif stage == "normalize":
-                break
+        img = apply_stages(img, stages, size, row)
         t = P.normalize(img)
         if pool:
             return {"descriptor": P.pooled(t, pool)}

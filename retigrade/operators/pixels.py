@@ -146,7 +146,7 @@ def square_pad(rgb: np.ndarray, fill: int = 0) -> np.ndarray:
     return out
 
 
-@lru_cache(maxsize=256)
+@lru_cache(maxsize=16)
 def _resample_weights(n_in: int, n_out: int) -> np.ndarray:
     """``n_out x n_in`` linear-interpolation weights with pixel centres at half-integers.
 
@@ -193,18 +193,12 @@ def flip(rgb: np.ndarray, horizontal: bool, vertical: bool) -> np.ndarray:
     return np.ascontiguousarray(out)
 
 
-@lru_cache(maxsize=64)
-def _centred_grid(h: int, w: int) -> tuple[np.ndarray, np.ndarray]:
-    yy, xx = np.mgrid[0:h, 0:w].astype(np.float64)
-    return yy - (h - 1) / 2.0, xx - (w - 1) / 2.0
-
-
 def rotate(rgb: np.ndarray, degrees: float, fill: int = 0) -> np.ndarray:
     """Rotate counter-clockwise about the centre, nearest neighbour, same size, ``fill`` outside."""
     h, w = rgb.shape[:2]
     theta = math.radians(degrees)
     cy, cx = (h - 1) / 2.0, (w - 1) / 2.0
-    dy, dx = _centred_grid(h, w)
+    dy, dx = np.arange(h)[:, None] - cy, np.arange(w)[None, :] - cx
     cos, sin = math.cos(theta), math.sin(theta)
     sx = cos * dx - sin * dy + cx
     sy = sin * dx + cos * dy + cy
@@ -267,11 +261,12 @@ def normalize(rgb: np.ndarray) -> np.ndarray:
 
 
 def pooled(tensor: np.ndarray, grid: int) -> np.ndarray:
-    """Average-pool a channel-major ``3 x S x S`` tensor to ``3 x grid x grid`` values (float32)."""
-    c, h, w = tensor.shape
-    ch, cw = h // grid, w // grid
-    cells = tensor[:, : ch * grid, : cw * grid].reshape(c, grid, ch, grid, cw)
-    return cells.mean(axis=(2, 4), dtype=np.float64).astype(np.float32).ravel()
+    """Average-pool a channel-major tensor to ``3 x grid x grid`` values (float32); every pixel is in one cell."""
+    _, h, w = tensor.shape
+    rows, columns = np.arange(grid) * h // grid, np.arange(grid) * w // grid
+    sums = np.add.reduceat(np.add.reduceat(tensor, rows, axis=1, dtype=np.float64), columns, axis=2)
+    pixels = np.outer(np.diff([*rows, h]), np.diff([*columns, w]))
+    return (sums / pixels).astype(np.float32).ravel()
 
 
 def denormalize(tensor: np.ndarray, height: int, width: int) -> np.ndarray:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from retigrade.functions import argmax_first, keyed_hash, ordinal_count, softmax_confidence
+from retigrade.functions import argmax_first, ordinal_count, softmax_confidence
 from retigrade.functions.grades import threshold_labels
 from retigrade.operators import heads as HD
 from retigrade.operators import history as H
@@ -40,9 +40,15 @@ def _head_logits(heads: list[tuple[int, list[float], float]]) -> F.Column:
     return F.array(*[HD.linear_logit("features", w, b) for _, w, b in heads])
 
 
-def _labelled_images(project: Project) -> DataFrame:
-    """Raw images of labelled rows with their key and grade (only files a label needs)."""
+def _labelled_images(project: Project, rows: DataFrame | None = None) -> DataFrame:
+    """Raw images of labelled rows with their key and grade (only files a label needs).
+
+    With ``rows``, an image for each of them, with their columns. Paths are joined first and the images last,
+    so that pixels move once.
+    """
     resolved = resolve_image_files(project.manifest(), project.table("image_files")).where(F.col("path").isNotNull())
+    if rows is not None:
+        resolved = resolved.join(rows, KEY, "inner")
     return project.table("fundus_images").join(resolved, "path", "inner")
 
 
@@ -56,39 +62,58 @@ def _epoch_draws(train_keys: DataFrame, epoch: int, seed: int, size: int = 32) -
 # --------------------------------------------------------------------------- #
 
 
+def _epoch_rows(prepared: DataFrame, train: DataFrame, preset: str, grid: int, seed: int, epoch: int, mix: bool) -> DataFrame:
+    """One epoch's draws: augmented ``features``, threshold labels and grade.
+
+    With ``mix``, rows are blended within their batch. Normalising and pooling keep weighted means, so blended
+    descriptors equal descriptors of blended tensors. A blended row takes the grade that outweighs.
+    """
+    draws = _epoch_draws(train.select(*KEY, "grade"), epoch, seed).select(*KEY, "epoch", "draw_id", "batch_id")
+    drawn = prepared.join(draws, KEY, "inner")
+    keep = ["epoch", "batch_id", "grade"]
+    rows = I.preprocess(drawn, preset, True, seed, epoch, key=("draw_id",), keep=keep, pool=grid, prepared=True)
+    rows = rows.withColumn("labels", threshold_labels("grade", K).cast("array<double>")).withColumnRenamed("descriptor", "tensor")
+    if mix:
+        rows = _mixup(rows.withColumnRenamed("labels", "thresholds"), seed)
+    grade = F.size(F.filter("labels", lambda y: y > 0.5)).cast("int")
+    return rows.select("draw_id", F.col("tensor").alias("features"), F.col("labels").alias("thresholds"), grade.alias("grade"))
+
+
 def train_grader(
     spark: SparkSession,
     root: str,
     head: str = "ordinal",
-    epochs: int = 2,
+    epochs: int = 10,
     seed: int = SEED,
     preset: str = "cropped",
-    grid: int = 4,
+    grid: int = 8,
+    mix: bool = False,
     run_dir: str | None = None,
     stop_after: int | None = None,
-    max_iter: int = 100,
+    max_iter: int = 40,
     tol: float = 1e-4,
     l2: float = 1e-3,
 ) -> DataFrame:
     """Train a grader on augmented images epoch by epoch: resample, augment, fit, validate, checkpoint.
 
     The grader is a linear head over pooled image descriptors (the preset's
-    tensor average-pooled to ``3 x grid x grid`` values). Each epoch draws a
-    class-balanced sample of the training fold, augments every drawn image with
-    the preset's training stages (random parameters keyed by seed, epoch and
-    draw), pools it in the same pass, and fits the head on the drawn rows; the
-    validation fold is pooled once in evaluation form. The head and the epoch's
-    history rows are written under ``run_dir`` before the next epoch starts, so
-    a stopped run resumes from its history. The best epoch (lowest validation
-    loss for ordinal heads, highest validation accuracy for softmax heads) is
-    copied to ``run_dir/best``. Each epoch's fit stops at MLlib's usual tolerance
-    (``max_iter``, ``tol``) with feature standardisation on and an L2 penalty
-    ``l2`` strong enough to keep resampled (duplicated) draws from being
-    separable; the epochs, not one fit, carry the training. Returns
+    tensor average-pooled to ``3 x grid x grid`` values). Images pass the
+    preset's fixed stages once. Each epoch draws a class-balanced sample of the
+    training fold, augments every drawn image (random parameters keyed by seed,
+    epoch and draw), with ``mix`` blends rows within batches, and adds the rows
+    to those of the epochs before. The head is fitted on all of them, so later
+    epochs build on earlier ones. The head and the epoch's history rows are
+    written under ``run_dir`` before the next epoch starts: a stopped run goes on
+    from there and ends with the same head as one that was never stopped. The
+    best epoch (lowest validation loss for ordinal heads, highest validation
+    accuracy for softmax heads) is copied to ``run_dir/best``. An epoch's fit stops
+    after ``max_iter`` steps or at tolerance ``tol``, with feature standardisation on; the L2 penalty ``l2`` keeps repeated draws from being separable. Returns
     the history with improvement and best flags.
     """
     if head not in ("ordinal", "softmax"):
         raise ValueError("head must be 'ordinal' or 'softmax'")
+    if mix and head != "ordinal":
+        raise ValueError("blended labels need an ordinal head")
     project = Project(spark, root)
     run_dir = run_dir or new_run_dir(spark, f"train_{head}_model")
     run_id = run_dir.rstrip("/").rsplit("/", 1)[-1]
@@ -96,49 +121,44 @@ def train_grader(
     if not versions(spark, f"{run_dir}/manifest"):
         write_version(training_manifest(project.source_split()), f"{run_dir}/manifest", 0)
     manifest = spark.read.parquet(f"{run_dir}/manifest/v=0")
-    images = _labelled_images(project).join(manifest.select(*KEY), KEY, "left_semi")
     train = manifest.where(F.col("fold") == "train")
-    if not versions(spark, f"{run_dir}/val_descriptors"):
-        val_imgs = images.join(manifest.where(F.col("fold") == "val").select(*KEY), KEY, "left_semi")
-        write_version(I.descriptors(val_imgs, preset, grid, keep=KEY), f"{run_dir}/val_descriptors", 0)
-    val = (
-        spark.read.parquet(f"{run_dir}/val_descriptors/v=0")
-        .join(manifest.select(*KEY, "grade", "thresholds"), KEY, "inner")
-        .withColumnRenamed("descriptor", "features")
-    )
+    if not versions(spark, f"{run_dir}/images"):
+        images = _labelled_images(project, manifest.select(*KEY, "fold"))
+        write_version(I.prepare_images(images, preset, keep=[*KEY, "grade", "fold"]), f"{run_dir}/images", 0)
+    prepared = spark.read.parquet(f"{run_dir}/images/v=0")
+    if not versions(spark, f"{run_dir}/validation"):
+        val = I.preprocess(prepared.where(F.col("fold") == "val"), preset, keep=["grade"], pool=grid, prepared=True)
+        labels = threshold_labels("grade", K).cast("array<double>").alias("thresholds")
+        write_version(val.select(F.col("descriptor").alias("features"), labels, "grade"), f"{run_dir}/validation", 0)
+    val = spark.read.parquet(f"{run_dir}/validation/v=0")
     pw = [r["pos_weight"] for r in S.threshold_weights(train).orderBy("threshold").collect()]
-    start = 0
+    # Logits are a column of their own, as losses and predictions read them many times.
+    logits, start = F.col("logits"), 0
     if versions(spark, f"{run_dir}/history_marks"):
         state = H.resume_state(spark.read.parquet(f"{run_dir}/history")).first()
         start = state["next_epoch"] if state else 0
     for epoch in range(start, epochs):
-        draws = _epoch_draws(train.select(*KEY, "grade"), epoch, seed)
-        drawn = images.join(draws.select(*KEY, "epoch", "draw_id", "batch_id"), KEY, "inner")
-        augmented = I.preprocess(drawn, preset, True, seed, epoch, key=("draw_id",), keep=["epoch", "batch_id", *KEY], pool=grid)
-        write_table(augmented, f"{run_dir}/epochs/epoch={epoch}/descriptors")
-        rows = (
-            spark.read.parquet(f"{run_dir}/epochs/epoch={epoch}/descriptors")
-            .join(train.select(*KEY, "grade", "thresholds"), KEY, "inner")
-            .withColumnRenamed("descriptor", "features")
-            .withColumn("sample_weight", F.lit(1.0))
-        )
+        write_table(_epoch_rows(prepared, train, preset, grid, seed, epoch, mix), f"{run_dir}/draws/{epoch}")
+        rows = spark.read.parquet(f"{run_dir}/draws/{epoch}")
+        soft = [F.col("thresholds")[t].alias(f"label_{t + 1}") for t in range(K - 1)]
+        seen = spark.read.parquet(*[f"{run_dir}/draws/{e}" for e in range(epoch + 1)])
+        seen = seen.select("features", "grade", F.lit(1.0).alias("sample_weight"), *soft)
         if head == "ordinal":
-            heads, _, _ = HD.fit_ordinal_head(rows, pw, l2=l2, max_iter=max_iter, tol=tol, standardize=True)
-            logits = _head_logits(heads)
+            labels = [f"label_{t}" for t in range(1, K)]
+            heads, _, _ = HD.fit_ordinal_head(seen, pw, l2=l2, label_cols=labels, max_iter=max_iter, tol=tol, standardize=True)
             loss = ordinal_bce(logits, F.col("thresholds"), pw)
             pred = ordinal_count(logits, K - 1)
         else:
-            heads, _, _ = HD.fit_softmax_head(rows, K, l2=l2, max_iter=max_iter, tol=tol, standardize=True)
-            logits = _head_logits(heads)
+            heads, _, _ = HD.fit_softmax_head(seen, K, l2=l2, max_iter=max_iter, tol=tol, standardize=True)
             m = F.array_max(logits)
-            lse = m + F.log(sum(F.exp(logits[j] - m) for j in range(len(heads))))
+            lse = m + F.log(sum(F.exp(logits[j] - m) for j in range(K)))
             loss = lse - F.element_at(logits, F.col("grade") + 1)
             pred = argmax_first(logits)
         write_table(HD.heads_frame(spark, heads, "output"), f"{run_dir}/checkpoints/epoch={epoch}")
         phases = rows.select("grade", "features", "thresholds", F.lit("train").alias("phase")).unionByName(
             val.select("grade", "features", "thresholds", F.lit("val").alias("phase"))
         )
-        hist = phases.groupBy("phase").agg(
+        hist = phases.withColumn("logits", _head_logits(heads)).groupBy("phase").agg(
             F.count(F.lit(1)).alias("n_samples"),
             F.avg((pred == F.col("grade")).cast("double")).alias("accuracy"),
             F.avg(loss).alias("loss"),
@@ -170,15 +190,13 @@ def train_grader(
 
 
 def train_ordinal_model(spark: SparkSession, root: str) -> DataFrame:
-    """Ordinal grader trained on augmented images for two epochs, stopped after the first and resumed."""
-    run_dir = new_run_dir(spark, "train_ordinal_model")
-    train_grader(spark, root, "ordinal", epochs=2, preset="cropped", run_dir=run_dir, stop_after=1)
-    return train_grader(spark, root, "ordinal", epochs=2, preset="cropped", run_dir=run_dir)
+    """Ordinal grader trained on cropped, augmented and blended images; the epoch of lowest validation loss is kept."""
+    return train_grader(spark, root, "ordinal", preset="cropped", mix=True)
 
 
 def train_softmax_model(spark: SparkSession, root: str) -> DataFrame:
     """Five-class grader trained on contrast-equalised, augmented images; the most accurate epoch is kept."""
-    return train_grader(spark, root, "softmax", epochs=2, preset="clahe")
+    return train_grader(spark, root, "softmax", preset="clahe")
 
 
 # --------------------------------------------------------------------------- #
@@ -186,20 +204,24 @@ def train_softmax_model(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------- #
 
 
-def mixup(spark: SparkSession, root: str, epoch: int = 0, seed: int = SEED, preset: str = "cropped") -> DataFrame:
+def mixup(
+    spark: SparkSession, root: str, epoch: int = 0, seed: int = SEED, preset: str = "cropped", out_dir: str | None = None
+) -> DataFrame:
     """Epoch batches of augmented tensors mixed pairwise with their threshold labels.
 
-    Returns one row per draw: batch, whether its batch was mixed, the weight,
-    the partner draw, the blended labels and the mean of the blended tensor.
+    Writes the blended tensors as ``batches`` under ``out_dir``. Returns one row per
+    draw: batch, whether its batch was mixed, the weight, the partner draw, the
+    blended labels and the mean of the blended tensor.
     """
+    out_dir = out_dir or new_run_dir(spark, "mixup")
     project = Project(spark, root)
     train = project.training_fold()
     draws = _epoch_draws(train.select(*KEY, "grade"), epoch, seed)
-    drawn = _labelled_images(project).join(draws.select(*KEY, "epoch", "draw_id", "batch_id"), KEY, "inner")
+    drawn = _labelled_images(project, draws.select(*KEY, "epoch", "draw_id", "batch_id"))
     tensors = I.preprocess(drawn, preset, True, seed, epoch, key=("draw_id",), keep=["epoch", "batch_id", "grade"])
     tensors = tensors.withColumn("thresholds", threshold_labels("grade", K))
-    mixed = _mixup(tensors, seed)
-    return mixed.select("epoch", "batch_id", "draw_id", "mixed", "lam", "partner", "labels", "tensor_mean")
+    write_table(_mixup(tensors, seed), f"{out_dir}/batches")
+    return spark.read.parquet(f"{out_dir}/batches").select("epoch", "batch_id", "draw_id", "mixed", "lam", "partner", "labels", "tensor_mean")
 
 
 # --------------------------------------------------------------------------- #
@@ -255,7 +277,7 @@ def score_images_with_network(
     scored = score_images(desc, centroid_network(centroids), K)
     model = f"centroid{dim}_{preset}"
     out = scored.select(
-        keyed_hash(SEED, f"score:{model}", *KEY).alias("score_id"),
+        F.xxhash64(F.lit(model), *KEY).alias("score_id"),
         F.lit(model).alias("model"),
         *KEY,
         "logits",

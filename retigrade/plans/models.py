@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from retigrade.operators import cam as C
 from retigrade.operators import heads as HD
 from retigrade.operators.files import resolve_image_files
+from retigrade.operators.images import PRESETS
 from retigrade.operators.sampling import sample_rows, threshold_weights as _threshold_weights
 from retigrade.plans.common import KEY, TARGET, TARGET_SPLIT, Project
 from retigrade.plans.training import SEED, training_manifest
@@ -94,11 +95,15 @@ def cam_heatmaps_resized(spark: SparkSession, root: str, size: int = 224) -> Dat
 def _maps_with_images(project: Project, maps: DataFrame) -> DataFrame:
     resolved = resolve_image_files(project.manifest(), project.table("image_files")).where(F.col("path").isNotNull())
     keyed = maps.select(*C.CAM_KEY, "raw").join(resolved.select(*KEY, "path"), KEY, "inner")
+    # A model without a known preset is taken to read padded, resized images.
+    presets = project.table("models").groupBy("model").agg(F.max("preset").alias("preset"))
+    preset = F.when(F.col("preset").isin(*PRESETS), F.col("preset")).otherwise("baseline")
+    keyed = keyed.join(presets, "model", "left").withColumn("preset", preset)
     return project.table("fundus_images").join(keyed, "path", "inner")
 
 
 def overlay_heatmaps(spark: SparkSession, root: str, alpha: float = 0.5) -> DataFrame:
-    """Jet-coloured heatmaps blended onto the padded, resized images they explain."""
+    """Jet-coloured heatmaps blended onto the images they explain, each prepared as its model reads it."""
     project = Project(spark, root)
     maps = C.cam_heatmaps(project.table("cam_inputs"))
     return C.overlay_heatmaps(_maps_with_images(project, maps), alpha)
@@ -117,7 +122,8 @@ def explain_samples(
 ) -> DataFrame:
     """Pick sample target images that have attribution inputs, compute their heatmaps and overlays.
 
-    Writes the overlays and returns one row per explained image.
+    Writes the overlays and returns one row per explained image, with its true grade and the
+    model's latest prediction (null where it has no valid score).
     """
     project = Project(spark, root)
     out_dir = out_dir or new_run_dir(spark, "explain_samples")
@@ -130,8 +136,9 @@ def explain_samples(
     chosen = maps.join(picked.select(*KEY, "grade"), KEY, "inner")
     write_table(C.overlay_heatmaps(_maps_with_images(project, chosen), alpha), f"{out_dir}/overlays")
     overlays = spark.read.parquet(f"{out_dir}/overlays")
-    return chosen.join(overlays.select(*KEY, "path", "overlay"), KEY, "left").select(
-        "model", *KEY, "grade", "n_channels", "heatmap", "path", "overlay"
+    predicted = project.predictions().where(F.col("model") == model).select(*KEY, "pred")
+    return chosen.join(overlays.select(*KEY, "path", "overlay"), KEY, "left").join(predicted, KEY, "left").select(
+        "model", *KEY, "grade", "pred", "n_channels", "heatmap", "path", "overlay"
     )
 
 

@@ -13,6 +13,10 @@ from retigrade.streaming import labels as SL
 from retigrade.streaming import scores as SS
 
 
+# Batches in which stored scores are merged.
+MERGED_BATCHES = 3
+
+
 def _source_glob(root: str, name: str) -> str:
     """A pattern that matches exactly the named table; streams accept a single file only as a pattern."""
     return f"{root.rstrip('/')}/{name}[.]parquet"
@@ -45,19 +49,18 @@ def stream_score_monitor(spark: SparkSession, root: str, out_dir: str | None = N
 
 
 def latest_scores_merge(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Merge scoring output into a latest-score table, one dataset's scores per batch.
+    """Merge scoring output into a latest-score table in batches that cut across images.
 
-    Every batch is merged in turn (datasets in descending name order, so later
-    batches hold older scores for some keys) and the first batch is merged a
-    second time; the table ends with the latest score of every key.
+    Scores of one image are spread over the batches whatever their age, so older ones also arrive after newer
+    ones, and the first batch is merged a second time; the table ends with the latest score of every key.
     """
     project = Project(spark, root)
     out_dir = out_dir or new_run_dir(spark, "latest_scores_merge")
     target = f"{out_dir}/latest_scores"
     scores = project.table("model_scores")
-    names = sorted((r["dataset"] for r in scores.select("dataset").distinct().collect()), reverse=True)
-    for name in names + names[:1]:
-        SS.merge_latest_scores(spark, target, scores.where(F.col("dataset") == name))
+    batch = F.pmod(F.xxhash64("score_id"), F.lit(MERGED_BATCHES))
+    for number in (*range(MERGED_BATCHES), 0):
+        SS.merge_latest_scores(spark, target, scores.where(batch == number))
     return read_current(spark, target).select(*SS.LATEST_COLUMNS)
 
 
