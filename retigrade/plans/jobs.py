@@ -37,7 +37,7 @@ K = 5
 
 
 def _head_logits(heads: list[tuple[int, list[float], float]]) -> F.Column:
-    return F.array(*[HD.linear_logit("features", w, b) for _, w, b in heads])
+    return F.array(*[HD.dot_logit("features", w, b) for _, w, b in heads])
 
 
 def _labelled_images(project: Project, rows: DataFrame | None = None) -> DataFrame:
