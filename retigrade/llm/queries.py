@@ -54,8 +54,11 @@ def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_document_secrets(spark: SparkSession, root: str) -> DataFrame:
-    """Credentials in every document, with how many look live and how many are widely copied examples."""
-    found = secrets.scan_secrets(read_table(spark, root, "documents"))
+    """Credentials in every document, with how many look live and how many are widely copied examples.
+
+    Sources stand in for owners. As a copied document takes its credentials along, a value in two sources still looks live.
+    """
+    found = secrets.scan_secrets(read_table(spark, root, "documents"), max_owners=2)
     count = lambda rank: F.size(F.filter("base", lambda s: s["rank"] == rank)).cast("bigint")
     return found.select(
         "doc_id", *[count(i).alias(f"n_{k.name}") for i, k in enumerate(secrets.BASE_KINDS)],

@@ -1,8 +1,8 @@
 """Find credentials in text and tell live-looking ones from widely copied examples.
 
 Candidates are found by their form. Their hashes are then counted over the whole corpus by distinct
-repositories and owners: a key that several owners hold is an example copied from documentation,
-one that a single owner holds looks live. Only column functions are used, and only texts with
+repositories and owners: a key that several owners or many repositories hold is an example copied
+from documentation, one that few hold looks live. Only column functions are used, and only texts with
 a candidate leave the first pass.
 """
 
@@ -33,7 +33,7 @@ BASE_KINDS = (
     Kind("hex", r"[0-9a-f]{24,}"),
 )
 
-# Reported only if no more than a few owners hold the value: issued token formats, and private key blocks.
+# Reported only if few owners and repositories hold the value: issued token formats, and private key blocks.
 OWNED_KINDS = (
     Kind("issued", r"(?:gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|[sr]k_live_[A-Za-z0-9]{16,}|AIza[A-Za-z0-9_-]{35}|eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,})"),
     Kind("private", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]{40,}"),
@@ -42,6 +42,9 @@ OWNED_KINDS = (
 # A value held by more owners than this is a copied example.
 MAX_OWNERS = 1
 
+# So is one in more repositories than this, even if they all have one owner.
+MAX_REPOSITORIES = 10
+
 _SPAN = "array<struct<start:int,rank:int,end:int,hash:string>>"
 
 
@@ -101,7 +104,9 @@ def spans_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, one), ",")
 
 
-def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source", max_owners: int = MAX_OWNERS, keep: list[str] | None = None) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, repository: str = "doc_id", owner: str = "source", max_owners: int = MAX_OWNERS, keep: list[str] | None = None, max_repositories: int = MAX_REPOSITORIES
+) -> DataFrame:
     """``keep`` (default: the repository and owner) with each document's secrets.
 
     ``base`` holds the spans of the base kinds and ``spans`` all reported ones, by start and
@@ -114,7 +119,7 @@ def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     found = find_candidates(own, [*keep, "_repository", "_owner"]).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
     each = found.select("_row", F.col("_repository").alias("repository"), F.col("_owner").alias("owner"), F.explode(F.concat("base", "owned")).alias("span"))
     each = each.withColumn("hash", F.col("span.hash"))
-    judged = each.join(count_owners(each), "hash").withColumn("live", F.col("owners") <= max_owners)
+    judged = each.join(count_owners(each), "hash").withColumn("live", (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories))
     reported = judged.where(F.col("live") | (F.col("span.rank") < len(BASE_KINDS)))
     spans = reported.groupBy("_row").agg(
         F.sort_array(F.collect_list("span")).alias("spans"),
