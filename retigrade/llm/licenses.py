@@ -8,6 +8,7 @@ more words occur once. The share of a template's words that align is its coverag
 from __future__ import annotations
 
 from bisect import bisect_left
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +31,36 @@ NOTICES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0",
 }
 
+_GNU = (
+    "This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published by the Free Software Foundation, "
+    "either version {version} of the License, or (at your option) any later version. This {work} is distributed in the hope that it will be useful, but WITHOUT ANY "
+    "WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more details."
+)
+
+# Headers that licenses recommend for source files.
+HEADERS = {
+    "AGPL-3.0": _GNU.format(work="program", name="Affero General Public License", version="3"),
+    "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at "
+    "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, "
+    "WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License.",
+    "GPL-2.0": _GNU.format(work="program", name="General Public License", version="2"),
+    "GPL-3.0": _GNU.format(work="program", name="General Public License", version="3"),
+    "LGPL-2.1": _GNU.format(work="library", name="Lesser General Public License", version="2.1"),
+    "LGPL-3.0": _GNU.format(work="library", name="Lesser General Public License", version="3"),
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+}
+
+# Whole license texts, one file per SPDX identifier.
+TEXTS = Path(__file__).parent / "license_texts"
+
 COVERAGE = 0.85
 
 
+def all_notices() -> list[tuple[str, str]]:
+    """License and text of every known notice, header and whole license."""
+    return [*NOTICES.items(), *HEADERS.items(), *((p.stem, p.read_text(encoding="utf-8")) for p in sorted(TEXTS.glob("*.txt")))]
+
+
 def patience(text: list, template: list) -> list[tuple[int, int]]:
     """Aligned places (text, template), increasing in both."""
     pairs: list[tuple[int, int]] = []
@@ -80,25 +108,31 @@ def _anchors(text: list, template: list, a0: int, a1: int, b0: int, b1: int) ->
 def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, coverage: float = COVERAGE, key: str = "doc_id") -> DataFrame:
     """One row per document and license found: ``key``, ``license``, ``coverage``, and the ``start`` and ``end`` word.
 
-    Of the notices that align on the same words only the best covered stays (the longer of equals). The whole
-    text is searched around every place of a template's rarest words. Null and empty texts hold none.
+    Of the notices that align on the same words only the one with the most words aligned beyond those it lacks
+    stays. The whole text is searched around every place of a template's rarest words. Null and empty texts hold none.
     """
-    notices = NOTICES if notices is None else notices
-    names = list(notices)
-    split = split_words(pa.array([notices[n] for n in names], pa.string()), PUNCTUATION)
+    known = all_notices() if notices is None else list(notices.items())
+    names = [name for name, _ in known]
+    split = split_words(pa.array([text for _, text in known], pa.string()), PUNCTUATION)
     templates = [split.hashes[a:b].tolist() for a, b in zip(split.first[:-1], split.first[1:])]
     held = np.unique(split.hashes)
     key_type = docs.schema[key].dataType.simpleString()
 
     def run(batches):
+        weights = np.array([np.bincount(np.searchsorted(held, np.array(t, np.uint64)), minlength=len(held)) for t in templates]).reshape(len(templates), -1)
+        least = coverage * weights.sum(axis=1)
         for texts, keys in batches:
             words = split_words(texts, PUNCTUATION)
             at = np.minimum(np.searchsorted(held, words.hashes), max(len(held) - 1, 0))
             inside = held[at] == words.hashes if len(held) else np.zeros(len(words.hashes), bool)
-            # Distinct template words in each text bound its coverage of every template.
+            # The template words that a text holds bound its coverage of every template.
             pairs = np.unique(words.row[inside] * max(len(held), 1) + at[inside])
-            some = np.flatnonzero(np.bincount(pairs // max(len(held), 1), minlength=words.n_rows) >= coverage * min((len(set(t)) for t in templates), default=1))
-            found = [(int(r), *f) for r in some for f in _find(words.hashes[words.first[r] : words.first[r + 1]], templates, coverage)]
+            edges = np.searchsorted(pairs, np.arange(words.n_rows + 1) * max(len(held), 1))
+            found = []
+            for r in np.flatnonzero(np.diff(edges)).tolist():
+                likely = np.flatnonzero(weights[:, pairs[edges[r] : edges[r + 1]] % len(held)].sum(axis=1) >= least).tolist()
+                if likely:
+                    found += [(r, *f) for f in _find(words.hashes[words.first[r] : words.first[r + 1]], templates, coverage, likely)]
             rows = pa.array([f[0] for f in found], pa.int64())
             columns = [pa.array([f[i] for f in found], kind) for i, kind in ((2, pa.float64()), (3, pa.int64()), (4, pa.int64()))]
             yield pa.record_batch([keys.take(rows), pa.array([names[f[1]] for f in found], pa.string()), *columns], names=[key, "license", "coverage", "start", "end"])
@@ -106,10 +140,11 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, covera
     return gather(docs, "text", run, f"`{key}` {key_type}, license string, coverage double, start long, end long", [key])
 
 
-def _find(text: np.ndarray, templates: list[list[int]], coverage: float) -> list[tuple[int, float, int, int]]:
-    """Template, coverage, start and end of the notices in one text, best first, without overlaps."""
+def _find(text: np.ndarray, templates: list[list[int]], coverage: float, likely: list[int]) -> list[tuple[int, float, int, int]]:
+    """Template, coverage, start and end of the ``likely`` notices in one text, best first, without overlaps."""
     found = []
-    for number, template in enumerate(templates):
+    for number in likely:
+        template = templates[number]
         if not template:
             continue
         places = {w: np.flatnonzero(text == np.uint64(w)) for w in set(template)}
@@ -118,13 +153,18 @@ def _find(text: np.ndarray, templates: list[list[int]], coverage: float) -> list
         # A covered notice lacks few words, so it holds one of the rarest; each place of those is tried.
         spare = int((1 - coverage) * len(template))
         ordered = sorted(places, key=lambda w: (len(places[w]), template.index(w)))[: spare + 1]
+        tried = None
         for place in np.unique(np.concatenate([places[w] - template.index(w) for w in ordered])).tolist():
+            # The part searched reaches far enough to cover places close by, which long templates have many of.
+            if tried is not None and len(template) > 40 and place - tried < len(template) // 4:
+                continue
+            tried = place
             start = max(place - len(template) // 2, 0)
             pairs = patience(text[start : place + 2 * len(template)].tolist(), template)
             if len(pairs) >= coverage * len(template):
                 found.append((len(pairs) / len(template), len(template), number, start + pairs[0][0], start + pairs[-1][0] + 1))
     kept: list = []
-    for share, _, number, start, end in sorted(found, key=lambda f: (-f[0], -f[1], f[3], f[2])):
+    for share, _, number, start, end in sorted(found, key=lambda f: (round((1 - 2 * f[0]) * f[1]), -f[0], f[3], f[2])):
         if all(end <= k[2] or start >= k[3] for k in kept):
             kept.append((number, share, start, end))
     return kept
