@@ -9,7 +9,6 @@ files stay narrow and readers can skip files by any of the dimensions.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 from functools import reduce
 from operator import add
@@ -59,10 +58,26 @@ def hilbert_index(levels: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _text_number(col: Column, skip: int) -> Column:
-    """The six bytes after the first ``skip`` as a number, in the order of the strings."""
-    digits = F.rpad(F.hex(F.substring(col.cast("binary"), skip + 1, 6)), 12, "0")
-    return F.conv(digits, 16, 10).cast("double")
+def _string_level(docs: DataFrame, name: str, bits: int) -> Column:
+    """Level of a string column by the exact row counts of its distinct values in sorted order; null is 0.
+
+    Values are counted per range of the order, so only the ranges' sums and the least value of each level reach the driver.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    counts = docs.groupBy(F.col(name).alias("value")).agg(F.count("*").alias("n"))
+    counts = counts.repartitionByRange(F.col("value")).withColumn("part", F.spark_partition_id()).checkpoint()
+    before, total = [], 0
+    for part, n in sorted(counts.groupBy("part").agg(F.sum("n")).collect()):
+        before.append((part, total))
+        total += n
+    if not total:
+        return F.lit(0)
+    starts = docs.sparkSession.createDataFrame(before, "part int, start long")
+    rows = F.col("start") + F.sum("n").over(Window.partitionBy("part").orderBy("value")) - F.col("n")
+    levels = counts.join(F.broadcast(starts), "part").select("value", F.floor(rows * 2**bits / total).cast("int").alias("level"))
+    cuts = sorted(levels.where("value is not null").groupBy("level").agg(F.min("value")).collect())
+    steps = [F.when(F.col(name) >= F.lit(value), level - below).otherwise(0) for (level, value), below in zip(cuts, [0, *(c[0] for c in cuts)])]
+    return reduce(add, steps, F.lit(0))
 
 
 def _steps(docs: DataFrame, dimensions: Sequence[str]) -> list[Column]:
@@ -74,11 +89,6 @@ def _steps(docs: DataFrame, dimensions: Sequence[str]) -> list[Column]:
         if lo is None:
             steps.append(F.lit(-1))
             continue
-        if isinstance(docs.schema[name].dataType, StringType):
-            lo, hi = lo.encode(), hi.encode()
-            skip = len(os.path.commonprefix([lo, hi]))
-            value = _text_number(value, skip)
-            lo, hi = (int.from_bytes(x[skip : skip + 6].ljust(6, b"\0"), "big") for x in (lo, hi))
         scaled = (value.cast("double") - F.lit(float(lo))) / F.lit(max(float(hi) - float(lo), 1e-300))
         steps.append(F.coalesce(F.floor(scaled * (FINE - 1)).cast("int"), F.lit(-1)))
     return steps
@@ -89,6 +99,13 @@ def quantise(docs: DataFrame, dimensions: Sequence[str], bits: int) -> list[Colu
 
     Counts are exact over all rows; at most ``FINE + 1`` of them per dimension reach the driver.
     """
+    strings = {d: _string_level(docs, d, bits) for d in dimensions if isinstance(docs.schema[d].dataType, StringType)}
+    numbers = [d for d in dimensions if d not in strings]
+    found = dict(zip(numbers, _number_levels(docs, numbers, bits))) if numbers else {}
+    return [strings[d] if d in strings else found[d] for d in dimensions]
+
+
+def _number_levels(docs: DataFrame, dimensions: Sequence[str], bits: int) -> list[Column]:
     steps = _steps(docs, dimensions)
     pairs = F.explode(F.array(*[F.struct(F.lit(i).alias("d"), s.alias("step")) for i, s in enumerate(steps)]))
     counts = docs.select(pairs.alias("p")).groupBy("p.d", "p.step").count().collect()
