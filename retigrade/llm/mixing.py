@@ -128,7 +128,7 @@ def mix_sources(docs: DataFrame, key: str, weights: Sequence[float] = (1, 2, 3),
 
     ``docs`` needs ``source`` and ``size`` (words). Equal-sized documents of a source share its copies
     evenly; a hash of ``key`` says which get one more, so reruns agree. Documents without words
-    get no copy. A null source is a source of its own. Columns with the names of the results are replaced.
+    get no copy, and a source without any words has the target 0. A null source is a source of its own. Columns with the names of the results are replaced.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.drop("source_size", "target", "copies").withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int"))
@@ -136,7 +136,7 @@ def mix_sources(docs: DataFrame, key: str, weights: Sequence[float] = (1, 2, 3),
     groups = counts.groupBy("source", "size").agg(F.sum("_n").alias("n"))
     targets = source_targets(groups.select("source", (F.col("size") * F.col("n")).alias("size")), weights, limit)
     groups = groups.where(F.col("size") > 0)
-    state = solve_multipliers(groups, targets, limit)
+    state = solve_multipliers(groups, targets.where("source_size > 0"), limit)
     copies = _whole_copies(groups, state, limit).withColumnsRenamed({"source": "_s", "size": "_z"})
 
     start = F.sum("_n").over(Window.partitionBy("source", "size").orderBy("_bucket")) - F.col("_n")
@@ -147,7 +147,7 @@ def mix_sources(docs: DataFrame, key: str, weights: Sequence[float] = (1, 2, 3),
     same = F.col("source").eqNullSafe(F.col("_s")) & (F.col("size") == F.col("_z")) & (F.col("_bucket") == F.col("_b"))
     extra = (F.col("_start") + F.col("_local") < F.col("copies") % F.col("n")).cast("int")
     ranked = ranked.join(plan, same, "left").withColumn("copies", F.coalesce(F.expr("copies div n") + extra, F.lit(0)).cast("int"))
-    own = state.select(F.col("source").alias("_source"), "source_size", "target")
+    own = targets.select(F.col("source").alias("_source"), "source_size", "target")
     out = ranked.join(own, F.col("source").eqNullSafe(F.col("_source")))
     return out.select(*[c for c in docs.columns if c != "_bucket"], "source_size", "target", "copies")
 
