@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retigrade.llm import decontamination, language_model, licenses, mixing, near_duplicates, passages, quality, secrets, sharding, toxicity
-from retigrade.session import ensure_checkpoint_dir
+from retigrade.llm import decontamination, language_model, licenses, mixing, near_duplicates, passages, quality, secrets, sharding, toxicity, warc, whitening
+from retigrade.session import ensure_checkpoint_dir, new_run_dir
 from retigrade.sources.tables import read_table
 
 
@@ -92,3 +92,24 @@ def find_license_notices(spark: SparkSession, root: str) -> DataFrame:
 def find_shared_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of 50 or more words that documents share with others."""
     return passages.find_passages(read_table(spark, root, "documents"))
+
+
+def whiten_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable embedding along the four whitened directions of largest variance, one row each."""
+    found = whitening.whiten(read_table(spark, root, "embeddings").select("vec_id", "embedding"))
+    parts = found.select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "part"))
+    # A deviation too large for a whole number of 64 bits is null.
+    return parts.select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", F.expr("try_cast(deviation as bigint)").alias("deviation"),
+        F.col("part.whitened").alias("whitened"), F.col("part.explained").alias("explained"), "identity_error",
+    )
+
+
+def archive_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages as WARC archives and report the records that are read back from them."""
+    pages, folder = read_table(spark, root, "pages"), new_run_dir(spark, "page_archives")
+    warc.write_archives(warc.mark_revisits(pages), folder)
+    ids = pages.schema["page_id"].dataType
+    return warc.read_archives(spark, folder, payloads=False).select(
+        F.col("page_id").cast(ids), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(ids)
+    )
