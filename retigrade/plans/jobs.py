@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from retigrade.functions import argmax_first, ordinal_count, softmax_confidence
+from retigrade.functions import argmax_first, logsumexp, ordinal_count, softmax_confidence
 from retigrade.functions.grades import threshold_labels
 from retigrade.operators import heads as HD
 from retigrade.operators import history as H
 from retigrade.operators import images as I
 from retigrade.operators import metrics as M
 from retigrade.operators import sampling as S
+from retigrade.operators.descent import learning_rate, train_epoch
 from retigrade.operators.files import resolve_image_files
 from retigrade.operators.losses import ordinal_bce
 from retigrade.operators.mixup import mixup as _mixup
@@ -76,23 +77,20 @@ def _epoch_rows(prepared: DataFrame, train: DataFrame, preset: str, grid: int, s
     if mix:
         rows = _mixup(rows.withColumnRenamed("labels", "thresholds"), seed)
     grade = F.size(F.filter("labels", lambda y: y > 0.5)).cast("int")
-    return rows.select("draw_id", F.col("tensor").alias("features"), F.col("labels").alias("thresholds"), grade.alias("grade"))
+    return rows.select("epoch", "batch_id", "draw_id", F.col("tensor").alias("features"), F.col("labels").alias("thresholds"), grade.alias("grade"))
 
 
 def train_grader(
     spark: SparkSession,
     root: str,
     head: str = "ordinal",
-    epochs: int = 10,
+    epochs: int = 15,
     seed: int = SEED,
     preset: str = "cropped",
     grid: int = 8,
     mix: bool = False,
     run_dir: str | None = None,
     stop_after: int | None = None,
-    max_iter: int = 40,
-    tol: float = 1e-4,
-    l2: float = 1e-3,
 ) -> DataFrame:
     """Train a grader on augmented images epoch by epoch: resample, augment, fit, validate, checkpoint.
 
@@ -100,15 +98,13 @@ def train_grader(
     tensor average-pooled to ``3 x grid x grid`` values). Images pass the
     preset's fixed stages once. Each epoch draws a class-balanced sample of the
     training fold, augments every drawn image (random parameters keyed by seed,
-    epoch and draw), with ``mix`` blends rows within batches, and adds the rows
-    to those of the epochs before. The head is fitted on all of them, so later
-    epochs build on earlier ones. The head and the epoch's history rows are
-    written under ``run_dir`` before the next epoch starts: a stopped run goes on
-    from there and ends with the same head as one that was never stopped. The
-    best epoch (lowest validation loss for ordinal heads, highest validation
-    accuracy for softmax heads) is copied to ``run_dir/best``. An epoch's fit stops
-    after ``max_iter`` steps or at tolerance ``tol``, with feature standardisation on; the L2 penalty ``l2`` keeps repeated draws from being separable. Returns
-    the history with improvement and best flags.
+    epoch and draw), with ``mix`` blends rows within batches, and goes on from
+    the head of the epoch before (:mod:`retigrade.operators.descent`). The head and
+    the epoch's history rows are written under ``run_dir`` before the next epoch
+    starts: a stopped run goes on from there and ends with the same head as one
+    that was never stopped. The best epoch (lowest validation loss for ordinal heads,
+    highest validation accuracy for softmax heads) is copied to ``run_dir/best``.
+    Returns the history with improvement and best flags.
     """
     if head not in ("ordinal", "softmax"):
         raise ValueError("head must be 'ordinal' or 'softmax'")
@@ -133,27 +129,25 @@ def train_grader(
     val = spark.read.parquet(f"{run_dir}/validation/v=0")
     pw = [r["pos_weight"] for r in S.threshold_weights(train).orderBy("threshold").collect()]
     # Logits are a column of their own, as losses and predictions read them many times.
-    logits, start = F.col("logits"), 0
+    logits, start, losses = F.col("logits"), 0, []
+    weights = [[0.0] * (3 * grid * grid + 1)] * (K - 1 if head == "ordinal" else K)
     if versions(spark, f"{run_dir}/history_marks"):
         state = H.resume_state(spark.read.parquet(f"{run_dir}/history")).first()
-        start = state["next_epoch"] if state else 0
+        start, losses = state["next_epoch"], list(state["val_losses"])
+        saved = spark.read.parquet(f"{run_dir}/checkpoints/epoch={start - 1}").orderBy("output").collect()
+        weights = [[*r["weights"], r["intercept"]] for r in saved]
+    if head == "ordinal":
+        labels, loss, pred = F.col("thresholds"), ordinal_bce(logits, F.col("thresholds"), pw), ordinal_count(logits, K - 1)
+    else:
+        labels = F.array(*[(F.col("grade") == g).cast("double") for g in range(K)])
+        loss, pred = logsumexp(logits, K) - F.element_at(logits, F.col("grade") + 1), argmax_first(logits)
     for epoch in range(start, epochs):
         write_table(_epoch_rows(prepared, train, preset, grid, seed, epoch, mix), f"{run_dir}/draws/{epoch}")
         rows = spark.read.parquet(f"{run_dir}/draws/{epoch}")
-        soft = [F.col("thresholds")[t].alias(f"label_{t + 1}") for t in range(K - 1)]
-        seen = spark.read.parquet(*[f"{run_dir}/draws/{e}" for e in range(epoch + 1)])
-        seen = seen.select("features", "grade", F.lit(1.0).alias("sample_weight"), *soft)
-        if head == "ordinal":
-            labels = [f"label_{t}" for t in range(1, K)]
-            heads, _, _ = HD.fit_ordinal_head(seen, pw, l2=l2, label_cols=labels, max_iter=max_iter, tol=tol, standardize=True)
-            loss = ordinal_bce(logits, F.col("thresholds"), pw)
-            pred = ordinal_count(logits, K - 1)
-        else:
-            heads, _, _ = HD.fit_softmax_head(seen, K, l2=l2, max_iter=max_iter, tol=tol, standardize=True)
-            m = F.array_max(logits)
-            lse = m + F.log(sum(F.exp(logits[j] - m) for j in range(K)))
-            loss = lse - F.element_at(logits, F.col("grade") + 1)
-            pred = argmax_first(logits)
+        # Rows are blended already where they should be.
+        batches = rows.withColumn("labels", labels)
+        weights = train_epoch(batches, weights, pw if head == "ordinal" else None, learning_rate(losses), seed, blend=0.0)
+        heads = [(t, w[:-1], w[-1]) for t, w in enumerate(weights, start=1 if head == "ordinal" else 0)]
         write_table(HD.heads_frame(spark, heads, "output"), f"{run_dir}/checkpoints/epoch={epoch}")
         phases = rows.select("grade", "features", "thresholds", F.lit("train").alias("phase")).unionByName(
             val.select("grade", "features", "thresholds", F.lit("val").alias("phase"))
@@ -174,6 +168,7 @@ def train_grader(
             "loss",
         )
         hist.write.mode("overwrite").parquet(f"{run_dir}/history/epoch_part={epoch}")
+        losses.append(spark.read.parquet(f"{run_dir}/history/epoch_part={epoch}").where("phase = 'val'").first()["loss"])
         write_version(spark.createDataFrame([(epoch,)], "epoch int"), f"{run_dir}/history_marks", epoch)
         if stop_after is not None and epoch + 1 >= stop_after:
             break
