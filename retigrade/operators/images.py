@@ -83,7 +83,8 @@ def invalid_images(raw: DataFrame) -> DataFrame:
     )
 
 
-def _decode(row: dict[str, Any]) -> np.ndarray:
+def decode_row(row: dict[str, Any]) -> np.ndarray:
+    """The RGB pixels of a row of :func:`pixel_source`."""
     if row["_bgr"]:
         return P.to_rgb(row["_data"], row["_h"], row["_w"], row["_c"])
     return np.frombuffer(row["_data"], dtype=np.uint8).reshape(row["_h"], row["_w"], 3)
@@ -137,7 +138,7 @@ def map_pixels(
 
     def results(batches):
         for row in read_rows(batches):
-            found = fn(_decode(row), row)
+            found = fn(decode_row(row), row)
             yield {**{c: row[c] for c in keep}, **{name: found.get(name) for name in out_names}}
 
     return src.mapInArrow(lambda batches: record_batches(results(batches), arrow_schema), schema)
@@ -504,10 +505,3 @@ def preprocess(
         fields += [StructField("tensor_len", IntegerType())] + [StructField(f"mean_{c}", DoubleType()) for c in range(3)]
     out = map_pixels(src, run, fields, [*passthrough, *params])
     return out.select("path", *[c for c in passthrough if c != "path"], "tensor", *extra)
-
-
-def descriptors(
-    images: DataFrame, preset: str = "baseline", grid: int = 4, size: int = 224, keep: Sequence[str] = ()
-) -> DataFrame:
-    """Evaluation-form tensors of a preset pooled to a ``3 x grid x grid`` descriptor per image."""
-    return preprocess(images, preset, False, size=size, keep=keep, pool=grid)

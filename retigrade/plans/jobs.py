@@ -3,11 +3,8 @@ and the domain-shift study."""
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
 from retigrade.functions import argmax_first, logsumexp, ordinal_count, softmax_confidence
 from retigrade.functions.grades import threshold_labels
@@ -20,6 +17,7 @@ from retigrade.operators.descent import learning_rate, train_epoch
 from retigrade.operators.files import resolve_image_files
 from retigrade.operators.losses import ordinal_bce
 from retigrade.operators.mixup import mixup as _mixup
+from retigrade.operators.networks import best_networks, grade_images
 from retigrade.plans.common import KEY, SOURCE, Project
 from retigrade.plans.images import dataset_profile
 from retigrade.plans.models import training_rows
@@ -224,59 +222,17 @@ def mixup(
 # --------------------------------------------------------------------------- #
 
 
-def centroid_network(centroids: np.ndarray, temperature: float = 1.0):
-    """A nearest-centroid network: class logits ``-||d - c_k||^2 / (2 t)`` for a batch of descriptors."""
+def score_images_with_network(spark: SparkSession, root: str, preset: str = "baseline", out_dir: str | None = None) -> DataFrame:
+    """Logits of every labelled image by the best saved epoch of each trained network.
 
-    def make_predict_fn():
-        c = np.asarray(centroids, dtype=np.float64)
-
-        def predict(batch: np.ndarray) -> np.ndarray:
-            d = np.asarray(batch, dtype=np.float64)
-            dist = ((d[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
-            return -dist / (2.0 * temperature)
-
-        return predict
-
-    return make_predict_fn
-
-
-def score_images(descriptors: DataFrame, make_predict_fn, n_outputs: int, batch_size: int = 256) -> DataFrame:
-    """Run a network over descriptor vectors in Arrow batches; adds ``logits``."""
-    dim = len(descriptors.select("descriptor").first()["descriptor"])
-    udf = predict_batch_udf(
-        make_predict_fn, return_type=ArrayType(DoubleType()), batch_size=batch_size, input_tensor_shapes=[[dim]]
-    )
-    return descriptors.withColumn("logits", udf(F.col("descriptor")))
-
-
-def score_images_with_network(
-    spark: SparkSession, root: str, source: str = SOURCE, preset: str = "baseline", out_dir: str | None = None
-) -> DataFrame:
-    """Batch inference over every labelled image: descriptors of the preset's evaluation form,
-    scored by a nearest-centroid network fitted on the source training fold.
-
-    Writes keyed logits in the layout of model scores, partitioned by dataset.
+    Writes them in the layout of model scores, partitioned by dataset.
     """
     project = Project(spark, root)
     out_dir = out_dir or new_run_dir(spark, "score_images_with_network")
-    desc = I.descriptors(_labelled_images(project), preset, keep=[*KEY, "grade"])
-    write_table(desc, f"{out_dir}/descriptors")
-    desc = spark.read.parquet(f"{out_dir}/descriptors")
-    train_keys = project.training_fold(source).select(*KEY)
-    dim = 48
-    per_class = desc.join(train_keys, KEY, "left_semi").groupBy("grade").agg(
-        F.array(*[F.avg(F.col("descriptor")[i]) for i in range(dim)]).alias("c")
-    )
-    found = {r["grade"]: r["c"] for r in per_class.collect()}
-    centroids = np.array([found.get(g, [1e6] * dim) for g in range(K)], dtype=np.float64)
-    scored = score_images(desc, centroid_network(centroids), K)
-    model = f"centroid{dim}_{preset}"
+    scored = grade_images(_labelled_images(project), best_networks(project.table("saved_networks")), KEY, preset)
+    model = F.concat_ws(":", "network", "epoch")
     out = scored.select(
-        F.xxhash64(F.lit(model), *KEY).alias("score_id"),
-        F.lit(model).alias("model"),
-        *KEY,
-        "logits",
-        F.current_timestamp().alias("scored_at"),
+        F.xxhash64(model, *KEY).alias("score_id"), model.alias("model"), *KEY, "logits", F.current_timestamp().alias("scored_at")
     )
     write_table(out, f"{out_dir}/scores", partition_by=["dataset"])
     return read_written(out, f"{out_dir}/scores").select("score_id", "model", *KEY, "logits", "scored_at")

@@ -15,6 +15,7 @@ TABLE_NAMES = (
     "train_batches",
     "models",
     "head_weights",
+    "saved_networks",
 )
 
 

@@ -90,3 +90,11 @@ def test_results_leave_a_task_in_bounded_batches(monkeypatch):
     batches = list(I.record_batches(rows, pa.schema([("n", pa.int32()), ("rgb", pa.binary())])))
     assert [b.num_rows for b in batches] == [4, 4, 2]
     assert batches[1].column("rgb")[0].as_py() == bytes([4] * 300)
+
+
+def test_trained_networks_grade_better_than_chance(spark, sf001, tmp_path):
+    scores = jobs.score_images_with_network(spark, sf001, out_dir=str(tmp_path))
+    manifest = Project(spark, sf001).manifest()
+    pred = F.when(F.size("logits") == 4, F.size(F.filter("logits", lambda z: z > 0))).otherwise(F.array_position("logits", F.array_max("logits")) - 1)
+    rows = scores.join(manifest, KEY).groupBy("model").agg(F.corr(pred.cast("double"), F.col("grade").cast("double")).alias("r"), F.count("*").alias("n")).collect()
+    assert len(rows) == 2 and len({r["n"] for r in rows}) == 1 and all(r["r"] > 0.3 for r in rows)
