@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from retigrade.plans.common import KEY, MANIFEST_SQL, PREDICTIONS_SQL, Project
 from retigrade.session import new_run_dir
-from retigrade.sources.versioned import read_current
 from retigrade.sources.sinks import write_table
 from retigrade.streaming import labels as SL
 from retigrade.streaming import scores as SS
@@ -56,12 +55,12 @@ def latest_scores_merge(spark: SparkSession, root: str, out_dir: str | None = No
     """
     project = Project(spark, root)
     out_dir = out_dir or new_run_dir(spark, "latest_scores_merge")
-    target = f"{out_dir}/latest_scores"
     scores = project.table("model_scores")
     batch = F.pmod(F.xxhash64("score_id"), F.lit(MERGED_BATCHES))
+    table = SS.score_table(spark, f"{out_dir}/latest_scores")
     for number in (*range(MERGED_BATCHES), 0):
-        SS.merge_latest_scores(spark, target, scores.where(batch == number))
-    return read_current(spark, target).select(*SS.LATEST_COLUMNS)
+        table.merge(scores.where(batch == number).select(*SS.LATEST_COLUMNS))
+    return table.read().select(*SS.LATEST_COLUMNS)
 
 
 # --------------------------------------------------------------------------- #

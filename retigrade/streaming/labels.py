@@ -2,11 +2,11 @@
 
 Two streaming queries share the input. The first keeps, per image key, the
 smallest and largest valid grade seen so far in Spark's checkpointed state
-store; every micro-batch rewrites the manifest (keys whose grades agree) as a
-new table version, so a key that later receives a conflicting grade drops out.
-The second appends undecodable rows (empty id, bad grade) to a quarantine
-folder per micro-batch. Checkpoints make a restart resume where it stopped;
-writes are keyed by micro-batch id, so a replayed batch rewrites the same files.
+store; every micro-batch merges the keys it changed into a keyed table, from which
+the manifest is read (keys whose grades agree), so a key that later receives a
+conflicting grade drops out. The second appends undecodable rows (empty id, bad
+grade) to a quarantine folder per micro-batch. Checkpoints make a restart resume
+where it stopped; a replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from retigrade.functions import strip_ws, valid_grade_text
-from retigrade.sources.versioned import read_current, write_version
+from retigrade.sources.buckets import KeyedTable
 
 KEY = ["dataset", "split", "id_code"]
 
@@ -30,6 +30,13 @@ def _checked(stream: DataFrame, k: int) -> DataFrame:
     )
 
 
+def grade_table(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """Smallest and largest valid grade and label rows of every image, as of the last micro-batch."""
+    state = F.struct("grade_lo", "grade_hi", "n_rows", "batch")
+    newest = lambda rows, key: rows.groupBy(*key).agg(F.max_by(state, "batch").alias("s")).select(*key, "s.*")
+    return KeyedTable(spark, f"{out_dir}/manifest", KEY, newest, together=["dataset", "split"])
+
+
 def start_label_ingest(
     spark: SparkSession,
     source: str,
@@ -50,14 +57,10 @@ def start_label_ingest(
         F.min("grade").alias("grade_lo"), F.max("grade").alias("grade_hi"), F.count(F.lit(1)).alias("n_rows")
     )
 
+    table = grade_table(spark, out_dir)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            agree = batch.where(F.col("grade_lo") == F.col("grade_hi")).select(*KEY, F.col("grade_lo").alias("grade"))
-            write_version(agree, f"{out_dir}/manifest", batch_id)
-            write_version(batch.where(F.col("grade_lo") != F.col("grade_hi")), f"{out_dir}/conflicts", batch_id)
-        finally:
-            batch.unpersist()
+        table.merge(batch.withColumn("batch", F.lit(batch_id)))
 
     def quarantine(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={int(batch_id)}")
@@ -68,11 +71,12 @@ def start_label_ingest(
         return writer.start()
 
     return [
-        start(grades, "complete", publish, "manifest"),
+        start(grades, "update", publish, "manifest"),
         start(checked.where(F.col("reason").isNotNull()), "append", quarantine, "quarantine"),
     ]
 
 
 def current_manifest(spark: SparkSession, out_dir: str) -> DataFrame | None:
     """The maintained manifest as of the last completed micro-batch."""
-    return read_current(spark, f"{out_dir}/manifest")
+    grades = grade_table(spark, out_dir).read()
+    return None if grades is None else grades.where("grade_lo = grade_hi").select(*KEY, F.col("grade_lo").alias("grade"))
