@@ -43,10 +43,38 @@ def cam_heatmaps(cam_inputs: DataFrame, cells: int = 49, key: Sequence[str] = CA
     sums = [F.sum(a[p] * F.col("_a")).alias(f"_s{p}") for p in range(cells)]
     agg = rows.groupBy(*key).agg(F.count(F.lit(1)).cast("int").alias("n_channels"), *sums)
     raw = F.array(*[F.greatest(F.col(f"_s{p}"), F.lit(0.0)) for p in range(cells)])
-    out = agg.select(*key, "n_channels", raw.alias("raw"))
+    return _scaled(agg.select(*key, "n_channels", raw.alias("raw")))
+
+
+def token_heatmaps(tokens: DataFrame, cells: int = 49, key: Sequence[str] = CAM_KEY) -> DataFrame:
+    """The maps of :func:`cam_heatmaps` from transformer layout: a row per image token instead of one per channel.
+
+    ``tokens`` holds ``token`` (its cell, row by row) and the ``activations`` and ``gradients`` of all channels there. The rows
+    of an image, at most ``cells``, are gathered and turned into one grid. Images without a usable row for every token are left out.
+    """
+    usable = F.col("token").between(0, cells - 1) & (F.size("activations") == F.size("gradients")) & (F.size("activations") > 0)
+    found = tokens.where(F.coalesce(usable, F.lit(False))).dropDuplicates([*key, "token"])
+    grids = found.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("token", "activations", "gradients"))).alias("grid"))
+    sizes = F.array_distinct(F.transform("grid", lambda t: F.size(t["activations"])))
+    grids = grids.where((F.size("grid") == cells) & (F.size(sizes) == 1)).withColumn("n_channels", sizes[0].cast("int"))
+    none = F.array_repeat(F.lit(0.0), F.col("n_channels"))
+    total = F.aggregate("grid", none, lambda sums, t: F.zip_with(sums, t["gradients"], lambda s, g: s + g))
+    grids = grids.withColumn("weights", F.transform(total, lambda s: s / F.lit(float(cells))))
+    value = lambda t: F.aggregate(F.zip_with("weights", t["activations"], lambda w, a: w * a), F.lit(0.0), lambda s, v: s + v)
+    out = grids.select(*key, "n_channels", F.transform("grid", lambda t: F.greatest(value(t), F.lit(0.0))).alias("raw"))
+    return _scaled(out)
+
+
+def _scaled(maps: DataFrame) -> DataFrame:
     lo, hi = F.array_min("raw"), F.array_max("raw")
-    scaled = F.transform("raw", lambda x: (x - lo) / (hi - lo + F.lit(1e-8)))
-    return out.withColumn("heatmap", scaled)
+    return maps.withColumn("heatmap", F.transform("raw", lambda x: (x - lo) / (hi - lo + F.lit(1e-8))))
+
+
+def border_share(raw: str = "raw", grid: int = 7) -> F.Column:
+    """Share of a map that lies on the outer cells of its ``grid`` x ``grid`` cells; null for an empty map."""
+    outer = [i for i in range(grid * grid) if i // grid in (0, grid - 1) or i % grid in (0, grid - 1)]
+    total = lambda cells: sum(F.col(raw)[i] for i in cells)
+    return F.when(total(range(grid * grid)) > 0, F.least(total(outer) / total(range(grid * grid)), F.lit(1.0)))
 
 
 def resize_heatmaps(heatmaps: DataFrame, size: int = 224, grid: int = 7, key: Sequence[str] = CAM_KEY) -> DataFrame:

@@ -53,14 +53,15 @@ def domain_predictions(
     source: str = SOURCE,
     target: str = TARGET,
     target_split: str = TARGET_SPLIT,
+    preds: DataFrame | None = None,
 ) -> DataFrame:
-    """Predictions tagged ``domain``: the source's validation fold and the target's chosen split.
+    """Predictions (``preds``, or the project's) tagged ``domain``: the source's validation fold and the target's chosen split.
 
     Both domains come from one pass over the predictions: rows of either domain
     are kept, and a left join with the (small) validation keys tells source
     rows of the validation fold apart.
     """
-    preds = project.predictions()
+    preds = project.predictions() if preds is None else preds
     val_keys = project.source_split(source).where(F.col("fold") == "val").select(*KEY)
     is_source = F.col("dataset") == source
     is_target = (F.col("dataset") == target) & (F.col("split") == target_split)

@@ -6,12 +6,13 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retigrade.functions import grade_name
 from retigrade.operators import cam as C
 from retigrade.operators import heads as HD
 from retigrade.operators.files import resolve_image_files
 from retigrade.operators.images import PRESETS
 from retigrade.operators.sampling import sample_rows, threshold_weights as _threshold_weights
-from retigrade.plans.common import KEY, TARGET, TARGET_SPLIT, Project
+from retigrade.plans.common import KEY, PREDICTIONS_SQL, TARGET, TARGET_SPLIT, Project
 from retigrade.plans.training import SEED, training_manifest
 from retigrade.session import new_run_dir
 from retigrade.sources.sinks import read_written, write_table
@@ -142,6 +143,15 @@ def explain_samples(
     )
 
 
+def explanation_report(spark: SparkSession, root: str) -> DataFrame:
+    """For every explained image what its model predicted, whether that was right, and how much attention fell on the border."""
+    project = Project(spark, root)
+    maps = C.cam_heatmaps(project.table("cam_inputs")).select(*C.CAM_KEY, C.border_share().alias("border_share"))
+    rows = maps.join(project.predictions().select(*C.CAM_KEY, "grade", "pred", "correct"), C.CAM_KEY, "left")
+    title = F.concat(F.lit("True: "), grade_name("grade"), F.lit(" | Pred: "), grade_name("pred"))
+    return rows.select(*C.CAM_KEY, "grade", "pred", "correct", title.alias("title"), "border_share")
+
+
 # --------------------------------------------------------------------------- #
 # Reference SQL (DuckDB) of the heatmap job
 # --------------------------------------------------------------------------- #
@@ -165,6 +175,24 @@ SELECT g.model, g.dataset, g.split, g.id_code, c.n_channels, g.raw,
        list_transform(g.raw, lambda x: (x - g.lo) / (g.hi - g.lo + 1e-8)) AS heatmap
 FROM grids g JOIN counts c USING (model, dataset, split, id_code)"""
 
+EXPLANATION_REPORT_SQL = (
+    "WITH "
+    + PREDICTIONS_SQL
+    + ", maps AS ("
+    + CAM_HEATMAPS_SQL
+    + """),
+shares AS (
+  SELECT model, dataset, split, id_code, list_sum(raw) AS total,
+         list_sum([raw[i] for i in range(1, 50) if (i - 1) // 7 IN (0, 6) OR (i - 1) % 7 IN (0, 6)]) AS outer_cells
+  FROM maps
+),
+names AS (SELECT ['No DR', 'Mild', 'Moderate', 'Severe', 'Proliferative'] AS name)
+SELECT s.model, s.dataset, s.split, s.id_code, p.grade, p.pred, p.correct,
+       'True: ' || name[p.grade + 1] || ' | Pred: ' || name[p.pred + 1] AS title,
+       CASE WHEN total > 0 THEN outer_cells / total END AS border_share
+FROM shares s CROSS JOIN names LEFT JOIN predictions p USING (model, dataset, split, id_code)"""
+)
+
 SCORE_LINEAR_HEAD_SQL = """
 WITH feats AS (
   SELECT dataset, split, id_code, features FROM (
