@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
@@ -65,5 +66,23 @@ def gather(docs: DataFrame, text: str, measure: Callable, schema: str, extra: It
     return read.mapInArrow(run, schema)
 
 
+def most_frequent(counts: DataFrame, n: int) -> DataFrame:
+    """The rows of largest count ``n`` in ``counts``: at most ``n`` rows, as many as don't tie with ones left out.
+
+    The least count that belongs is read off a histogram, so that a caller who collects the rows gets ``n`` at most from all tasks together.
+    """
+    counts = counts.checkpoint()
+    # Exact counts up to 1,024, then steps of less than one part in 500.
+    step = F.when(F.col("n") <= 1024, F.col("n")).otherwise(F.floor(F.log2("n") * 500)).cast("bigint")
+    steps = counts.groupBy(step.alias("step")).agg(F.count("*").alias("rows"), F.min("n").alias("least")).orderBy(F.desc("least")).collect()
+    total, least = 0, None
+    for row in steps:
+        total += row["rows"]
+        if total > n:
+            break
+        least = row["least"]
+    return counts.where(F.col("n") >= least) if least is not None else counts.limit(0)
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

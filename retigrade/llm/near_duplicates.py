@@ -10,22 +10,23 @@ prefix of each set is joined:
 The size that parts them is where the estimated cost of both ways is least. Members of a list are
 compared by counts of their shingles over 256 bins, which bound the overlap from above; a breadth-first
 search over the pairs that pass gives few links per list, however many copies it holds. In a long list
-only members unlike its most central one are searched further. Links are verified on the whole texts. Where one fails, all remaining pairs between the parts it would have
-joined are verified, so no link between groups is lost.
+only members unlike its most central one are searched further. Links are verified on the whole texts. Where one fails,
+another may still join the same parts: all sets of those parts meet in blocks, where exact overlaps are counted
+and only the links that join parts leave a task, so no link between groups is lost.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StructField, StructType
 
-from retigrade.llm.batches import annotate, gather
+from retigrade.llm.batches import annotate, gather, most_frequent
 from retigrade.llm.components import connected_components
 from retigrade.llm.rows import ROW, number_rows, without
-from retigrade.llm.words import as_signed, mix, shingles, split_words
+from retigrade.llm.words import as_signed, mix, shingles, slices, split_words
 from retigrade.operators.common import checked_broadcast
 from retigrade.session import ensure_checkpoint_dir
 
@@ -50,6 +51,9 @@ BROADCAST_PAIRS = 1_000_000
 # Pairs of one document verified in one task.
 PAIRS_TOGETHER = 64
 
+# Shingles in a block of sets that are compared exactly.
+BLOCK_SHINGLES = 4_000_000
+
 # Sets above this size are always verified, as their bins could overflow.
 OVERFLOW = 1 << 15
 
@@ -58,7 +62,7 @@ def frequent_shingles(docs: DataFrame, n: int = FREQUENT) -> tuple[np.ndarray, n
     """Sorted hashes and counts of the ``n`` most frequent shingles.
 
     Each task reports shingles it saw twice or more near each other. The counts only set the order
-    of shingles, so missing a rare one changes no result.
+    of shingles, so missing a rare one, or those that tie for the last place, changes no result.
     """
 
     def run(batches):
@@ -68,7 +72,7 @@ def frequent_shingles(docs: DataFrame, n: int = FREQUENT) -> tuple[np.ndarray, n
             yield pa.record_batch([pa.array(as_signed(hashes[own])), pa.array(count[own])], names=["shingle", "n"])
 
     counts = gather(docs, "text", run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.col("n").desc(), "shingle").limit(n).toPandas()
+    top = most_frequent(counts, n).toPandas()
     hashes, order = top["shingle"].to_numpy(np.int64).view(np.uint64), np.argsort(top["shingle"].to_numpy(np.int64).view(np.uint64))
     return hashes[order], top["n"].to_numpy(np.int64)[order]
 
@@ -164,19 +168,9 @@ def _passes(size: np.ndarray, bins: np.ndarray, one: int, others: np.ndarray) ->
     return fits
 
 
-def _search(size: np.ndarray, bins: np.ndarray, part: np.ndarray, every: bool) -> list[tuple[int, int]]:
-    """Pairs of members to verify.
-
-    At first, the edges of a breadth-first forest over pairs that pass. With ``every``, all pairs that pass
-    between different parts.
-    """
+def _search(size: np.ndarray, bins: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of members to verify: the edges of a breadth-first forest over pairs that pass."""
     found: list[tuple[int, int]] = []
-    if every:
-        for i in range(len(size) - 1):
-            others = np.arange(i + 1, len(size))
-            others = others[part[others] != part[i]]
-            found += [(i, int(j)) for j in others[_passes(size, bins, i, others)]]
-        return found
     left = np.arange(len(size))
     while len(left):
         queue, left = [left[0]], left[1:]
@@ -189,57 +183,58 @@ def _search(size: np.ndarray, bins: np.ndarray, part: np.ndarray, every: bool) -
     return found
 
 
-def _cut_long_lists(members: DataFrame, every: bool) -> tuple[DataFrame, DataFrame]:
+def _cut_long_lists(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Members of lists longer than a block, dealt to cells (``x``, ``y``), and pairs found on the way.
 
-    The member on most lists is the pivot. Members that pass with it (or, with ``every``, are of its part) need no
-    comparison with each other. Every other member meets all members of the list in some cell.
+    The member on most lists is the pivot. Members that pass with it need no comparison with each other. Every other
+    member meets all members of the list in some cell.
     """
-    pivot = F.max_by(F.struct("node", "size", "bins", "part"), F.struct("lists", "node")).alias("pivot")
+    pivot = F.max_by(F.struct("node", "size", "bins"), F.struct("lists", "node")).alias("pivot")
     pivots = checked_broadcast(members.groupBy("list").agg(pivot), 100_000)
-    rows = members.join(pivots, "list").select(*members.columns, *[F.col(f"pivot.{c}").alias(f"pivot_{c}") for c in ("node", "size", "bins", "part")])
-    if every:
-        marked = rows.withColumn("apart", F.col("part") != F.col("pivot_part"))
-    else:
-
-        def run(batches):
-            for batch in batches:
-                a, b = (batch.column(c).to_numpy() for c in ("pivot_size", "size"))
-                one, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BINS) for c in ("pivot_bins", "bins"))
-                yield batch.append_column("apart", pa.array(~_may_be_similar(a, one, b, other)))
-
-        marked = rows.mapInArrow(run, rows.withColumn("apart", F.lit(True)).schema)
-    marked = marked.drop("pivot_size", "pivot_bins", "pivot_part").checkpoint()
+    rows = members.join(pivots, "list").select(*members.columns, *[F.col(f"pivot.{c}").alias(f"pivot_{c}") for c in ("node", "size", "bins")])
+
+    def run(batches):
+        for batch in batches:
+            a, b = (batch.column(c).to_numpy() for c in ("pivot_size", "size"))
+            one, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BINS) for c in ("pivot_bins", "bins"))
+            yield batch.append_column("apart", pa.array(~_may_be_similar(a, one, b, other)))
+
+    marked = rows.mapInArrow(run, rows.withColumn("apart", F.lit(True)).schema)
+    marked = marked.drop("pivot_size", "pivot_bins").checkpoint()
     found = marked.where("not apart and node <> pivot_node").select(F.least("node", "pivot_node").alias("a"), F.greatest("node", "pivot_node").alias("b"))
     rest = checked_broadcast(marked.where("apart").groupBy("list").agg(F.count("*").alias("n_apart")), 100_000)
 
-    blocks = lambda c: F.ceil(F.col(c) / BLOCK).cast("int")
-    own = lambda c, salt: F.pmod(F.xxhash64("node", F.lit(salt)), blocks(c)).cast("int")
-    cell = lambda x, y: F.struct(x.alias("x"), y.alias("y"))
-    row = F.transform(F.sequence(F.lit(0), blocks("n_apart") - 1), lambda y: cell(own("n", 0), y))
-    column = F.transform(F.sequence(F.lit(0), blocks("n") - 1), lambda x: cell(x, own("n_apart", 1)))
-    cells = F.when(F.col("apart"), F.array_union(row, column)).otherwise(row)
+    cells = _meeting_cells(F.ceil(F.col("n") / BLOCK), F.ceil(F.col("n_apart") / BLOCK), F.col("apart"))
     dealt = marked.join(rest, "list").withColumn("cell", F.explode(cells))
-    return dealt.select(*members.columns, "cell.x", "cell.y"), found if not every else found.limit(0)
+    return dealt.select(*members.columns, "cell.x", "cell.y"), found
+
+
+def _meeting_cells(columns: Column, rows: Column, apart: Column) -> Column:
+    """Cells (``x``, ``y``) for a ``node`` so that each one that is ``apart`` meets every node in some cell."""
+    own = lambda n, salt: F.pmod(F.xxhash64("node", F.lit(salt)), n).cast("int")
+    cell = lambda x, y: F.struct(x.cast("int").alias("x"), y.cast("int").alias("y"))
+    everyone = F.transform(F.sequence(F.lit(0).cast("bigint"), rows - 1), lambda y: cell(own(columns, 0), y))
+    others = F.transform(F.sequence(F.lit(0).cast("bigint"), columns - 1), lambda x: cell(x, own(rows, 1)))
+    return F.when(apart, F.array_union(everyone, others)).otherwise(everyone)
 
 
-def candidate_links(members: DataFrame, every: bool = False) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` of nodes to verify, from rows of ``list``, ``n``, ``node``, ``size``, ``bins``, ``part`` and ``lists`` (how many the node is on)."""
+def candidate_links(members: DataFrame) -> DataFrame:
+    """Distinct pairs ``a`` < ``b`` of nodes to verify, from rows of ``list``, ``n``, ``node``, ``size``, ``bins`` and ``lists`` (how many the node is on)."""
     spread = members.where(F.col("n") <= BLOCK).withColumn("x", F.lit(0)).withColumn("y", F.lit(0))
     found = None
     if not members.where(F.col("n") > BLOCK).isEmpty():
-        dealt, found = _cut_long_lists(members.where(F.col("n") > BLOCK), every)
+        dealt, found = _cut_long_lists(members.where(F.col("n") > BLOCK))
         spread = spread.unionByName(dealt)
 
     def compare(batch: pa.Table) -> list[tuple[int, int]]:
         node = batch.column("node").to_numpy()
-        size, part = batch.column("size").to_numpy(), batch.column("part").to_numpy()
+        size = batch.column("size").to_numpy()
         bins = np.frombuffer(b"".join(batch.column("bins").to_pylist()), np.uint8).reshape(-1, BINS)
         starts = np.flatnonzero(np.concatenate([[True], _changes(batch, ("list", "x", "y"))]))
         pairs = []
         for a, b in zip(starts, [*starts[1:], len(node)]):
             if b - a > 1:
-                pairs += [(int(node[a + i]), int(node[a + j])) for i, j in _search(size[a:b], bins[a:b], part[a:b], every)]
+                pairs += [(int(node[a + i]), int(node[a + j])) for i, j in _search(size[a:b], bins[a:b])]
         return pairs
 
     def run(batches):
@@ -304,6 +299,66 @@ def verify(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
     return annotate(both, "_one", run, StructType([StructField("linked", BooleanType())]), ["a", "b"], ["_two"])
 
 
+def _join_parts(size: np.ndarray, part: np.ndarray, apart: np.ndarray, owner: np.ndarray, hashes: np.ndarray) -> list[tuple[int, int]]:
+    """Links between sets of different parts, as many as it takes to join all parts that any link joins.
+
+    ``owner`` and ``hashes`` list the sets' shingles. Every set that is ``apart`` is compared with all others at once, by
+    the owners of its shingles.
+    """
+    order = np.argsort(hashes, kind="stable")
+    shared, holders = hashes[order], owner[order]
+    first = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(size)))])
+    part, found = part.copy(), []
+    for one in np.flatnonzero(apart):
+        own = hashes[first[one] : first[one + 1]]
+        begin, end = np.searchsorted(shared, own, "left"), np.searchsorted(shared, own, "right")
+        length = end - begin
+        at = np.repeat(begin - np.cumsum(length) + length, length) + np.arange(length.sum())
+        overlap = np.bincount(holders[at], minlength=len(size))
+        near = np.flatnonzero((9 * overlap >= 4 * (size + size[one])) & (part != part[one]))
+        for p in np.unique(part[near]):
+            found.append((int(one), int(near[part[near] == p][0])))
+            part[part == p] = part[one]
+    return found
+
+
+def links_between_parts(docs: DataFrame, sets: DataFrame, parts: DataFrame, failed: DataFrame) -> DataFrame:
+    """Links (a, b) that join parts which a ``failed`` link would have joined.
+
+    Parts that failed links connect make up a region. In it, the sets outside its largest part meet all others of like
+    size, on their whole texts, in blocks of :data:`BLOCK_SHINGLES`.
+    """
+    part_of = lambda end: parts.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}"))
+    across = failed.join(part_of("a"), "a", "left").join(part_of("b"), "b", "left")
+    across = across.select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b"))
+    regions = connected_components(across).select(F.col("node").alias("part"), F.col("root").alias("region")).checkpoint()
+    nodes = sets.select("node", ROW, F.col("n_shingles").alias("size")).join(parts, "node", "left").withColumn("part", F.coalesce("root", "node")).drop("root")
+    nodes = nodes.join(checked_broadcast(regions, BROADCAST_LISTS), "part").checkpoint()
+    largest = nodes.groupBy("region", "part").agg(F.sum("size").alias("n")).groupBy("region").agg(F.max_by("part", F.struct("n", "part")).alias("largest"))
+    # Similar sets differ in size by a quarter at most, so they are in the same band or in neighbouring ones.
+    band = F.floor(F.log("size") / F.log(F.lit(1.26))).cast("int")
+    placed = nodes.join(largest, "region").withColumn("apart", F.col("part") != F.col("largest")).withColumn("band", F.explode(F.array(band, band + 1)))
+    blocks = lambda shingles: F.ceil(F.sum(shingles) / BLOCK_SHINGLES)
+    loads = placed.groupBy("region", "band").agg(blocks(F.col("size")).alias("columns"), blocks(F.when(F.col("apart"), F.col("size"))).alias("rows"))
+    dealt = placed.join(loads.where("rows > 0"), ["region", "band"]).withColumn("cell", F.explode(_meeting_cells(F.col("columns"), F.col("rows"), F.col("apart"))))
+    dealt = dealt.select("region", "band", "cell.x", "cell.y", "node", ROW, "part", "apart").checkpoint()
+    texts = docs.select(ROW, "text").join(checked_broadcast(dealt, BROADCAST_PAIRS), ROW).drop(ROW)
+
+    def run(table: pa.Table) -> pa.Table:
+        owner, hashes, done = [], [], 0
+        for batch in slices(table.to_batches(), "text"):
+            row, found = shingles(split_words(batch.column("text")), WORDS)
+            owner.append(row + done)
+            hashes.append(found)
+            done += batch.num_rows
+        owner, hashes = np.concatenate(owner), np.concatenate(hashes)
+        node, part, apart = (table.column(c).to_numpy() for c in ("node", "part", "apart"))
+        links = _join_parts(np.bincount(owner, minlength=len(node)), part, apart, owner, hashes)
+        return pa.Table.from_batches([_pairs([(int(node[i]), int(node[j])) for i, j in links])])
+
+    return texts.groupBy("region", "band", "x", "y").applyInArrow(run, "a long, b long").distinct()
+
+
 def group_near_duplicates(docs: DataFrame, key: str = "doc_id", keep: list[str] | None = None) -> DataFrame:
     """``keep`` with ``n_shingles``, ``component_id`` (smallest ``key`` reachable by links) and ``_row`` (a row number).
 
@@ -322,17 +377,13 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", keep: list[str]
     members = list_members(sets, light_boundary(sets)).checkpoint()
     details = details.join(members.groupBy("node").agg(F.count("*").alias("lists")), "node")
 
-    pairs = candidate_links(members.join(details, "node").withColumn("part", F.col("node"))).checkpoint()
+    pairs = candidate_links(members.join(details, "node")).checkpoint()
     tried = verify(docs, sets, pairs).checkpoint()
     links = tried.where("linked").select("a", "b")
     parts = connected_components(links)
     failed = tried.where("not linked").select("a", "b")
     if not failed.isEmpty():
-        # Only lists that hold both ends of a failed link can hide another link between its parts.
-        ends = members.join(failed.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi").select("list").distinct()
-        again = members.join(ends, "list", "left_semi").join(parts, "node", "left").withColumn("part", F.coalesce("root", "node")).drop("root")
-        more = candidate_links(again.join(details, "node"), every=True).join(tried, ["a", "b"], "left_anti").checkpoint()
-        links = links.union(verify(docs, sets, more).where("linked").select("a", "b")).checkpoint()
+        links = links.union(links_between_parts(docs, sets, parts.checkpoint(), failed)).checkpoint()
         parts = connected_components(links)
     placed = sets.select("node", "id", "key_a", "key_b").join(parts, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = placed.groupBy("root").agg(F.min("id").alias("component_id"))
