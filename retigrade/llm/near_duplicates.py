@@ -57,6 +57,9 @@ BLOCK_SHINGLES = 4_000_000
 # Sets above this size are always verified, as their bins could overflow.
 OVERFLOW = 1 << 15
 
+# Large sets would fill all bins alike, so those above this size also have finer ones: at least one for eight shingles.
+COARSE = 2048
+
 
 def frequent_shingles(docs: DataFrame, n: int = FREQUENT) -> tuple[np.ndarray, np.ndarray]:
     """Sorted hashes and counts of the ``n`` most frequent shingles.
@@ -78,7 +81,7 @@ def frequent_shingles(docs: DataFrame, n: int = FREQUENT) -> tuple[np.ndarray, n
 
 
 SETS = StructType(
-    [StructField(n, LongType()) for n in ("n_shingles", "key_a", "key_b", "scan")] + [StructField("prefix", ArrayType(LongType())), StructField("bins", BinaryType())]
+    [StructField(n, LongType()) for n in ("n_shingles", "key_a", "key_b", "scan")] + [StructField("prefix", ArrayType(LongType())), StructField("bins", BinaryType()), StructField("fine", BinaryType())]
 )
 
 
@@ -113,11 +116,24 @@ def summarise_sets(docs: DataFrame, keep: list[str]) -> DataFrame:
         edges = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
         bins = np.bincount(row * BINS + (hashes % np.uint64(BINS)).astype(np.int64), minlength=len(texts) * BINS)
         bins = np.minimum(bins, 255).astype(np.uint8).reshape(-1, BINS)
-        return [n, *keys, scan, pa.ListArray.from_arrays(pa.array(edges), pa.array(prefix)), [b.tobytes() for b in bins]]
+        fine = [_fine_bins(hashes[a:b]) if b - a > COARSE else b"" for a, b in zip(first[:-1], first[1:])]
+        return [n, *keys, scan, pa.ListArray.from_arrays(pa.array(edges), pa.array(prefix)), [b.tobytes() for b in bins], fine]
 
     return annotate(docs, "text", run, SETS, keep)
 
 
+def _fine_bins(hashes: np.ndarray) -> bytes:
+    """Counts over a power of two of bins, so that the bins of a larger set fold onto those of a smaller one."""
+    bins = 1 << int(np.ceil(np.log2(len(hashes) / 8)))
+    return np.minimum(np.bincount((hashes % np.uint64(bins)).astype(np.int64), minlength=bins), 255).astype(np.uint8).tobytes()
+
+
+def _share_fine_bins(a: int, fine_a: bytes, b: int, fine_b: bytes) -> bool:
+    """Whether large sets of sizes ``a`` and ``b`` may be similar by the most that their finer bins can share."""
+    one, two = sorted((np.frombuffer(f, np.uint8) for f in (fine_a, fine_b)), key=len)
+    return 9 * int(np.minimum(one, two.reshape(-1, len(one)).sum(axis=0)).sum()) >= 4 * (a + b)
+
+
 def light_boundary(sets: DataFrame) -> int:
     """The size up to which listing pairs of prefix shingles costs less than scanning lists of single ones."""
     length = F.size("prefix")
@@ -142,16 +158,20 @@ def list_members(sets: DataFrame, boundary: int) -> DataFrame:
     # A light set close to the boundary can be similar to a heavy one, so it is on single lists too.
     single = F.col("n_shingles") * 5 > boundary * 4
     near = F.expr("n_shingles - (8 * n_shingles + 8) div 9 + 1")
-    entry = lambda value, place: F.struct(value.alias("list"), (place < near).alias("near"))
+    # 44 bits name a list. Two lists that share a name only cause more comparisons.
+    entry = lambda value, place: F.struct(F.shiftrightunsigned(value, 20).alias("list"), (place < near).alias("near"))
     shorter = F.transform(F.slice("prefix", 1, F.greatest(F.size("prefix") - 1, F.lit(1))), entry)
     # The second common shingle may lie one place further back.
     pair = lambda a, i: F.transform(F.slice("prefix", i + 2, F.size("prefix")), lambda b, j: entry(F.xxhash64(a, b), i + j))
     none = F.expr("cast(array() as array<struct<list: bigint, near: boolean>>)")
     lists = F.concat(F.when(single, shorter).otherwise(none), F.when(light, F.flatten(F.transform("prefix", pair))).otherwise(none))
     posted = sets.where("n_shingles > 1").select("node", F.explode(lists).alias("entry")).select("node", "entry.*")
-    met = posted.groupBy("list").agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(node))").alias("members"), F.max("near").alias("near"))
-    chosen = met.where("n > 1 and near").groupBy("n", "members").agg(F.min("list").alias("list")).select("list", "n").checkpoint()
-    return posted.drop("near").join(checked_broadcast(chosen, BROADCAST_LISTS), "list")
+    # Most lists hold a single set, so only their names and counts are shuffled.
+    met = posted.groupBy("list").agg(F.count("*").alias("n"), F.max("near").alias("near")).where("n > 1 and near").select("list", "n").checkpoint()
+    rows = posted.drop("near").join(checked_broadcast(met, BROADCAST_LISTS), "list").checkpoint()
+    alike = rows.groupBy("list", "n").agg(F.expr("bit_xor(xxhash64(node))").alias("members"))
+    chosen = alike.groupBy("n", "members").agg(F.min("list").alias("list")).select("list").checkpoint()
+    return rows.join(checked_broadcast(chosen, BROADCAST_LISTS), "list", "left_semi")
 
 
 def _may_be_similar(a: np.ndarray, bins_a: np.ndarray, b: np.ndarray, bins_b: np.ndarray) -> np.ndarray:
@@ -160,15 +180,18 @@ def _may_be_similar(a: np.ndarray, bins_a: np.ndarray, b: np.ndarray, bins_b: np
     return fits & ((9 * np.minimum(bins_a, bins_b).sum(axis=1, dtype=np.int64) >= 4 * (a + b)) | (np.maximum(a, b) > OVERFLOW))
 
 
-def _passes(size: np.ndarray, bins: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
+def _passes(size: np.ndarray, bins: np.ndarray, fine: list[bytes], one: int, others: np.ndarray) -> np.ndarray:
     """Which ``others`` may be similar to ``one``."""
     a, b = size[one], size[others]
     fits = (5 * a >= 4 * b) & (5 * b >= 4 * a)
     fits[fits] = _may_be_similar(a, bins[one], b[fits], bins[others[fits]])
+    if fine[one] and a <= OVERFLOW:
+        for i in np.flatnonzero(fits & (b <= OVERFLOW)):
+            fits[i] = not fine[others[i]] or _share_fine_bins(int(a), fine[one], int(b[i]), fine[others[i]])
     return fits
 
 
-def _search(size: np.ndarray, bins: np.ndarray) -> list[tuple[int, int]]:
+def _search(size: np.ndarray, bins: np.ndarray, fine: list[bytes]) -> list[tuple[int, int]]:
     """Pairs of members to verify: the edges of a breadth-first forest over pairs that pass."""
     found: list[tuple[int, int]] = []
     left = np.arange(len(size))
@@ -176,7 +199,7 @@ def _search(size: np.ndarray, bins: np.ndarray) -> list[tuple[int, int]]:
         queue, left = [left[0]], left[1:]
         while queue and len(left):
             one = queue.pop(0)
-            near = _passes(size, bins, one, left)
+            near = _passes(size, bins, fine, one, left)
             found += [(int(one), int(j)) for j in left[near]]
             queue += left[near].tolist()
             left = left[~near]
@@ -219,7 +242,7 @@ def _meeting_cells(columns: Column, rows: Column, apart: Column) -> Column:
 
 
 def candidate_links(members: DataFrame) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` of nodes to verify, from rows of ``list``, ``n``, ``node``, ``size``, ``bins`` and ``lists`` (how many the node is on)."""
+    """Distinct pairs ``a`` < ``b`` of nodes to verify, from rows of ``list``, ``n``, ``node``, ``size``, ``bins``, ``fine`` and ``lists`` (how many the node is on)."""
     spread = members.where(F.col("n") <= BLOCK).withColumn("x", F.lit(0)).withColumn("y", F.lit(0))
     found = None
     if not members.where(F.col("n") > BLOCK).isEmpty():
@@ -230,11 +253,12 @@ def candidate_links(members: DataFrame) -> DataFrame:
         node = batch.column("node").to_numpy()
         size = batch.column("size").to_numpy()
         bins = np.frombuffer(b"".join(batch.column("bins").to_pylist()), np.uint8).reshape(-1, BINS)
+        fine = batch.column("fine").to_pylist()
         starts = np.flatnonzero(np.concatenate([[True], _changes(batch, ("list", "x", "y"))]))
         pairs = []
         for a, b in zip(starts, [*starts[1:], len(node)]):
             if b - a > 1:
-                pairs += [(int(node[a + i]), int(node[a + j])) for i, j in _search(size[a:b], bins[a:b])]
+                pairs += [(int(node[a + i]), int(node[a + j])) for i, j in _search(size[a:b], bins[a:b], fine[a:b])]
         return pairs
 
     def run(batches):
@@ -335,9 +359,12 @@ def links_between_parts(docs: DataFrame, sets: DataFrame, parts: DataFrame, fail
     nodes = sets.select("node", ROW, F.col("n_shingles").alias("size")).join(parts, "node", "left").withColumn("part", F.coalesce("root", "node")).drop("root")
     nodes = nodes.join(checked_broadcast(regions, BROADCAST_LISTS), "part").checkpoint()
     largest = nodes.groupBy("region", "part").agg(F.sum("size").alias("n")).groupBy("region").agg(F.max_by("part", F.struct("n", "part")).alias("largest"))
-    # Similar sets differ in size by a quarter at most, so they are in the same band or in neighbouring ones.
-    band = F.floor(F.log("size") / F.log(F.lit(1.26))).cast("int")
-    placed = nodes.join(largest, "region").withColumn("apart", F.col("part") != F.col("largest")).withColumn("band", F.explode(F.array(band, band + 1)))
+    # Similar sets differ in size by a quarter at most. A band spans a factor of 1.26 to the fourth; the least quarter
+    # of the next band joins it.
+    step = F.floor(F.log("size") / F.log(F.lit(1.26))).cast("int")
+    band = F.floor(step / 4).cast("int")
+    bands = F.when(step % 4 == 0, F.array(band, band - 1)).otherwise(F.array(band))
+    placed = nodes.join(largest, "region").withColumn("apart", F.col("part") != F.col("largest")).withColumn("band", F.explode(bands))
     blocks = lambda shingles: F.ceil(F.sum(shingles) / BLOCK_SHINGLES)
     loads = placed.groupBy("region", "band").agg(blocks(F.col("size")).alias("columns"), blocks(F.when(F.col("apart"), F.col("size"))).alias("rows"))
     dealt = placed.join(loads.where("rows > 0"), ["region", "band"]).withColumn("cell", F.explode(_meeting_cells(F.col("columns"), F.col("rows"), F.col("apart"))))
@@ -369,26 +396,27 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", keep: list[str]
     keep = keep or [key]
     docs = docs if key == ROW else number_rows(docs)
     rows = summarise_sets(docs, [*keep, ROW]).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
-    equal = rows.where("n_shingles > 0").groupBy("key_a", "key_b").agg(
-        F.min(key).alias("id"), F.min(ROW).alias(ROW), *[F.first(c).alias(c) for c in ("n_shingles", "scan", "prefix", "bins")]
-    )
-    sets = equal.withColumn("node", F.monotonically_increasing_id()).checkpoint()
-    details = sets.select("node", F.col("n_shingles").alias("size"), "bins")
+    filled = rows.where("n_shingles > 0")
+    first = filled.groupBy("key_a", "key_b").agg(F.min("_row").alias("node"), F.min(key).alias("id")).checkpoint()
+    copies = filled.select("key_a", "key_b", "_row").join(first, ["key_a", "key_b"]).where("_row <> node").select("_row").checkpoint()
+    sets = filled.join(checked_broadcast(copies, BROADCAST_LISTS), "_row", "left_anti").withColumnRenamed("_row", "node")
+    named = sets.select("node", ROW, "n_shingles").checkpoint()
+    details = sets.select("node", F.col("n_shingles").alias("size"), "bins", "fine")
     members = list_members(sets, light_boundary(sets)).checkpoint()
     details = details.join(members.groupBy("node").agg(F.count("*").alias("lists")), "node")
 
     pairs = candidate_links(members.join(details, "node")).checkpoint()
-    tried = verify(docs, sets, pairs).checkpoint()
+    tried = verify(docs, named, pairs).checkpoint()
     links = tried.where("linked").select("a", "b")
     parts = connected_components(links)
     failed = tried.where("not linked").select("a", "b")
     if not failed.isEmpty():
-        links = links.union(links_between_parts(docs, sets, parts.checkpoint(), failed)).checkpoint()
+        links = links.union(links_between_parts(docs, named, parts, failed)).checkpoint()
         parts = connected_components(links)
-    placed = sets.select("node", "id", "key_a", "key_b").join(parts, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = first.join(parts, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = placed.groupBy("root").agg(F.min("id").alias("component_id"))
     placed = placed.join(smallest, "root").select("key_a", "key_b", "component_id")
-    out = rows.drop("scan", "prefix", "bins").join(placed, ["key_a", "key_b"], "left")
+    out = rows.drop("scan", "prefix", "bins", "fine").join(placed, ["key_a", "key_b"], "left")
     return out.select(*keep, "n_shingles", F.coalesce("component_id", F.col(key)).alias("component_id"), "_row")
 
 
