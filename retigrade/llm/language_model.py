@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from retigrade.llm.batches import annotate, gather
+from retigrade.llm.batches import annotate, gather, most_frequent
 from retigrade.llm.words import Words, as_signed, hash_spans, split_words
 from retigrade.session import ensure_checkpoint_dir
 
@@ -113,8 +113,8 @@ class Vocabulary:
 
 
 def collect_vocabulary(counts: DataFrame, head: int = HEAD) -> Vocabulary:
-    """The ``head`` most frequent words, and totals of all classes over all words."""
-    top = counts.where("word <> 0").orderBy(F.col("n").desc(), "word").limit(head).toPandas()
+    """The most frequent words, ``head`` at most, and totals of all classes over all words."""
+    top = most_frequent(counts.where("word <> 0"), head).orderBy(F.col("n").desc(), "word").toPandas()
     ends = counts.where("word = 0").select("n").first()
     sums = counts.where("word <> 0").groupBy("initials").agg(F.sum("n").alias("n"), F.count("*").alias("size")).toPandas()
     class_counts, class_sizes = np.zeros(CLASSES), np.zeros(CLASSES)
