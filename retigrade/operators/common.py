@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,21 @@ def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
+def join_uses(rows: DataFrame, uses: DataFrame, key: Sequence[str], use_id: str, together: int = 64) -> DataFrame:
+    """Join ``rows``, unique by ``key``, with their ``uses``, of which a few rows may have very many.
+
+    A row with more than ``together`` uses is copied, and its uses are dealt to the copies by ``use_id``, so that large rows
+    such as images, and the work on each use, spread over tasks. Only keys are counted and compared for that.
+    """
+    counts = uses.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > together)
+    copies = checked_broadcast(counts.select(*key, F.ceil(F.col("_n") / together).alias("_copies")), 1_000_000)
+    some = F.coalesce("_copies", F.lit(1))
+    dealt = uses.join(copies, list(key), "left").withColumn("_copy", F.pmod(F.xxhash64(use_id), some)).drop("_copies")
+    copied = rows.join(copies, list(key), "left").withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("bigint"), some - 1))).drop("_copies")
+    return copied.join(dealt, [*key, "_copy"]).drop("_copy")
+
+
+def spread(df: DataFrame, *key: str) -> DataFrame:
     """Hash-spread ``df`` over the cluster's cores when it comes from fewer files than cores.
 
     Python stages (pixels, per-batch mixing) run one task per partition; a small
@@ -25,5 +41,5 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if len(df.inputFiles()) < cores:
-        return df.repartition(cores, key)
+        return df.repartition(cores, *key)
     return df

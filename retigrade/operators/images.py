@@ -49,9 +49,11 @@ JITTER_ORDERS = ((0, 1, 2), (0, 2, 1), (1, 0, 2), (1, 2, 0), (2, 0, 1), (2, 1, 0
 def pixel_source(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Valid images as ``path, <keep>, _h, _w, _c, _data, _bgr`` from a raw or an RGB image table."""
     keep = [c for c in keep if c != "path"]
+    # An image that was drawn often doesn't go to one task with all its draws.
+    key = ["path", *[c for c in keep if c == "draw_id"]]
     if "image" in df.columns:
         img = F.col("image")
-        return spread(df.where(image_valid(img)), "path").select(
+        return spread(df.where(image_valid(img)), *key).select(
             "path",
             *keep,
             img["height"].alias("_h"),
@@ -60,7 +62,7 @@ def pixel_source(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
             img["data"].alias("_data"),
             F.lit(True).alias("_bgr"),
         )
-    return spread(df, "path").select(
+    return spread(df, *key).select(
         "path",
         *keep,
         F.col("height").alias("_h"),

@@ -20,8 +20,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retigrade.operators.common import checked_broadcast
+
 CELLS = "cells"
 
+# Groups whose value ranges are broadcast at most.
+MOST_GROUPS = 100_000
+
 
 # --------------------------------------------------------------------------- #
 # The confusion-cell aggregate and expressions over it
@@ -435,8 +440,8 @@ def density_histogram(df: DataFrame, value_col: str, by: Sequence[str], bins: in
     """Equal-width density histogram per group, empty bins included.
 
     Each group spans its own ``[min, max]`` (``v +- 0.5`` when constant); the last
-    bin is closed. Group ranges come from a partial aggregate joined back to the
-    values, so no group is ever gathered into one task.
+    bin is closed. Group ranges come from a partial aggregate. Few groups' ranges are
+    broadcast to the values, so that a large group's values stay where they are.
     """
     if bins < 1:
         raise ValueError("bins must be positive")
@@ -452,7 +457,7 @@ def density_histogram(df: DataFrame, value_col: str, by: Sequence[str], bins: in
     ).withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(bins))
     bin_of = F.least(F.floor((F.col("v") - F.col("lo")) / F.col("w")).cast("int"), F.lit(bins - 1))
     counts = (
-        values.join(stats.select(*by, "lo", "w"), list(by), "inner")
+        values.join(checked_broadcast(stats.select(*by, "lo", "w"), MOST_GROUPS), list(by), "inner")
         .select(*by, bin_of.alias("bin"))
         .groupBy(*by, "bin")
         .agg(F.count(F.lit(1)).alias("n"))

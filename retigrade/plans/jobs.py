@@ -13,6 +13,7 @@ from retigrade.operators import history as H
 from retigrade.operators import images as I
 from retigrade.operators import metrics as M
 from retigrade.operators import sampling as S
+from retigrade.operators.common import join_uses
 from retigrade.operators.descent import learning_rate, train_epoch
 from retigrade.operators.files import resolve_image_files
 from retigrade.operators.losses import ordinal_bce
@@ -47,7 +48,7 @@ def _labelled_images(project: Project, rows: DataFrame | None = None) -> DataFra
     """
     resolved = resolve_image_files(project.manifest(), project.table("image_files")).where(F.col("path").isNotNull())
     if rows is not None:
-        resolved = resolved.join(rows, KEY, "inner")
+        return join_uses(project.table("fundus_images"), resolved.join(rows, KEY, "inner"), ["path"], "draw_id" if "draw_id" in rows.columns else "path")
     return project.table("fundus_images").join(resolved, "path", "inner")
 
 
@@ -68,7 +69,7 @@ def _epoch_rows(prepared: DataFrame, train: DataFrame, preset: str, grid: int, s
     descriptors equal descriptors of blended tensors. A blended row takes the grade that outweighs.
     """
     draws = _epoch_draws(train.select(*KEY, "grade"), epoch, seed).select(*KEY, "epoch", "draw_id", "batch_id")
-    drawn = prepared.join(draws, KEY, "inner")
+    drawn = join_uses(prepared, draws, KEY, "draw_id")
     keep = ["epoch", "batch_id", "grade"]
     rows = I.preprocess(drawn, preset, True, seed, epoch, key=("draw_id",), keep=keep, pool=grid, prepared=True)
     rows = rows.withColumn("labels", threshold_labels("grade", K).cast("array<double>")).withColumnRenamed("descriptor", "tensor")

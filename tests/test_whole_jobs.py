@@ -98,3 +98,30 @@ def test_trained_networks_grade_better_than_chance(spark, sf001, tmp_path):
     pred = F.when(F.size("logits") == 4, F.size(F.filter("logits", lambda z: z > 0))).otherwise(F.array_position("logits", F.array_max("logits")) - 1)
     rows = scores.join(manifest, KEY).groupBy("model").agg(F.corr(pred.cast("double"), F.col("grade").cast("double")).alias("r"), F.count("*").alias("n")).collect()
     assert len(rows) == 2 and len({r["n"] for r in rows}) == 1 and all(r["r"] > 0.3 for r in rows)
+
+
+def test_prepared_tensors_are_those_of_the_stages(spark, sf0001):
+    from retigrade.plans import images
+
+    rows = images.preprocess_images(spark, sf0001, "clahe", train=False)
+    raw = {r["path"]: r["image"] for r in Project(spark, sf0001).table("fundus_images").collect()}
+    one = rows.orderBy("path").first()
+    image = raw[one["path"]]
+    rgb = P.to_rgb(image["data"], image["height"], image["width"], image["nChannels"])
+    tensor = P.normalize(I.apply_stages(rgb, I.PRESETS["clahe"]["eval"]))
+    assert one["tensor_len"] == tensor.size == 3 * 224 * 224
+    assert [one[f"mean_{c}"] for c in range(3)] == pytest.approx(tensor.mean(axis=(1, 2)).tolist(), abs=1e-5)
+
+
+def test_audited_sizes_are_those_of_cropped_and_padded_images(spark, sf0001):
+    from retigrade.plans import images
+
+    raw = {r["path"]: r["image"] for r in Project(spark, sf0001).table("fundus_images").collect()}
+    rows = images.geometry_audit(spark, sf0001).collect()
+    assert rows
+    for r in rows:
+        image = raw[r["path"]]
+        rgb = P.to_rgb(image["data"], image["height"], image["width"], image["nChannels"])
+        cropped = P.crop_foreground(rgb)
+        assert (r["height"], r["width"], r["crop_height"], r["crop_width"]) == (*rgb.shape[:2], *cropped.shape[:2])
+        assert (r["padded_side"], r["padded_side_after_crop"]) == (P.square_pad(rgb).shape[0], P.square_pad(cropped).shape[0])
