@@ -25,18 +25,20 @@ LOOKALIKES = {
 # Symbols of the letter model: a to z, any other letter, and the edge of a word.
 OTHER, EDGE, SYMBOLS = 26, 27, 28
 
-# Costs in natural log: reading a look-alike, skipping a separator, skipping a repeated letter, keeping a non-letter.
-SWAP, SKIP, REPEAT, KEEP = 1.0, 0.5, 1.0, 9.0
+# Costs in natural log: reading a look-alike, skipping a separator (or one that opens a word, which is rarer), skipping a letter repeated three times or more, or just twice
+# (as many words spell it), keeping a non-letter.
+SWAP, SKIP, OPENING, REPEAT, DOUBLE, KEEP = 1.0, 0.5, 6.0, 1.0, 3.0, 9.0
 
 # Single letters in a row that are read as one spaced-out word.
-SPACED = 4
+SPACED = 3
 
 _SYMBOL = np.full(256, EDGE, np.int64)
 _SYMBOL[0x61:0x7B] = np.arange(26)
 _SYMBOL[0x80:] = OTHER
 _LETTER = _SYMBOL != EDGE
+# Look-alikes that are symbols: at a word's edge they may be one of its letters.
 _SIGN = np.zeros(256, bool)
-_SIGN[[ord("$"), ord("@")]] = True
+_SIGN[[ord(c) for c in LOOKALIKES if not c.isdigit() and c != "("]] = True
 
 
 def count_trigrams(docs: DataFrame) -> np.ndarray:
@@ -80,15 +82,16 @@ class Restorer:
         # By the last two symbols: the cost so far and the path back through the letters.
         paths = {(EDGE, EDGE): (0.0, None)}
         before = ""
-        for c in written:
+        for at, c in enumerate(written):
             readings: list[tuple[str, float]] = []
             if "a" <= c <= "z" or c >= "\x80":
                 readings.append((c, 0.0))
                 if c == before:
-                    readings.append(("", REPEAT))
+                    longer = written[at + 1 : at + 2] == c or written[max(at - 2, 0) : at] == c + c
+                    readings.append(("", REPEAT if longer else DOUBLE))
             else:
                 readings.extend((letter, SWAP) for letter in LOOKALIKES.get(c, ""))
-                readings.append(("", KEEP if c.isdigit() else SKIP))
+                readings.append(("", KEEP if c.isdigit() else SKIP if at else OPENING))
             following: dict = {}
             for (a, b), (total, path) in paths.items():
                 for letter, extra in readings:
@@ -115,9 +118,15 @@ class Restorer:
         if not places:
             return _strings(data, offsets)
         raw, pieces, grown, at = data.tobytes(), [], np.zeros(len(offsets), np.int64), 0
-        for row, start, end in places:
+        for row, start, end, left, right in places:
             word = "".join(raw[start:end].decode(errors="replace").split())
-            restored = self.decode(word).encode()
+            restored = self.decode(word)
+            if left < start or right > end:
+                # Symbols at the edges belong to the word only if they are read as letters.
+                whole = self.decode(raw[left:right].decode(errors="replace"))
+                if whole != restored:
+                    restored, start, end = whole, left, right
+            restored = restored.encode()
             pieces += [raw[at:start], restored]
             grown[row + 1] += len(restored) - (end - start)
             at = end
@@ -129,9 +138,12 @@ def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))])
 
 
-def disguised(data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int]]:
-    """Row, start and end of each word to decode: letters mixed with other characters, three equal
-    letters in a row, or single letters spaced out. Symbols around a word are left out."""
+def disguised(data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+    """Row, start and end of each word to decode, and its start and end with the look-alike symbols next to it.
+
+    These are words with letters mixed with other characters or next to a look-alike symbol, with two equal letters in a
+    row, or of single letters spaced out. Other symbols around a word are left out.
+    """
     starts, ends = find_spans(~WHITE_SPACE[data], offsets)
     core = np.flatnonzero(~PUNCTUATION[data])
     if not len(core):
@@ -139,17 +151,19 @@ def disguised(data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int
     first, last = np.searchsorted(core, starts), np.searchsorted(core, ends) - 1
     full = first <= last
     starts, a, b = starts[full], core[first[full]], core[last[full]] + 1
-    a = np.where((a > starts) & _SIGN[data[a - 1]] & _LETTER[data[a]], a - 1, a)
+    ends = ends[full]
+    left = np.where((a > starts) & _SIGN[data[a - 1]], a - 1, a)
+    right = np.where((b < ends) & _SIGN[data[np.minimum(b, len(data) - 1)]], b + 1, b)
     row = np.searchsorted(offsets, a, "right") - 1
 
     letter = _LETTER[data]
     total = lambda flags: np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])
     letters = total(letter)
     n_letters = letters[b] - letters[a]
-    triple = np.zeros(len(data), bool)
-    triple[2:] = letter[2:] & (data[2:] == data[1:-1]) & (data[2:] == data[:-2]) & (data[2:] < 0x80)
-    triples = total(triple)
-    mixed = (n_letters > 0) & ((n_letters < b - a) | (triples[b] > triples[np.minimum(a + 2, b)]))
+    double = np.zeros(len(data), bool)
+    double[1:] = letter[1:] & (data[1:] == data[:-1]) & (data[1:] < 0x80)
+    doubles = total(double)
+    mixed = (n_letters > 0) & ((n_letters < right - left) | (doubles[b] > doubles[np.minimum(a + 1, b)]))
 
     single = (b - a == 1) & (data[a] < 0x80)
     run_starts, run_ends = find_spans(single, np.searchsorted(row, np.arange(len(offsets))))
@@ -158,6 +172,6 @@ def disguised(data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int
     inside[run_starts[long]] += 1
     inside[run_ends[long]] -= 1
     alone = mixed & (np.cumsum(inside[:-1]) == 0)
-    places = list(zip(row[alone].tolist(), a[alone].tolist(), b[alone].tolist()))
-    places += [(int(row[i]), int(a[i]), int(b[j - 1])) for i, j in zip(run_starts[long], run_ends[long]) if letters[b[j - 1]] > letters[a[i]]]
+    places = list(zip(*(v[alone].tolist() for v in (row, a, b, left, right))))
+    places += [(int(row[i]), *[int(a[i]), int(b[j - 1])] * 2) for i, j in zip(run_starts[long], run_ends[long]) if letters[b[j - 1]] > letters[a[i]]]
     return sorted(places)
