@@ -28,6 +28,17 @@ def shard_documents(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Bands of text sizes in characters, by which readers pick documents.
+SIZE_BANDS = [("under 1000", 0, 999), ("1000 to 9999", 1000, 9999), ("10000 or more", 10_000, (1 << 63) - 1)]
+
+
+def measure_shard_pruning(spark: SparkSession, root: str) -> DataFrame:
+    """Write the documents as 40 shards and tell what share of the files a filter on source, language or size can skip."""
+    folder = new_run_dir(spark, "document_shards")
+    sharding.write_shards(read_table(spark, root, "documents"), 40, folder)
+    return sharding.measure_pruning(spark, folder, SIZE_BANDS)
+
+
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:
     """Take each source's words to its weighted target by repeating or leaving out whole documents."""
     ensure_checkpoint_dir(spark)

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import add
+from operator import add, or_
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -29,6 +29,9 @@ FINE = 4096
 # Hash buckets that split the rows of a cell, so that one crowded cell is ranked by many tasks.
 BUCKETS = 1024
 
+# Neighbouring rows of a shard that are written together.
+FILE_ROWS = 250_000
+
 
 def hilbert_index(levels: np.ndarray, bits: int) -> np.ndarray:
     """Position on the Hilbert curve of points given as rows of ``levels`` (each below ``2**bits``).
@@ -160,17 +163,49 @@ def hilbert_shards(docs: DataFrame, dimensions: Sequence[str], ties: Sequence[st
     return out.select(*docs.columns, "curve", F.col("shard").cast("int").alias("shard"), "slot")
 
 
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write one folder per shard, rows in curve order, so that files can be pruned by the metadata."""
-    ordered = sharded.repartition("shard").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(path)
-
-
 def lay_out_documents(docs: DataFrame, n_shards: int) -> DataFrame:
-    """``docs`` with ``curve``, ``shard`` and ``slot`` along source, language and text size, gathered by shard in curve order."""
+    """``docs`` with ``curve``, ``shard`` and ``slot`` along source, language and text size, in curve order.
+
+    Each partition holds up to :data:`FILE_ROWS` neighbouring rows of one shard.
+    """
     ensure_checkpoint_dir(docs.sparkSession)
     rows = number_rows(docs.drop("curve", "shard", "slot"))
     size = F.log(F.octet_length(F.coalesce("text", F.lit(""))) + 16.0)
     placed = hilbert_shards(rows.select(ROW, "source", "lang", size.alias("size")).checkpoint(), ["source", "lang", "size"], [ROW], n_shards)
     placed = checked_broadcast(placed.select(ROW, "curve", "shard", "slot").checkpoint(), BROADCAST_ROWS)
-    return rows.join(placed, ROW).drop(ROW).repartition("shard").sortWithinPartitions("shard", "slot")
+    return rows.join(placed, ROW).drop(ROW).repartition("shard", F.expr(f"slot div {FILE_ROWS}")).sortWithinPartitions("shard", "slot")
+
+
+def write_shards(docs: DataFrame, n_shards: int, path: str) -> None:
+    """Write ``docs`` in the new folder ``path``, one folder per shard, so that files can be pruned by the metadata."""
+    lay_out_documents(docs, n_shards).write.partitionBy("shard").parquet(path)
+
+
+def measure_pruning(spark: SparkSession, path: str, bands: Sequence[tuple[str, int, int]]) -> DataFrame:
+    """How many of the shard files in ``path`` a reader can skip for each source, each language and each band of text sizes.
+
+    A file can be skipped if the least and greatest values of its rows rule out a match. ``bands`` are (name, least, greatest)
+    values of ``n_chars``. One row per ``filter`` and ``value``: ``n_docs`` that match, ``n_files``, ``n_skipped``, ``skipped_share``.
+    """
+    docs = spark.read.parquet(path).select("source", "lang", F.col("n_chars").cast("bigint").alias("size"), F.col("_metadata.file_path").alias("file"))
+    names = ("source", "lang", "size")
+    files = docs.groupBy("file").agg(*[f(c).alias(f"{f.__name__}_{c}") for c in names for f in (F.min, F.max)]).checkpoint()
+    n_files = files.count()
+    found = []
+    for name in ("source", "lang"):
+        values = docs.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("value")).agg(F.count("*").alias("n_docs"))
+        found.append(values.select(F.lit(name).alias("filter"), "value", F.col("value").alias("lo"), F.col("value").alias("hi"), "n_docs"))
+    sizes = spark.createDataFrame(list(bands), "value string, lo long, hi long")
+    held = [F.count_if(F.col("size").between(lo, hi)).alias(f"band{i}") for i, (_, lo, hi) in enumerate(bands)]
+    counts = docs.agg(*held).select(F.explode(F.array(*[F.struct(F.lit(name).alias("value"), F.col(f"band{i}").alias("n_docs")) for i, (name, *_) in enumerate(bands)])).alias("b"))
+    sized = sizes.join(counts.select("b.*"), "value").select(F.lit("size").alias("filter"), "value", "lo", "hi", "n_docs")
+
+    def report(values: DataFrame, names: Sequence[str]) -> DataFrame:
+        # Files meet only the values in their range.
+        reads = reduce(or_, [(F.col("filter") == c) & (F.col("lo") <= F.col(f"max_{c}")) & (F.col("hi") >= F.col(f"min_{c}")) for c in names])
+        read = values.join(F.broadcast(files) if n_files <= BROADCAST_ROWS else files, reads, "left")
+        return read.groupBy("filter", "value", "n_docs").agg((F.lit(n_files) - F.count("file")).alias("n_skipped"))
+
+    out = report(found[0].union(found[1]), ("source", "lang")).unionByName(report(sized, ("size",)))
+    share = F.when(F.lit(n_files) > 0, F.col("n_skipped") / F.lit(float(max(n_files, 1))))
+    return out.select("filter", "value", "n_docs", F.lit(n_files).cast("bigint").alias("n_files"), "n_skipped", share.alias("skipped_share"))
