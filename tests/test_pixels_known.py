@@ -41,3 +41,11 @@ def test_clipping_limits_the_contrast_of_flat_tiles():
     noise = np.random.default_rng(1).integers(100, 104, (64, 64)).astype(np.uint8)
     spans = [int(np.ptp(P.clahe(noise, clip, 4).astype(int))) for clip in (1.0, 4.0, 40.0)]
     assert spans[0] < spans[1] < spans[2]
+
+
+def test_weights_of_many_image_sizes_are_computed_once():
+    P._resample_weights.cache_clear()
+    for _ in range(2):
+        for side in range(10, 50):
+            P.resize(np.zeros((side, side, 3), np.uint8), 8, 8)
+    assert P._resample_weights.cache_info().misses == 40
