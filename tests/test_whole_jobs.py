@@ -125,3 +125,20 @@ def test_audited_sizes_are_those_of_cropped_and_padded_images(spark, sf0001):
         cropped = P.crop_foreground(rgb)
         assert (r["height"], r["width"], r["crop_height"], r["crop_width"]) == (*rgb.shape[:2], *cropped.shape[:2])
         assert (r["padded_side"], r["padded_side_after_crop"]) == (P.square_pad(rgb).shape[0], P.square_pad(cropped).shape[0])
+
+
+def test_draws_of_several_epochs_are_described_in_one_pass(spark):
+    rng = np.random.default_rng(3)
+    images = [(f"i{i}", 12, 12, bytearray(rng.integers(0, 256, 432, dtype=np.uint8).tobytes()), i) for i in range(3)]
+    prepared = spark.createDataFrame(images, "path string, height int, width int, rgb binary, grade int")
+    # The first image has more draws than one task takes together.
+    uses = [(epoch, d // 32, d, f"i{max(d - 5, 0) % 3 if d < 9 else 0}") for epoch in (0, 2) for d in range(12)]
+    draws = spark.createDataFrame(uses, "epoch int, batch_id long, draw_id long, path string")
+    found = I.describe_draws(prepared, draws, ["path"], "cropped", 7, 2, size=12, together=4).collect()
+    assert len(found) == len(uses)
+    for epoch in (0, 2):
+        one = prepared.join(draws.where(F.col("epoch") == epoch), "path")
+        alone = I.preprocess(one, "cropped", True, 7, epoch, 12, key=("draw_id",), keep=["grade"], pool=2, prepared=True).collect()
+        assert {(r["draw_id"], r["grade"], *r["descriptor"]) for r in alone} == {
+            (r["draw_id"], r["grade"], *r["descriptor"]) for r in found if r["epoch"] == epoch
+        }
