@@ -142,3 +142,9 @@ def test_draws_of_several_epochs_are_described_in_one_pass(spark):
         assert {(r["draw_id"], r["grade"], *r["descriptor"]) for r in alone} == {
             (r["draw_id"], r["grade"], *r["descriptor"]) for r in found if r["epoch"] == epoch
         }
+
+
+def test_small_results_are_sent_on_after_a_bounded_number():
+    rows = ({"n": i} for i in range(10_000))
+    sizes = [b.num_rows for b in I.record_batches(rows, pa.schema([("n", pa.int32())]))]
+    assert sum(sizes) == 10_000 and max(sizes) <= 4096
