@@ -113,6 +113,18 @@ def test_prepared_tensors_are_those_of_the_stages(spark, sf0001):
     assert [one[f"mean_{c}"] for c in range(3)] == pytest.approx(tensor.mean(axis=(1, 2)).tolist(), abs=1e-5)
 
 
+def test_prepared_tensors_are_stored_small_and_whole(spark, sf0001, tmp_path):
+    from retigrade.plans import images
+
+    rows = images.preprocess_images(spark, sf0001, "clahe", train=False, out_dir=str(tmp_path))
+    files = list((tmp_path / "tensors").glob("*.parquet"))
+    assert sum(f.stat().st_size for f in files) < 60_000 * rows.count()
+    stored = I.unpack_tensors(spark.read.parquet(str(tmp_path / "tensors"))).select("path", "tensor")
+    raw = Project(spark, sf0001).table("fundus_images").join(rows.select("path"), "path")
+    direct = I.preprocess(raw, "clahe").select("path", F.col("tensor").alias("direct"))
+    assert stored.join(direct, "path").where("tensor = direct").count() == rows.count() > 0
+
+
 def test_audited_sizes_are_those_of_cropped_and_padded_images(spark, sf0001):
     from retigrade.plans import images
 
