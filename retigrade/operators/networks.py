@@ -55,9 +55,11 @@ def grade_images(images: DataFrame, networks: Sequence[tuple[str, int, bytes]],
 
     def results(batches):
         sessions = [(name, epoch, _session(content)) for name, epoch, content in shared.value]
-        rows = read_rows(batches)
+        rows, held = read_rows(batches), np.empty((BATCH, 3, size, size), np.float32)
         while some := list(islice(rows, BATCH)):
-            tensors = np.stack([P.normalize(apply_stages(decode_row(row), PRESETS[preset]["eval"], size)) for row in some]).astype(np.float32)
+            tensors = held[: len(some)]
+            for tensor, row in zip(tensors, some):
+                P.normalize(apply_stages(decode_row(row), PRESETS[preset]["eval"], size), tensor)
             for name, epoch, session in sessions:
                 for row, logits in zip(some, session.run(["logits"], {"images": tensors})[0]):
                     yield {**{c: row[c] for c in keep}, "network": name, "epoch": epoch, "logits": logits.astype(np.float64)}

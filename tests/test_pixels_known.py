@@ -49,3 +49,10 @@ def test_weights_of_many_image_sizes_are_computed_once():
         for side in range(10, 50):
             P.resize(np.zeros((side, side, 3), np.uint8), 8, 8)
     assert P._resample_weights.cache_info().misses == 40
+
+
+def test_normalised_pixels_fill_a_given_tensor():
+    image = np.random.default_rng(2).integers(0, 256, (5, 4, 3), dtype=np.uint8)
+    tensors = np.zeros((2, 3, 5, 4), np.float32)
+    P.normalize(image, tensors[1])
+    assert np.array_equal(tensors[1], P.normalize(image)) and not tensors[0].any()
