@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from retigrade.operators import images as I
 from retigrade.operators import pixels as P
+from retigrade.operators.mixup import mixup, unpack_blends
 from retigrade.plans import jobs, models
 from retigrade.plans.common import KEY, Project
 from retigrade.streaming.scores import merge_latest_scores
@@ -32,13 +33,27 @@ def test_a_resumed_run_ends_with_the_same_head(spark, sf0001, tmp_path):
 
 def test_blended_tensors_are_written_whole(spark, sf0001, tmp_path):
     rows = jobs.mixup(spark, sf0001, out_dir=str(tmp_path))
-    written = spark.read.parquet(str(tmp_path / "batches"))
+    written = unpack_blends(spark.read.parquet(str(tmp_path / "batches")))
     assert written.count() == rows.count() > 0
     assert written.where(F.size("tensor") != 3 * 224 * 224).count() == 0
     one = written.orderBy("draw_id").first()
     assert np.mean(one["tensor"]) == pytest.approx(one["tensor_mean"], abs=1e-5)
 
 
+def test_blended_tensors_are_stored_small_and_exactly(spark, sf0001, tmp_path):
+    count = jobs.mixup(spark, sf0001, out_dir=str(tmp_path)).count()
+    files = list((tmp_path / "batches").glob("*.parquet"))
+    assert sum(f.stat().st_size for f in files) < 60_000 * count
+    random = np.random.default_rng(8)
+    images = [random.integers(0, 256, (12, 12, 3), dtype=np.uint8) for _ in range(12)]
+    rows = [(0, n // 4, n, [1, 0, 0, 0], P.normalize(x).ravel().tolist(), bytearray(P.compress(x))) for n, x in enumerate(images)]
+    batches = spark.createDataFrame(rows, "epoch int, batch_id long, draw_id long, thresholds array<int>, tensor array<float>, compressed binary")
+    floats = mixup(batches.drop("compressed")).collect()
+    stored = unpack_blends(mixup(batches.drop("tensor"), size=12), 12).select(*floats[0].__fields__).collect()
+    assert {r["mixed"] for r in floats} == {True, False}
+    assert sorted(stored, key=lambda r: r["draw_id"]) == sorted(floats, key=lambda r: r["draw_id"])
+
+
 def test_blending_descriptors_equals_describing_blends():
     random = np.random.default_rng(5)
     a, b = (P.normalize(random.integers(0, 256, (30, 30, 3), dtype=np.uint8)) for _ in range(2))
